@@ -357,3 +357,57 @@ SELECT emp_id, emp_name, month, total,
 FROM monthly
 WINDOW w AS (PARTITION BY emp_id ORDER BY month, emp_name NULLS FIRST)
 """
+
+CLEAN_LEDGER = _LEDGER + "SELECT emp_id, emp_name, sale_ts, amount FROM ledger"
+LEDGER_STAGING_COPY = "SELECT * FROM ledger_raw"
+ORDER_VERSION_HISTORY = r"""
+WITH v AS (SELECT DISTINCT ON (order_id, loaded_at) * FROM shop_orders)
+SELECT order_id, customer_id, order_status, CAST(order_date AS DATE) AS order_date,
+       CAST(shipped_date AS DATE) AS shipped_date, store_id, staff_id, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY order_id ORDER BY loaded_at) AS valid_to,
+       lead(loaded_at) OVER (PARTITION BY order_id ORDER BY loaded_at) IS NULL AS is_current
+FROM v
+"""
+RETAIL_INGEST = _RETAIL + r"""
+, counts AS (
+  SELECT 'brands' AS table_name, (SELECT count(*) FROM brands) AS rows_read,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM brands) d WHERE brand_id IS NOT NULL AND brand_id IN
+            (SELECT brand_id FROM (SELECT DISTINCT * FROM brands) GROUP BY 1 HAVING count(*) = 1)) AS rows_written
+  UNION ALL SELECT 'categories', (SELECT count(*) FROM categories),
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM categories) d WHERE category_id IN
+            (SELECT category_id FROM (SELECT DISTINCT * FROM categories) GROUP BY 1 HAVING count(*) = 1))
+  UNION ALL SELECT 'stores', (SELECT count(*) FROM stores),
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM stores) d WHERE store_id IN
+            (SELECT store_id FROM (SELECT DISTINCT * FROM stores) GROUP BY 1 HAVING count(*) = 1))
+  UNION ALL SELECT 'staffs', (SELECT count(*) FROM staffs),
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM staffs) d WHERE staff_id IN
+            (SELECT staff_id FROM (SELECT DISTINCT * FROM staffs) GROUP BY 1 HAVING count(*) = 1))
+  UNION ALL SELECT 'customers', (SELECT count(*) FROM customers),
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM customers) d WHERE customer_id IN
+            (SELECT customer_id FROM (SELECT DISTINCT * FROM customers) GROUP BY 1 HAVING count(*) = 1))
+  UNION ALL SELECT 'products', (SELECT count(*) FROM products), (SELECT count(*) FROM clean_products)
+  UNION ALL SELECT 'stocks', (SELECT count(*) FROM stocks), (SELECT count(*) FROM clean_stocks)
+  UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM shop_orders), (SELECT count(*) FROM clean_orders)
+  UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items), (SELECT count(*) FROM clean_items)
+), quarantined AS (
+  SELECT 'brands' AS table_name, count(*) AS n FROM brands WHERE brand_id IS NULL OR brand_id IN
+    (SELECT brand_id FROM (SELECT DISTINCT * FROM brands) GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'categories', count(*) FROM categories WHERE category_id IS NULL OR category_id IN
+    (SELECT category_id FROM (SELECT DISTINCT * FROM categories) GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'stores', count(*) FROM stores WHERE store_id IS NULL OR store_id IN
+    (SELECT store_id FROM (SELECT DISTINCT * FROM stores) GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'staffs', count(*) FROM staffs WHERE staff_id IS NULL OR staff_id IN
+    (SELECT staff_id FROM (SELECT DISTINCT * FROM staffs) GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'customers', count(*) FROM customers WHERE customer_id IS NULL OR customer_id IN
+    (SELECT customer_id FROM (SELECT DISTINCT * FROM customers) GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'products', count(*) FROM products WHERE product_id IS NULL OR product_id NOT IN
+    (SELECT product_id FROM clean_products)
+  UNION ALL SELECT 'stocks', count(*) FROM stocks s WHERE store_id IS NULL OR product_id IS NULL
+    OR (SELECT count(*) FROM (SELECT DISTINCT * FROM stocks) e
+        WHERE e.store_id = s.store_id AND e.product_id = s.product_id) > 1
+  UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders WHERE order_id IS NULL
+  UNION ALL SELECT 'order_items', count(*) FROM order_items WHERE order_id IS NULL OR item_id IS NULL
+)
+SELECT c.table_name, c.rows_read, c.rows_written, q.n AS rows_quarantined
+FROM counts c JOIN quarantined q USING (table_name)
+"""

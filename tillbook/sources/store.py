@@ -16,6 +16,7 @@ network file system) that every executor can reach.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,16 +73,36 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the new version of table ``name`` and return it read back."""
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+              validate=None) -> DataFrame:
+        """Write ``df`` as the new version of table ``name`` and return it read back.
+
+        ``validate``, if given, is called with the staged table (read back from
+        the staging folder) before it replaces the current version; it should
+        raise to stop the replacement.
+        """
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
+        if validate is not None:
+            validate(self.spark.read.parquet(staging))
         self._publish(staging, name)
         return self.read(name)
 
+    def fingerprint(self, df: DataFrame) -> str:
+        """Short digest of the files ``df`` reads (paths, sizes, modification times).
+
+        Two runs over unchanged inputs get the same digest, so a job can tell a
+        restart of the same run from a run over new data.
+        """
+        parts = []
+        for f in sorted(df.inputFiles()):
+            status = self._fs(f).getFileStatus(self._hpath(f))
+            parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
+        return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
     def write_if_missing(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as ``name`` unless a complete version already exists."""
         if not self.exists(name):
