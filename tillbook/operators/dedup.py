@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 
 def latest_version(df: DataFrame, keys: list[str], version_col: str = "loaded_at",
-                   cluster_by: list[str] | None = None) -> DataFrame:
+                   cluster_by: list[str] | None = None,
+                   tie_break: list[str] | None = None) -> DataFrame:
     """Keep one row per ``keys``: the one with the greatest ``version_col``.
 
-    Rows that tie on keys and version are expected to be identical (exact
-    repeats), so which of them survives does not matter.  Spark plans the
+    Rows that tie on keys and version but differ elsewhere are decided by
+    ``tie_break`` (default: every other column), each descending with NULLs
+    last, so the choice never depends on row order.  Spark plans the
     ``row_number() = 1`` filter with a partial window-group limit before the
     shuffle, so repeats and old versions are dropped map-side.
 
@@ -27,7 +29,11 @@ def latest_version(df: DataFrame, keys: list[str], version_col: str = "loaded_at
     """
     if cluster_by:
         df = df.repartition(*cluster_by)
-    w = Window.partitionBy(*keys).orderBy(F.col(version_col).desc())
+    if tie_break is None:
+        tie_break = [c for c in df.columns if c not in keys and c != version_col]
+    order = [F.col(version_col).desc_nulls_last()] + [F.col(c).desc_nulls_last()
+                                                      for c in tie_break]
+    w = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn("_version_rank", F.row_number().over(w))
               .where(F.col("_version_rank") == 1)
               .drop("_version_rank"))

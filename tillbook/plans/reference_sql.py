@@ -14,12 +14,17 @@ WITH clean_orders AS (
   SELECT order_id, customer_id, order_status, CAST(order_date AS DATE) AS order_date,
          CAST(required_date AS DATE) AS required_date, CAST(shipped_date AS DATE) AS shipped_date,
          store_id, staff_id, loaded_at
-  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC NULLS LAST,
+          customer_id DESC NULLS LAST, order_status DESC NULLS LAST, order_date DESC NULLS LAST,
+          required_date DESC NULLS LAST, shipped_date DESC NULLS LAST, store_id DESC NULLS LAST,
+          staff_id DESC NULLS LAST) AS rn
         FROM shop_orders WHERE order_id IS NOT NULL) WHERE rn = 1
 ), clean_items AS (
   SELECT order_id, item_id, product_id, quantity, CAST(list_price AS DECIMAL(10,2)) AS list_price,
          CAST(discount AS DECIMAL(10,2)) AS discount, loaded_at
-  FROM (SELECT *, row_number() OVER (PARTITION BY order_id, item_id ORDER BY loaded_at DESC) AS rn
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id, item_id ORDER BY loaded_at DESC NULLS LAST,
+          product_id DESC NULLS LAST, quantity DESC NULLS LAST, list_price DESC NULLS LAST,
+          discount DESC NULLS LAST) AS rn
         FROM order_items WHERE order_id IS NOT NULL AND item_id IS NOT NULL) WHERE rn = 1
 ), distinct_products AS (SELECT DISTINCT * FROM products
 ), clean_products AS (
@@ -411,3 +416,24 @@ RETAIL_INGEST = _RETAIL + r"""
 SELECT c.table_name, c.rows_read, c.rows_written, q.n AS rows_quarantined
 FROM counts c JOIN quarantined q USING (table_name)
 """
+
+STORE_DAILY_REVENUE = _RETAIL + """
+SELECT f.store_id, f.order_date, sum(f.net) AS revenue, count(*) AS lines
+FROM fact f JOIN clean_items i ON f.order_id = i.order_id AND f.item_id = i.item_id
+WHERE f.order_date IS NOT NULL
+  AND i.loaded_at < CAST(f.order_date + INTERVAL 31 DAY AS TIMESTAMP)
+GROUP BY f.store_id, f.order_date
+"""
+LEDGER_QUARANTINE = _LEDGER + """
+SELECT emp_id, emp_name, sale_date, sale_amount FROM parsed
+WHERE sale_ts IS NULL OR (sale_amount IS NOT NULL AND TRY_CAST(sale_amount AS DECIMAL(10,2)) IS NULL)
+"""
+LATE_ORDERS = """
+SELECT order_id, order_date, loaded_at,
+       CAST(floor(date_diff('second', order_date, loaded_at) / 86400) AS INT) AS delay_days
+FROM shop_orders
+WHERE order_date IS NOT NULL AND loaded_at > order_date + INTERVAL 7 DAY
+"""
+DISTINCT_KEYED_ORDER_ITEMS = """
+SELECT DISTINCT * FROM order_items WHERE order_id IS NOT NULL AND item_id IS NOT NULL
+"""
