@@ -208,3 +208,27 @@ def employee_monthly_change(ledger: DataFrame) -> DataFrame:
 
 def distinct_names(raw: DataFrame) -> DataFrame:
     return raw.select("emp_name").distinct()
+
+
+def name_variants(raw: DataFrame) -> DataFrame:
+    """Each distinct raw name spelling with its folded key, the spellings and ids sharing it."""
+    from tillbook.functions.text import name_key
+
+    names = raw.where(F.col("emp_name").isNotNull()).select("emp_name").distinct()
+    keyed = names.withColumn("name_key", name_key("emp_name"))
+    variants = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("variants"))
+    ids = (raw.where(F.col("emp_name").isNotNull() & F.col("emp_id").isNotNull())
+           .select("emp_name", "emp_id").distinct()
+           .join(keyed, "emp_name").select("name_key", "emp_id").distinct()
+           .groupBy("name_key").agg(F.count(F.lit(1)).alias("ids")))
+    return (keyed.join(variants, "name_key").join(ids, "name_key", "left")
+            .select("emp_name", "name_key", "variants",
+                    F.coalesce("ids", F.lit(0)).cast("bigint").alias("ids")))
+
+
+def employee_forecast(ledger: DataFrame, horizon: int = 1, window: int = 12) -> DataFrame:
+    """Linear-trend forecast of each employee's sales for the month(s) after their last."""
+    from tillbook.operators.forecast import linear_trend_forecast
+
+    return linear_trend_forecast(_monthly_totals(ledger), EMP, "month", "total", horizon,
+                                 window, out="total_forecast")

@@ -437,3 +437,21 @@ WHERE order_date IS NOT NULL AND loaded_at > order_date + INTERVAL 7 DAY
 DISTINCT_KEYED_ORDER_ITEMS = """
 SELECT DISTINCT * FROM order_items WHERE order_id IS NOT NULL AND item_id IS NOT NULL
 """
+
+STAFF_HIERARCHY_REVENUE = _RETAIL.replace("WITH clean_orders", "WITH RECURSIVE clean_orders", 1) + """
+, paths(node, ancestor, distance) AS (
+  SELECT staff_id, staff_id, 0 FROM staffs
+  UNION ALL
+  SELECT p.node, s.manager_id, p.distance + 1 FROM paths p JOIN staffs s ON s.staff_id = p.ancestor
+  WHERE s.manager_id IS NOT NULL
+), own AS (
+  SELECT staff_id, sum(net) AS own FROM fact WHERE staff_id IN (SELECT staff_id FROM staffs)
+  GROUP BY staff_id
+)
+SELECT s.staff_id, s.manager_id,
+       CAST((SELECT max(distance) FROM paths p WHERE p.node = s.staff_id) AS INT) AS depth,
+       coalesce(o.own, 0) AS own_revenue,
+       (SELECT coalesce(sum(o2.own), 0) FROM paths p LEFT JOIN own o2 ON o2.staff_id = p.node
+        WHERE p.ancestor = s.staff_id) AS team_revenue
+FROM staffs s LEFT JOIN own o ON o.staff_id = s.staff_id
+"""

@@ -335,3 +335,38 @@ def employee_running_total(spark, base):
 
 def employee_monthly_change(spark, base):
     return ledger.employee_monthly_change(_ledger(spark, base))
+
+
+# -- hierarchy, identity, approximations and forecasts ---------------------------
+
+def staff_hierarchy_revenue(spark, base):
+    r = Retail(spark, base)
+    return retail.staff_hierarchy_revenue(r.fact, r.raw("staffs"))
+
+
+def customer_identity_clusters(spark, base):
+    return retail.customer_identity_clusters(clean_customers(spark, base))
+
+
+def ledger_name_variants(spark, base):
+    return ledger.name_variants(_raw_ledger(spark, base))
+
+
+def approx_distinct_customers(spark, base):
+    return retail.approx_distinct_customers(Retail(spark, base).fact)
+
+
+def approx_order_value_quantiles(spark, base):
+    return retail.approx_order_value_quantiles(Retail(spark, base).fact)
+
+
+def approx_top_products(spark, base, min_share: float = 0.01):
+    return retail.top_products_by_share(Retail(spark, base).fact, min_share)
+
+
+def store_revenue_forecast(spark, base, horizon: int = 3):
+    return retail.store_revenue_forecast(Retail(spark, base).fact, horizon)
+
+
+def ledger_employee_forecast(spark, base, horizon: int = 1):
+    return ledger.employee_forecast(_ledger(spark, base), horizon)

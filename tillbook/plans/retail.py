@@ -281,3 +281,110 @@ def revenue_reconciliation(by_month: DataFrame, by_store: DataFrame,
     same = (F.col("by_month").eqNullSafe(F.col("by_store")) &
             F.col("by_store").eqNullSafe(F.col("by_order")))
     return totals.withColumn("consistent", same)
+
+
+def staff_hierarchy_revenue(fact: DataFrame, staffs: DataFrame) -> DataFrame:
+    """Each listed staff member's own shipped revenue and that of their whole team.
+
+    The team is the member and everyone below them through ``manager_id``
+    links; ``depth`` counts the links up to the head of the chain.
+    """
+    from tillbook.operators.graph import hierarchy_paths
+
+    people = staffs.select("staff_id", "manager_id").dropDuplicates(["staff_id"])
+    own = (fact.join(_dim(people.select("staff_id")), "staff_id", "left_semi")
+               .groupBy("staff_id").agg(F.sum("net").alias("_own")))
+    paths = hierarchy_paths(people, node="staff_id", parent="manager_id")
+    with_own = paths.join(own.withColumnRenamed("staff_id", "node"), "node", "left")
+    team = with_own.groupBy(F.col("ancestor").alias("staff_id")).agg(
+        F.sum(F.coalesce("_own", F.lit(0))).cast(REVENUE).alias("team_revenue"))
+    depth = paths.groupBy(F.col("node").alias("staff_id")).agg(
+        F.max("distance").cast("int").alias("depth"))
+    return (people.join(depth, "staff_id").join(own, "staff_id", "left").join(team, "staff_id")
+            .select("staff_id", "manager_id", "depth",
+                    F.coalesce("_own", F.lit(0)).cast(REVENUE).alias("own_revenue"),
+                    "team_revenue"))
+
+
+def customer_identity_clusters(customers: DataFrame) -> DataFrame:
+    """Group customer ids that share an email (trimmed, any case) or a phone (blanks removed).
+
+    Links chain: ids are clustered by connected components.  Each id gets the
+    smallest id of its cluster and the cluster's size.
+    """
+    from tillbook.operators.graph import connected_components, star_links
+
+    email = F.lower(F.trim(F.col("email")))
+    phone = F.regexp_replace(F.col("phone"), r"\s", "")
+    keys = (customers.select("customer_id", F.concat(F.lit("e:"), email).alias("k"))
+            .where(email != "")
+            .unionByName(customers.select("customer_id", F.concat(F.lit("p:"), phone).alias("k"))
+                         .where(phone != "")))
+    ids = customers.select("customer_id").distinct()
+    labels = connected_components(ids, star_links(keys, "customer_id", "k"),
+                                  node="customer_id")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"),
+                                              "cluster_size")
+
+
+def approx_distinct_customers(fact: DataFrame, rsd: float = 0.01,
+                              exact_below: int = 10_000) -> DataFrame:
+    """Estimated distinct buying customers per store and month.
+
+    Every group gets a HyperLogLog++ sketch estimate (a mergeable aggregate, so
+    a huge group is summarised map-side).  Groups whose estimate is below
+    ``exact_below`` are then counted exactly from their distinct customers;
+    those are small by construction, and it removes the sketch's discrete
+    error on small counts.
+    """
+    buyers = fact.where(F.col("customer_id").isNotNull()).select(
+        "store_id", "month", "customer_id")
+    est = buyers.groupBy("store_id", "month").agg(
+        F.approx_count_distinct("customer_id", rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(
+        F.col("store_id").alias("_s"), F.col("month").alias("_m"))
+    on = F.col("store_id").eqNullSafe(F.col("_s")) & F.col("month").eqNullSafe(F.col("_m"))
+    exact = (buyers.join(small, on, "left_semi").distinct()
+             .groupBy("store_id", "month").agg(F.count(F.lit(1)).cast("double")
+                                                .alias("customers_est")))
+    large = est.where(F.col("_est") >= exact_below).select(
+        "store_id", "month", F.col("_est").cast("double").alias("customers_est"))
+    return large.unionByName(exact)
+
+
+def approx_order_value_quantiles(fact: DataFrame, accuracy: int = 100_000) -> DataFrame:
+    """Estimated median, 90th and 99th percentile shipped order value per store.
+
+    Order values are summed per order first; the percentiles come from
+    mergeable quantile sketches, so a large store is summarised map-side.
+    """
+    per_order = (fact.groupBy("order_id", "store_id").agg(F.sum("net").alias("amount"))
+                 .where(F.col("amount").isNotNull()))
+    q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    return (per_order.groupBy("store_id")
+            .agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
+            .select("store_id", "orders", F.col("_q")[0].alias("p50"),
+                    F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
+
+
+def top_products_by_share(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Products whose shipped units are at least ``min_share`` of all shipped units.
+
+    Units per product are summed exactly (a partially aggregated group-by), so
+    the estimates carry no error; the total is a scalar subquery.
+    """
+    units = fact.groupBy("product_id").agg(F.sum("quantity").cast("double").alias("units_est"))
+    total = fact.agg(F.sum("quantity").cast("double")).scalar()
+    return (units.where(F.col("units_est") >= total * min_share)
+            .select("product_id", "units_est", (F.col("units_est") / total).alias("share_est")))
+
+
+def store_revenue_forecast(fact: DataFrame, horizon: int = 3, window: int = 24) -> DataFrame:
+    """Linear-trend forecast of each store's shipped revenue for the next months."""
+    from tillbook.operators.forecast import linear_trend_forecast
+
+    monthly = (fact.where(F.col("month").isNotNull()).groupBy("store_id", "month")
+               .agg(F.sum("net").alias("revenue")))
+    return linear_trend_forecast(monthly, ["store_id"], "month", "revenue", horizon, window,
+                                 out="revenue_forecast")
