@@ -151,19 +151,25 @@ FACT_COLUMNS = ["order_id", "item_id", "product_id", "quantity", "list_price", "
                 "category_id", "brand_id"]
 
 
-def shipped_lines(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def shipped_lines(orders: DataFrame, lines: DataFrame,
+                  products: DataFrame | None = None) -> DataFrame:
     """The shipped-line fact: clean lines of clean orders that have a ship date.
 
     ``orders``, ``lines`` and ``products`` are the clean tables.  Lines without a
-    shipped order are left out; category and brand come from the product (NULL
-    when it is missing).  ``net`` is exact; ``month`` is the order month.
+    shipped order are left out.  ``net`` is exact; ``month`` is the order month.
+    With ``products`` given, each line also gets its product's category and
+    brand (NULL when the product is missing).  That join re-shuffles every line
+    on ``product_id``, so reports that do not need the two columns leave
+    ``products`` out.
     """
     shipped = orders.where(F.col("shipped_date").isNotNull()).select(
         "order_id", "customer_id", "store_id", "staff_id", "order_date", "shipped_date")
     fact = lines.join(shipped, "order_id", "inner")
+    cols = ["order_id", "item_id", "product_id", "quantity", "list_price", "discount",
+            line_net().alias("net"), "customer_id", "store_id", "staff_id", "order_date",
+            "shipped_date", month_of("order_date").alias("month")]
+    if products is None:
+        return fact.select(*cols)
     fact = fact.join(products.select("product_id", "category_id", "brand_id"),
                      "product_id", "left")
-    return fact.select(
-        "order_id", "item_id", "product_id", "quantity", "list_price", "discount",
-        line_net().alias("net"), "customer_id", "store_id", "staff_id", "order_date",
-        "shipped_date", month_of("order_date").alias("month"), "category_id", "brand_id")
+    return fact.select(*cols, "category_id", "brand_id")

@@ -13,6 +13,7 @@ one.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,17 @@ def key_check(keys: list[str], what: str):
     return check
 
 
+def run_concurrently(tasks, workers: int = 4) -> list:
+    """Run independent write steps as concurrent Spark jobs; returns their results.
+
+    Spark schedules jobs submitted from several threads side by side, which
+    keeps the cluster busy while each small table's job has little to do.
+    Any step's error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _count(df: DataFrame, label: str, metric: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("value")).select(
         F.lit(label).alias("label"), F.lit(metric).alias("metric"), "value")
@@ -77,13 +89,16 @@ def retail_ingest(spark: SparkSession, base: str, store: TableStore | None = Non
     store = store or job_store(spark, "retail", base)
     raw = {name: read_raw(spark, base, name) for name in RETAIL_TABLES}
     parts = []
+    tasks = [lambda: store.write(audits.phone_length_violations(raw), "phone_length_report")]
     for name, (clean, quarantine) in retail_splits(raw).items():
-        store.write(quarantine, QUARANTINE[name])
-        store.write(clean, CLEAN[name], validate=key_check(cleaning.KEYS[name], name))
+        tasks.append(lambda q=quarantine, n=name: store.write(q, QUARANTINE[n]))
+        tasks.append(lambda c=clean, n=name: store.write(
+            c, CLEAN[n], validate=key_check(cleaning.KEYS[n], n)))
+    run_concurrently(tasks)
+    for name in RETAIL_TABLES:
         parts += [_count(raw[name], name, "rows_read"),
                   _count(store.read(CLEAN[name]), name, "rows_written"),
                   _count(store.read(QUARANTINE[name]), name, "rows_quarantined")]
-    store.write(audits.phone_length_violations(raw), "phone_length_report")
     return _pivot_counts(parts, "table_name", ["rows_read", "rows_written", "rows_quarantined"])
 
 
@@ -205,8 +220,7 @@ def order_version_history(spark: SparkSession, base: str,
 
 def retail_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The retail analyses with default parameters over clean tables."""
-    fact = cleaning.shipped_lines(tables["shop_orders"], tables["order_items"],
-                                  tables["products"])
+    fact = cleaning.shipped_lines(tables["shop_orders"], tables["order_items"])
     orders, products, stocks = tables["shop_orders"], tables["products"], tables["stocks"]
     catalog = retail.stock_catalog(stocks, tables["stores"], products, tables["categories"])
     return {
@@ -227,10 +241,9 @@ def retail_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _run_reports(store: TableStore, run_id: str, reports: dict[str, DataFrame]) -> DataFrame:
     run = TableStore(store.spark, f"{store.root}/runs/{run_id}")
-    parts = []
-    for name, df in reports.items():
-        written = run.write_if_missing(df, name)
-        parts.append(_count(written, name, "row_count"))
+    written = run_concurrently([lambda d=df, n=name: run.write_if_missing(d, n)
+                                for name, df in reports.items()])
+    parts = [_count(w, name, "row_count") for w, name in zip(written, reports)]
     return _pivot_counts(parts, "report", ["row_count"])
 
 
@@ -274,13 +287,16 @@ def ledger_ingest(spark: SparkSession, base: str, store: TableStore | None = Non
     """
     store = store or job_store(spark, "ledger", base)
     staging = ledger_staging_copy(spark, base, store)
-    store.write(duplicate_rows(staging), "ledger_duplicates")
-    store.write(ledger.distinct_names(staging), "ledger_names")
     clean, quarantine = ledger.clean_ledger_split(staging)
-    store.write(quarantine, "ledger_quarantine")
-    store.write(missing_values(staging, blank_cols=["emp_name", "sale_date"]),
-                "ledger_null_blank_audit")
-    return store.write(clean, "ledger_clean")
+    run_concurrently([
+        lambda: store.write(duplicate_rows(staging), "ledger_duplicates"),
+        lambda: store.write(ledger.distinct_names(staging), "ledger_names"),
+        lambda: store.write(quarantine, "ledger_quarantine"),
+        lambda: store.write(missing_values(staging, blank_cols=["emp_name", "sale_date"]),
+                            "ledger_null_blank_audit"),
+        lambda: store.write(clean, "ledger_clean"),
+    ])
+    return store.read("ledger_clean")
 
 
 def ledger_reports(clean: DataFrame) -> dict[str, DataFrame]:

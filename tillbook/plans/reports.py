@@ -49,6 +49,12 @@ class Retail:
 
     @cached_property
     def fact(self) -> DataFrame:
+        """Shipped lines without product attributes (no re-shuffle on product)."""
+        return cleaning.shipped_lines(self.orders, self.lines)
+
+    @cached_property
+    def fact_with_products(self) -> DataFrame:
+        """Shipped lines with the product's category and brand."""
         return cleaning.shipped_lines(self.orders, self.lines, self.products)
 
     def dim(self, name: str) -> DataFrame:
@@ -87,7 +93,7 @@ def clean_stocks(spark, base):
 
 
 def sales_fact(spark, base):
-    return Retail(spark, base).fact
+    return Retail(spark, base).fact_with_products
 
 
 # -- retail analyses -----------------------------------------------------------
@@ -157,7 +163,8 @@ def store_monthly_revenue_change(spark, base):
 
 def category_brand_revenue(spark, base):
     r = Retail(spark, base)
-    return retail.category_brand_revenue(r.fact, r.dim("categories"), r.dim("brands"))
+    return retail.category_brand_revenue(r.fact_with_products, r.dim("categories"),
+                                         r.dim("brands"))
 
 
 def late_shipments_by_store(spark, base):
@@ -194,10 +201,7 @@ def product_pair_counts(spark, base, min_orders: int = 5):
 
 
 def revenue_reconciliation(spark, base):
-    fact = Retail(spark, base).fact
-    return retail.revenue_reconciliation(retail.monthly_revenue(fact),
-                                         retail.store_revenue(fact),
-                                         retail.order_amounts(fact))
+    return retail.revenue_reconciliation(Retail(spark, base).fact)
 
 
 # -- retail audits -------------------------------------------------------------

@@ -268,16 +268,20 @@ def product_pair_counts(fact: DataFrame, min_orders: int = 5) -> DataFrame:
             .where(F.col("orders") >= min_orders))
 
 
-def revenue_reconciliation(by_month: DataFrame, by_store: DataFrame,
-                           by_order: DataFrame) -> DataFrame:
-    """Grand totals of the monthly, store and order revenue reports, and whether they agree."""
-    parts = (by_month.select(F.lit("m").alias("_k"), F.col("revenue").alias("_v"))
-             .unionByName(by_store.select(F.lit("s").alias("_k"), F.col("revenue").alias("_v")))
-             .unionByName(by_order.select(F.lit("o").alias("_k"), F.col("amount").alias("_v"))))
-    totals = parts.agg(
-        F.sum(F.when(F.col("_k") == "m", F.col("_v"))).cast(REVENUE).alias("by_month"),
-        F.sum(F.when(F.col("_k") == "s", F.col("_v"))).cast(REVENUE).alias("by_store"),
-        F.sum(F.when(F.col("_k") == "o", F.col("_v"))).cast(REVENUE).alias("by_order"))
+def revenue_reconciliation(fact: DataFrame) -> DataFrame:
+    """Grand totals of revenue grouped by month, by store and by order, and whether they agree.
+
+    The three groupings come from one pass over the fact (grouping sets), and
+    each grand total sums its grouping's per-group revenues, as the monthly,
+    store and order reports would.
+    """
+    per_group = fact.groupingSets([["month"], ["store_id"], ["order_id"]],
+                                  "month", "store_id", "order_id").agg(
+        F.sum("net").alias("_v"), F.grouping_id().alias("_set"))
+    # grouping_id bits, highest first: month, store_id, order_id (1 = rolled up)
+    by = {"by_month": 3, "by_store": 5, "by_order": 6}
+    totals = per_group.agg(*[F.sum(F.when(F.col("_set") == gid, F.col("_v"))).cast(REVENUE)
+                             .alias(name) for name, gid in by.items()])
     same = (F.col("by_month").eqNullSafe(F.col("by_store")) &
             F.col("by_store").eqNullSafe(F.col("by_order")))
     return totals.withColumn("consistent", same)
