@@ -27,9 +27,16 @@ def key_violations(df: DataFrame, keys: list[str], count_col: str = "row_count")
               .where(any_null | (F.col(count_col) > 1)))
 
 
-def not_null_violations(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows with a NULL in any of ``cols``."""
-    return df.where(reduce(or_, [F.col(c).isNull() for c in cols]))
+def not_null_violations(df: DataFrame, cols: list[str], as_type: str | None = None) -> DataFrame:
+    """Rows with a NULL in any of ``cols``.
+
+    With ``as_type`` (for example ``int``), a value that cannot be converted to
+    that type (unreadable text, out of range) also violates, as it would when
+    the column is narrowed to ``as_type NOT NULL``.
+    """
+    if as_type is None:
+        return df.where(reduce(or_, [F.col(c).isNull() for c in cols]))
+    return df.where(reduce(or_, [F.col(c).try_cast(as_type).isNull() for c in cols]))
 
 
 def length_violations(df: DataFrame, col: str, max_len: int = 20) -> DataFrame:

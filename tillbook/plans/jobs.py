@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.constraints import enforce, key_violations, missing_values
 from tillbook.operators.dedup import duplicate_rows, latest_version
 from tillbook.plans import audits, cleaning, ledger, retail
+from tillbook.sources.load import staging_copy
 from tillbook.sources.raw import RETAIL_TABLES, read_raw
 from tillbook.sources.store import TableStore
 
@@ -117,25 +118,32 @@ def sales_fact_build(spark: SparkSession, base: str, store: TableStore | None =
     return store.write(fact, "sales_fact", validate=key_check(["order_id", "item_id"], "fact"))
 
 
-def backup_and_reload(store: TableStore, fresh_orders: DataFrame, run_id: str,
-                      table: str = CLEAN["shop_orders"],
-                      backup: str = f"{CLEAN['shop_orders']}_backup") -> DataFrame:
-    """Back up ``table``, then replace it with the clean version of ``fresh_orders``.
+def reload_table(store: TableStore, table: str, fresh: DataFrame, run_id: str,
+                 backup: str | None = None, validate=None) -> DataFrame:
+    """Back up ``table``, then replace it with ``fresh``.
 
     The backup is written (and recorded as done for ``run_id``) before anything
     else happens, and is not rewritten on a restart, so it always holds the
     contents from before this run.  The replacement is validated and swapped in
-    whole.
+    whole, so the table is never left partly written.
     """
-    done = f"backup_reload-{run_id}-backup"
+    backup = backup or f"{table}_backup"
+    done = f"reload-{table}-{run_id}-backup"
     if not store.marker_exists(done):
         if store.exists(table):
-            store.write(store.read(table), backup)
+            store.snapshot(table, backup)
         else:
-            store.create_like(cleaning.typed_orders(fresh_orders).schema, backup)
+            store.create_like(fresh.schema, backup)
         store.set_marker(done)
-    return store.write(cleaning.clean_orders(fresh_orders), table,
-                       validate=key_check(["order_id"], table))
+    return store.write(fresh, table, validate=validate)
+
+
+def backup_and_reload(store: TableStore, fresh_orders: DataFrame, run_id: str,
+                      table: str = CLEAN["shop_orders"],
+                      backup: str = f"{CLEAN['shop_orders']}_backup") -> DataFrame:
+    """Back up the clean orders table, then replace it with the clean ``fresh_orders``."""
+    return reload_table(store, table, cleaning.clean_orders(fresh_orders), run_id, backup,
+                        validate=key_check(["order_id"], table))
 
 
 def merge_latest(store: TableStore, table: str, batch: DataFrame, keys: list[str],
@@ -273,9 +281,7 @@ def ledger_staging_copy(spark: SparkSession, base: str,
                         store: TableStore | None = None) -> DataFrame:
     """Create an empty staging table shaped like the raw ledger, then append every raw row."""
     store = store or job_store(spark, "ledger", base)
-    raw = read_raw(spark, base, "ledger_raw")
-    store.create_like(raw.schema, LEDGER_STAGING)
-    return store.insert_into(LEDGER_STAGING, raw)
+    return staging_copy(store, read_raw(spark, base, "ledger_raw"), LEDGER_STAGING)
 
 
 def ledger_ingest(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:

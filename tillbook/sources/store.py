@@ -109,6 +109,10 @@ class TableStore:
             self.write(df, name)
         return self.read(name)
 
+    def snapshot(self, src: str, dst: str) -> DataFrame:
+        """Copy table ``src`` to ``dst`` (a backup that outlives later changes to ``src``)."""
+        return self.write(self.read(src), dst)
+
     def create_like(self, schema: T.StructType, name: str) -> DataFrame:
         """Create (or replace) ``name`` as an empty table with ``schema``."""
         empty = self.spark.createDataFrame([], schema)
