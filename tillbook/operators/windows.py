@@ -5,10 +5,11 @@ is fine after an aggregation has shrunk the partitions (months per employee,
 products per store), but a running total per staff member over all orders, or a
 position count per store and product over all lines, keeps growing with the
 data while the number of partitions stays fixed.  :func:`ranged_cumulative`
-handles those: it range-partitions on (group, order) so a large group is split
-over many tasks, computes the cumulative value inside each range, and adds the
-totals of the group's earlier ranges.  Equal (group, order) values always land
-in the same range, so peers still share one value, exactly as in a RANGE frame.
+handles those: it cuts each group into ranges of its order column, derived from
+the group's row count, minimum and maximum, so a large group is split over many
+tasks; it computes the cumulative value inside each range and adds the totals of
+the group's earlier ranges.  Equal (group, order) values always land in the same
+range, so peers still share one value, exactly as in a RANGE frame.
 """
 
 from __future__ import annotations
@@ -72,8 +73,16 @@ def ranged_cumulative(df: DataFrame, group: list[str], order: str, out: str,
     width between its smallest and largest ``order``.  The range of a row is a
     pure function of its values and the group's statistics, so re-running any
     stage (for instance after a lost executor) reproduces the same ranges.
+
+    The input is read three times (statistics, ranges, range totals), so it is
+    first checkpointed to the shared checkpoint folder (persisted while the
+    checkpoint is written, so it is computed once): its upstream plan runs once
+    and the lineage is cut there.
     """
     keys = list(group)
+    cached = df.persist()
+    df = cached.checkpoint(eager=True)
+    cached.unpersist()
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
     renamed = {k: f"_g{i}" for i, k in enumerate(keys)}

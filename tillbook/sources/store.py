@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from tillbook.session import checkpoint_root
 
 SUCCESS_MARK = "_SUCCESS"
+# Session setting naming the folder under which jobs keep their tables.
+WAREHOUSE_CONF = "tillbook.warehouse"
 
 
 class TableStore:
@@ -39,8 +41,13 @@ class TableStore:
 
     @classmethod
     def in_checkpoint_dir(cls, spark: SparkSession, namespace: str) -> "TableStore":
-        """A store under the session's shared checkpoint folder."""
-        return cls(spark, f"{checkpoint_root(spark)}/tillbook/{namespace}")
+        """A store for ``namespace`` under the session's warehouse folder.
+
+        The folder is the session setting ``tillbook.warehouse`` when set, else
+        ``tillbook`` under the shared checkpoint folder.
+        """
+        root = spark.conf.get(WAREHOUSE_CONF, None) or f"{checkpoint_root(spark)}/tillbook"
+        return cls(spark, f"{root.rstrip('/')}/{namespace}")
 
     # -- paths ---------------------------------------------------------------
     def path(self, name: str) -> str:
