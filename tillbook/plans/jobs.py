@@ -108,6 +108,25 @@ def clean_retail_tables(store: TableStore) -> dict[str, DataFrame]:
     return {name: store.read(CLEAN[name]) for name in RETAIL_TABLES}
 
 
+FACT_TABLE = "sales_fact"
+
+
+def write_fact(store: TableStore, fact: DataFrame, name: str = FACT_TABLE) -> DataFrame:
+    """Write the shipped-line fact partitioned by order month; returns it in fact column order.
+
+    Month partitions let time-bounded reports read only the months they need.
+    """
+    fact = fact.select(*cleaning.FACT_COLUMNS)
+    store.write(fact, name, partition_by=["month"],
+                validate=key_check(["order_id", "item_id"], name))
+    return read_fact(store, fact.schema, name)
+
+
+def read_fact(store: TableStore, schema, name: str = FACT_TABLE) -> DataFrame:
+    """The written fact with its own column types (``month`` stays ``yyyy-MM`` text)."""
+    return store.read(name, schema=schema).select(*cleaning.FACT_COLUMNS)
+
+
 def sales_fact_build(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
     """Write the shipped-line fact table from the raw tables and return it."""
     store = store or job_store(spark, "retail", base)
@@ -115,7 +134,7 @@ def sales_fact_build(spark: SparkSession, base: str, store: TableStore | None =
         cleaning.clean_orders(read_raw(spark, base, "shop_orders")),
         cleaning.clean_order_items(read_raw(spark, base, "order_items")),
         cleaning.clean_products(read_raw(spark, base, "products")))
-    return store.write(fact, "sales_fact", validate=key_check(["order_id", "item_id"], "fact"))
+    return write_fact(store, fact)
 
 
 def reload_table(store: TableStore, table: str, fresh: DataFrame, run_id: str,
@@ -226,9 +245,15 @@ def order_version_history(spark: SparkSession, base: str,
                        validate=key_check(["order_id", "valid_from"], "order_history"))
 
 
-def retail_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The retail analyses with default parameters over clean tables."""
-    fact = cleaning.shipped_lines(tables["shop_orders"], tables["order_items"])
+def retail_reports(tables: dict[str, DataFrame], fact: DataFrame | None = None
+                   ) -> dict[str, DataFrame]:
+    """The retail analyses with default parameters over clean tables.
+
+    ``fact`` is the shipped-line fact if it has been written already; otherwise
+    it is derived from the clean tables.
+    """
+    if fact is None:
+        fact = cleaning.shipped_lines(tables["shop_orders"], tables["order_items"])
     orders, products, stocks = tables["shop_orders"], tables["products"], tables["stocks"]
     catalog = retail.stock_catalog(stocks, tables["stores"], products, tables["categories"])
     return {
@@ -259,7 +284,9 @@ def retail_report_run(spark: SparkSession, base: str,
                       store: TableStore | None = None) -> DataFrame:
     """Ingest, then write every retail analysis as its own table; one row per report.
 
-    Reports already written for this run (same input files) are kept, so a
+    The shipped-line fact is written once per run and every report reads it,
+    so the join of lines and orders is not repeated per report.  Steps and
+    reports already done for this run (same input files) are kept, so a
     restart only completes the missing ones.
     """
     store = store or job_store(spark, "retail", base)
@@ -269,7 +296,14 @@ def retail_report_run(spark: SparkSession, base: str,
     if not store.marker_exists(f"ingest-{run_id}"):
         retail_ingest(spark, base, store)
         store.set_marker(f"ingest-{run_id}")
-    return _run_reports(store, run_id, retail_reports(clean_retail_tables(store)))
+    tables = clean_retail_tables(store)
+    fact = cleaning.shipped_lines(tables["shop_orders"], tables["order_items"],
+                                  tables["products"]).select(*cleaning.FACT_COLUMNS)
+    if not store.marker_exists(f"fact-{run_id}"):
+        write_fact(store, fact)
+        store.set_marker(f"fact-{run_id}")
+    fact = read_fact(store, fact.schema)
+    return _run_reports(store, run_id, retail_reports(tables, fact))
 
 
 # -- ledger ------------------------------------------------------------------

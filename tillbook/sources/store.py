@@ -77,8 +77,14 @@ class TableStore:
         fs.create(self._hpath(path), True).close()
 
     # -- reading and writing -------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """Current version of table ``name``; ``schema`` fixes column types
+        (for partition columns, whose type Spark would otherwise infer from
+        folder names)."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(name))
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               validate=None) -> DataFrame:
