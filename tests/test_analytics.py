@@ -159,3 +159,40 @@ def test_forecast_held_out_months_beat_a_flat_mean(spark, sf001):
     err_trend = sum(abs(fc[k] - v) for k, v in actual.items())
     err_flat = sum(abs(flat[k[0]] - v) for k, v in actual.items())
     assert err_trend < err_flat
+
+
+def test_repeat_interval_matches_brute_force_on_built_orders(spark):
+    from datetime import date, timedelta
+    from statistics import median
+
+    from tillbook.plans import retail
+
+    d0 = date(2024, 1, 1)
+    # customer 1: several orders on one day plus later ones (even number of gaps);
+    # customer 2: a single shipped order and an unshipped one; customer 3: odd gap count;
+    # customer 4: every order on the same day; a NULL customer and NULL order date are ignored
+    spec = [(1, 0), (1, 0), (1, 0), (1, 3), (1, 10), (2, 5), (3, 1), (3, 2), (3, 9),
+            (4, 7), (4, 7), (None, 2), (3, None)]
+    rows = [(i, c, d0 + timedelta(days=off) if off is not None else None,
+             d0 + timedelta(days=40)) for i, (c, off) in enumerate(spec)]
+    rows.append((len(rows), 2, d0 + timedelta(days=8), None))
+    orders = spark.createDataFrame(
+        rows, "order_id bigint, customer_id bigint, order_date date, shipped_date date")
+    got = {r["customer_id"]: r for r in retail.customer_repeat_interval(orders).collect()}
+
+    per_customer = defaultdict(list)
+    for _, c, d, shipped in rows:
+        if c is not None and d is not None and shipped is not None:
+            per_customer[c].append(d)
+    assert set(got) == set(per_customer)
+    for c, dates in per_customer.items():
+        dates.sort()
+        gaps = [(b - a).days for a, b in zip(dates, dates[1:])]
+        r = got[c]
+        assert r["orders"] == len(dates)
+        assert (r["first_order_date"], r["last_order_date"]) == (dates[0], dates[-1])
+        if gaps:
+            assert r["median_gap_days"] == median(gaps)
+            assert r["mean_gap_days"] == Decimal(sum(gaps) / len(gaps)).quantize(Decimal("0.0001"))
+        else:
+            assert r["median_gap_days"] is None and r["mean_gap_days"] is None

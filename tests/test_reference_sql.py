@@ -28,7 +28,8 @@ PAIRS = {name: getattr(reference_sql, name.upper())
              "average_sale", "above_average_employees", "above_average_employees_by_id",
              "employee_monthly_average", "month_top_employee", "month_top_employees_tied",
              "monthly_leaders", "employee_running_total", "employee_monthly_change",
-             "staff_hierarchy_revenue",
+             "staff_hierarchy_revenue", "store_basket_size", "inactive_staff_sales",
+             "customer_repeat_interval",
          ]}
 PAIRS["sales_fact"] = reference_sql.SALES_FACT
 

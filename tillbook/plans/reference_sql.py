@@ -455,3 +455,41 @@ SELECT s.staff_id, s.manager_id,
         WHERE p.ancestor = s.staff_id) AS team_revenue
 FROM staffs s LEFT JOIN own o ON o.staff_id = s.staff_id
 """
+STORE_BASKET_SIZE = _RETAIL + """
+, per_order AS (SELECT order_id, store_id, month, count(*) AS n_lines, sum(quantity) AS units,
+                       sum(net) AS value FROM fact GROUP BY order_id, store_id, month),
+  g AS (SELECT store_id, month, count(*) AS orders,
+               CAST(sum(n_lines) * 10000 AS HUGEINT) AS l4,
+               CAST(sum(units) * 10000 AS HUGEINT) AS u4,
+               CAST(sum(value) * 10000 AS HUGEINT) AS v4
+        FROM per_order GROUP BY store_id, month)
+SELECT store_id, month, orders,
+       CAST(sign(l4) * ((2 * abs(l4) + orders) // (2 * orders)) AS DECIMAL(38,0)) * 0.0001 AS avg_lines,
+       CAST(sign(u4) * ((2 * abs(u4) + orders) // (2 * orders)) AS DECIMAL(38,0)) * 0.0001 AS avg_units,
+       CAST(sign(v4) * ((2 * abs(v4) + orders) // (2 * orders)) AS DECIMAL(38,0)) * 0.0001 AS avg_value
+FROM g
+"""
+INACTIVE_STAFF_SALES = _RETAIL + """
+SELECT f.store_id, f.staff_id, s.first_name, s.last_name, s.store_id AS home_store_id,
+       count(DISTINCT f.order_id) AS orders, sum(f.net) AS revenue,
+       min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date
+FROM fact f JOIN staffs s ON f.staff_id = s.staff_id
+WHERE s.active = 0
+GROUP BY f.store_id, f.staff_id, s.first_name, s.last_name, s.store_id
+"""
+CUSTOMER_REPEAT_INTERVAL = _RETAIL + """
+, shipped AS (SELECT customer_id, order_id, order_date FROM clean_orders
+              WHERE shipped_date IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL),
+  gaps AS (SELECT customer_id, order_date,
+                  date_diff('day', lag(order_date) OVER (PARTITION BY customer_id
+                                                         ORDER BY order_date, order_id),
+                            order_date) AS gap
+           FROM shipped)
+SELECT customer_id, count(*) AS orders, min(order_date) AS first_order_date,
+       max(order_date) AS last_order_date,
+       quantile_cont(gap, 0.5) AS median_gap_days,
+       CASE WHEN count(*) > 1 THEN
+         CAST((2 * 10000 * date_diff('day', min(order_date), max(order_date)) + count(*) - 1)
+              // (2 * (count(*) - 1)) AS DECIMAL(38,0)) * 0.0001 END AS mean_gap_days
+FROM gaps GROUP BY customer_id
+"""

@@ -374,3 +374,16 @@ def store_revenue_forecast(spark, base, horizon: int = 3):
 
 def ledger_employee_forecast(spark, base, horizon: int = 1):
     return ledger.employee_forecast(_ledger(spark, base), horizon)
+
+
+def store_basket_size(spark, base):
+    return retail.store_basket_size(Retail(spark, base).fact)
+
+
+def inactive_staff_sales(spark, base):
+    r = Retail(spark, base)
+    return retail.inactive_staff_sales(r.fact, r.raw("staffs"))
+
+
+def customer_repeat_interval(spark, base):
+    return retail.customer_repeat_interval(Retail(spark, base).orders)

@@ -392,3 +392,102 @@ def store_revenue_forecast(fact: DataFrame, horizon: int = 3, window: int = 24)
                .agg(F.sum("net").alias("revenue")))
     return linear_trend_forecast(monthly, ["store_id"], "month", "revenue", horizon, window,
                                  out="revenue_forecast")
+
+
+def _ratio4(num: str, den: str):
+    """``num / den`` rounded once to 4 places (half away from zero); NULL when ``den`` is 0."""
+    ratio = (F.col(num).cast("decimal(24,4)") /
+             F.nullif(F.col(den), F.lit(0)).cast("decimal(13,0)"))
+    return F.round(ratio, 4).cast(REVENUE)
+
+
+def store_basket_size(fact: DataFrame) -> DataFrame:
+    """Mean shipped lines, units and net value per shipped order, per store and order month.
+
+    Lines are first summed per order; the fact is already hash-partitioned on
+    ``order_id`` by its join, so that step adds no shuffle.  The second step
+    has one group per store and month and is combined map-side.
+    """
+    per_order = fact.groupBy("order_id", "store_id", "month").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("quantity").alias("_units"),
+        F.sum("net").alias("_value"))
+    g = per_order.groupBy("store_id", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_lines").alias("_lines"),
+        F.sum("_units").alias("_units"),
+        F.sum("_value").alias("_value"))
+    return g.select("store_id", "month", "orders",
+                    _ratio4("_lines", "orders").alias("avg_lines"),
+                    _ratio4("_units", "orders").alias("avg_units"),
+                    _ratio4("_value", "orders").alias("avg_value"))
+
+
+def inactive_staff_sales(fact: DataFrame, staffs: DataFrame) -> DataFrame:
+    """Shipped sales booked under staff members marked inactive, per order store.
+
+    ``staffs`` is the fixed staff dimension; its inactive members are
+    broadcast and semi-joined to the fact before aggregating, so only their
+    lines reach the shuffle.
+    """
+    inactive = staffs.where(F.col("active") == 0).select(
+        "staff_id", "first_name", "last_name", F.col("store_id").alias("home_store_id"))
+    lines = fact.join(_dim(inactive.select("staff_id")), "staff_id", "left_semi")
+    per_order = lines.groupBy("store_id", "staff_id", "order_id").agg(
+        F.sum("net").alias("_net"), F.min("order_date").alias("_date"))
+    g = per_order.groupBy("store_id", "staff_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_net").cast(REVENUE).alias("revenue"),
+        F.min("_date").alias("first_order_date"),
+        F.max("_date").alias("last_order_date"))
+    return g.join(_dim(inactive), "staff_id", "inner").select(
+        "store_id", "staff_id", "first_name", "last_name", "home_store_id", "orders",
+        "revenue", "first_order_date", "last_order_date")
+
+
+def customer_repeat_interval(orders: DataFrame) -> DataFrame:
+    """Days between a customer's consecutive shipped orders: median and mean.
+
+    Orders are counted per customer and order date first (combined map-side,
+    so a customer who orders very often ships one row per day).  Orders on the
+    same day are 0 days apart, so the gaps are those zeros plus one gap between
+    each pair of consecutive distinct dates.  A window over a customer
+    therefore holds at most one row per calendar day, and the exact median is
+    read from a histogram of gap values.  The mean telescopes to
+    (last - first) / (orders - 1).  Customers with one shipped order have NULL
+    gaps.  After the per-day step every operator keeps the partitioning on
+    ``customer_id``.
+    """
+    shipped = _shipped_orders(orders).where(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    days = shipped.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
+    customer = Window.partitionBy("customer_id")
+    w = customer.orderBy("order_date")
+    gaps = days.select(
+        "customer_id", "_n",
+        F.datediff("order_date", F.lag("order_date").over(w)).alias("_gap"),
+        F.sum("_n").over(customer).cast("bigint").alias("orders"),
+        F.min("order_date").over(customer).alias("first_order_date"),
+        F.max("order_date").over(customer).alias("last_order_date"))
+    totals = ["customer_id", "orders", "first_order_date", "last_order_date"]
+    # each day gives (_n - 1) gaps of 0 and, after the first day, one gap to the day
+    # before; the zero-weight row keeps customers with a single order
+    pieces = F.explode(F.array(
+        F.struct(F.lit(0).alias("gap"), (F.col("_n") - 1).alias("k")),
+        F.struct(F.col("_gap").alias("gap"), F.lit(1).cast("bigint").alias("k"))))
+    hist = (gaps.select(*totals, pieces.alias("_p"))
+                .select(*totals, "_p.gap", "_p.k")
+                .where(F.col("gap").isNotNull())
+                .groupBy(*totals, "gap").agg(F.sum("k").alias("k")))
+    cw = customer.orderBy("gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.withColumn("_cum", F.sum("k").over(cw))
+    # the two middle positions of the sorted gaps (equal when the count is odd)
+    n_gaps = F.col("orders") - 1
+    lo, hi = F.floor((n_gaps + 1) / 2), F.floor(n_gaps / 2) + 1
+    span = F.datediff("last_order_date", "first_order_date")
+    mean = span.cast("decimal(24,4)") / F.nullif(n_gaps, F.lit(0)).cast("decimal(13,0)")
+    return cum.groupBy(*totals).agg(
+        ((F.min(F.when(F.col("_cum") >= lo, F.col("gap"))) +
+          F.min(F.when(F.col("_cum") >= hi, F.col("gap")))) / 2)
+        .cast("double").alias("median_gap_days"),
+        F.round(F.first(mean), 4).cast("decimal(18,4)").alias("mean_gap_days"))
