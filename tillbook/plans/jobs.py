@@ -24,7 +24,7 @@ from tillbook.operators.dedup import duplicate_rows, latest_version
 from tillbook.plans import audits, cleaning, ledger, retail
 from tillbook.sources.load import staging_copy
 from tillbook.sources.raw import RETAIL_TABLES, read_raw
-from tillbook.sources.store import TableStore
+from tillbook.sources.store import RANGE_COLUMN, TableStore
 
 # Name of the clean and quarantine table written for each raw retail table.
 CLEAN = {name: f"clean_{name}" for name in RETAIL_TABLES}
@@ -165,18 +165,48 @@ def backup_and_reload(store: TableStore, fresh_orders: DataFrame, run_id: str,
                         validate=key_check(["order_id"], table))
 
 
+# Width of the order-id ranges the merged clean tables are kept in.  Ids grow with
+# time and corrections concern recent orders, so a batch touches few ranges.
+ORDER_RANGE_WIDTH = 1 << 20
+
+
 def merge_latest(store: TableStore, table: str, batch: DataFrame, keys: list[str],
-                 version_col: str = "loaded_at") -> DataFrame:
+                 version_col: str = "loaded_at", range_key: str = "order_id",
+                 range_width: int = ORDER_RANGE_WIDTH) -> DataFrame:
     """Merge ``batch`` into ``table``: per key, the row with the latest version wins.
 
     ``batch`` must already have the table's columns and types.  Replaying the
     same batch gives the same table, and an older version arriving after a
     newer one changes nothing.
+
+    The table is kept in ranges of ``range_key`` (part of ``keys``), each
+    ``range_width`` ids wide.  The first merge rewrites the table into ranges;
+    later merges read only the ranges the batch touches (partition pruning),
+    merge them and replace just those ranges.  The set of touched ranges is at
+    most the number of ranges, which grows with the id span, not the rows.
     """
+    check = key_check(keys, table)
     current = store.read(table)
-    merged = latest_version(current.unionByName(batch.select(*current.columns)), keys,
-                            version_col)
-    return store.write(merged, table, validate=key_check(keys, table))
+    rows = batch.select(*current.columns)
+    ranged = F.expr(f"`{range_key}` div {int(range_width)}").alias(RANGE_COLUMN)
+    layout = f"layout-{table}-{range_key}-{int(range_width)}"
+    if not store.is_ranged(table):
+        merged = latest_version(current.unionByName(rows), keys, version_col)
+        store.write(merged.select("*", ranged), table, partition_by=[RANGE_COLUMN],
+                    validate=check)
+        store.set_marker(layout)
+        return store.read(table)
+    if not store.marker_exists(layout):
+        raise ValueError(f"{table} is kept in ranges of another width or key than "
+                         f"{range_key} / {range_width}")
+    rows = rows.select("*", ranged)
+    touched = [r[0] for r in rows.select(RANGE_COLUMN).distinct().collect()]
+    if touched:
+        in_range = (store.read(table, with_ranges=True)
+                    .where(F.col(RANGE_COLUMN).isin(touched)))
+        merged = latest_version(in_range.unionByName(rows), keys, version_col)
+        store.replace_ranges(merged.select(*rows.columns), table, touched, validate=check)
+    return store.read(table)
 
 
 def merge_orders(store: TableStore, batch: DataFrame,

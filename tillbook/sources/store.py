@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from tillbook.session import checkpoint_root
 
 SUCCESS_MARK = "_SUCCESS"
+# Partition column of tables kept in key ranges, so a merge rewrites only the ranges it touches.
+RANGE_COLUMN = "key_range"
 # Session setting naming the folder under which jobs keep their tables.
 WAREHOUSE_CONF = "tillbook.warehouse"
 
@@ -38,6 +40,8 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        # range-replacement markers written by this store in this run
+        self._own_markers: set[str] = set()
 
     @classmethod
     def in_checkpoint_dir(cls, spark: SparkSession, namespace: str) -> "TableStore":
@@ -77,14 +81,90 @@ class TableStore:
         fs.create(self._hpath(path), True).close()
 
     # -- reading and writing -------------------------------------------------
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None,
+             with_ranges: bool = False) -> DataFrame:
         """Current version of table ``name``; ``schema`` fixes column types
         (for partition columns, whose type Spark would otherwise infer from
-        folder names)."""
+        folder names).
+
+        A table kept in key ranges (see :meth:`replace_ranges`) is read without
+        its ``RANGE_COLUMN`` unless ``with_ranges`` is set, so readers see the
+        same columns in either layout.
+        """
+        self._finish_pending(name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        df = reader.parquet(self.path(name))
+        if RANGE_COLUMN in df.columns and not with_ranges:
+            df = df.drop(RANGE_COLUMN)
+        return df
+
+    def is_ranged(self, name: str) -> bool:
+        """True when ``name`` is stored in ``RANGE_COLUMN`` folders."""
+        target = self._hpath(self.path(name))
+        fs = self._fs(self.path(name))
+        if not fs.exists(target):
+            return False
+        return any(st.isDirectory() and st.getPath().getName().startswith(f"{RANGE_COLUMN}=")
+                   for st in fs.listStatus(target))
+
+    def replace_ranges(self, df: DataFrame, name: str, ranges: list[int],
+                       validate=None) -> None:
+        """Replace the ``ranges`` of table ``name`` with the rows of ``df``.
+
+        ``df`` holds exactly the new contents of those ranges (with
+        ``RANGE_COLUMN``); the other ranges are left as they are, so a merge
+        rewrites only what its batch touched.  The new ranges are staged and
+        validated first; a marker under ``_pending/`` then names the staging
+        folder, and each range folder is swapped in (the old one moves to
+        ``_retired/``).  If the run stops between swaps, the next read or
+        replacement of the table finishes them from the marker, so a range is
+        never left missing.  Markers from a stopped run are left in place after
+        they are finished.
+        """
+        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(RANGE_COLUMN).parquet(staging)
+        if validate is not None:
+            validate(self.spark.read.parquet(staging))
+        pending = f"{self._pending_dir(name)}/{staging.rsplit('/', 1)[1]}"
+        fs = self._fs(pending)
+        fs.mkdirs(self._hpath(self._pending_dir(name)))
+        fs.create(self._hpath(pending), True).close()
+        self._own_markers.add(pending)
+        self._finish_pending(name)
+
+    def _pending_dir(self, name: str) -> str:
+        return f"{self.root}/_pending/{name}"
+
+    def _finish_pending(self, name: str) -> None:
+        """Swap in the staged ranges named by markers of unfinished replacements."""
+        pending_dir = self._hpath(self._pending_dir(name))
+        fs = self._fs(self._pending_dir(name))
+        if not fs.exists(pending_dir):
+            return
+        target = self.path(name)
+        for marker in fs.listStatus(pending_dir):
+            staging = self._hpath(f"{self.root}/_staging/{marker.getPath().getName()}")
+            if fs.exists(staging):
+                retired = f"{self.root}/_retired/{marker.getPath().getName()}"
+                for part in fs.listStatus(staging):
+                    folder = part.getPath().getName()
+                    if not (part.isDirectory() and folder.startswith(f"{RANGE_COLUMN}=")):
+                        continue
+                    dst = self._hpath(f"{target}/{folder}")
+                    if fs.exists(dst):
+                        fs.mkdirs(self._hpath(retired))
+                        if not fs.rename(dst, self._hpath(f"{retired}/{folder}")):
+                            raise RuntimeError(f"could not retire {target}/{folder}")
+                    if not fs.rename(part.getPath(), dst):
+                        raise RuntimeError(f"could not publish {part.getPath()} as {dst}")
+            # a marker left by an earlier, stopped run is kept (its staging
+            # folder is now empty of ranges, so it is a no-op from here on)
+            own = f"{self._pending_dir(name)}/{marker.getPath().getName()}"
+            if own in self._own_markers:
+                fs.delete(marker.getPath(), False)
+                self._own_markers.discard(own)
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               validate=None) -> DataFrame:
