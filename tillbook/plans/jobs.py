@@ -209,6 +209,25 @@ def merge_latest(store: TableStore, table: str, batch: DataFrame, keys: list[str
     return store.read(table)
 
 
+def read_for_keys(store: TableStore, table: str, keys: DataFrame, range_key: str = "order_id",
+                  range_width: int = ORDER_RANGE_WIDTH) -> DataFrame:
+    """Table ``table`` cut to the ranges that hold the ``range_key`` values of ``keys``.
+
+    On a table kept in ranges by :func:`merge_latest` only those range folders
+    are read; otherwise the whole table is.  The result holds every row of
+    those keys (and others of the same ranges), so callers still join on the
+    keys.  The list of ranges is at most the number of ranges of the table.
+    """
+    layout = f"layout-{table}-{range_key}-{int(range_width)}"
+    if not (store.is_ranged(table) and store.marker_exists(layout)):
+        return store.read(table)
+    span = F.expr(f"`{range_key}` div {int(range_width)}").alias("_range")
+    ranges = [r[0] for r in keys.select(span).where(F.col("_range").isNotNull())
+              .distinct().collect()]
+    return (store.read(table, with_ranges=True).where(F.col(RANGE_COLUMN).isin(ranges))
+            .drop(RANGE_COLUMN))
+
+
 def merge_orders(store: TableStore, batch: DataFrame,
                  table: str = CLEAN["shop_orders"]) -> DataFrame:
     """Merge raw order rows into the clean orders table (later load wins)."""
