@@ -29,7 +29,7 @@ PAIRS = {name: getattr(reference_sql, name.upper())
              "employee_monthly_average", "month_top_employee", "month_top_employees_tied",
              "monthly_leaders", "employee_running_total", "employee_monthly_change",
              "staff_hierarchy_revenue", "store_basket_size", "inactive_staff_sales",
-             "customer_repeat_interval",
+             "customer_repeat_interval", "store_discount_share",
          ]}
 PAIRS["sales_fact"] = reference_sql.SALES_FACT
 

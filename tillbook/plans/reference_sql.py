@@ -493,3 +493,20 @@ SELECT customer_id, count(*) AS orders, min(order_date) AS first_order_date,
               // (2 * (count(*) - 1)) AS DECIMAL(38,0)) * 0.0001 END AS mean_gap_days
 FROM gaps GROUP BY customer_id
 """
+STORE_DISCOUNT_SHARE = _RETAIL + """
+, g AS (SELECT f.store_id, f.month, sum(f.quantity * f.list_price) AS gross,
+               sum(f.quantity * f.list_price * f.discount) AS discount_given, count(*) AS lines,
+               count(*) FILTER (WHERE f.list_price <> p.list_price) AS promo_lines
+        FROM fact f LEFT JOIN clean_products p ON f.product_id = p.product_id
+        GROUP BY f.store_id, f.month),
+  h AS (SELECT *, CAST(discount_given * 10000 AS HUGEINT) AS d4,
+               CAST(gross * 10000 AS HUGEINT) AS g4 FROM g)
+SELECT store_id, month, gross, discount_given,
+       CASE WHEN g4 <> 0 AND d4 IS NOT NULL THEN
+         CAST(sign(d4) * sign(g4) * ((2 * abs(d4) * 10000 + abs(g4)) // (2 * abs(g4)))
+              AS DECIMAL(38,0)) * 0.0001 END AS discount_share,
+       lines, promo_lines,
+       CAST((2 * promo_lines * 10000 + lines) // (2 * lines) AS DECIMAL(38,0)) * 0.0001
+         AS promo_line_share
+FROM h
+"""

@@ -387,3 +387,8 @@ def inactive_staff_sales(spark, base):
 
 def customer_repeat_interval(spark, base):
     return retail.customer_repeat_interval(Retail(spark, base).orders)
+
+
+def store_discount_share(spark, base):
+    r = Retail(spark, base)
+    return retail.store_discount_share(r.fact, r.products)

@@ -491,3 +491,35 @@ def customer_repeat_interval(orders: DataFrame) -> DataFrame:
           F.min(F.when(F.col("_cum") >= hi, F.col("gap")))) / 2)
         .cast("double").alias("median_gap_days"),
         F.round(F.first(mean), 4).cast("decimal(18,4)").alias("mean_gap_days"))
+
+
+def store_discount_share(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per store and order month: share of shipped gross value given as line discounts,
+    and share of lines sold at a price that differs from the product's catalogue price.
+
+    Lines are first combined per store, month, product and line price (map-side),
+    and only that much smaller aggregate is joined to the products, so the
+    best-selling product is never shuffled line by line.  Lines whose product is
+    not in the catalogue do not count as promotional.
+    """
+    gross = F.col("quantity") * F.col("list_price")
+    per_price = fact.groupBy("store_id", "month", "product_id", "list_price").agg(
+        F.sum(gross).alias("_gross"),
+        F.sum(gross * F.col("discount")).alias("_discount"),
+        F.count(F.lit(1)).alias("_lines"))
+    catalogue = products.select("product_id", F.col("list_price").alias("_catalogue"))
+    joined = per_price.join(catalogue, "product_id", "left")
+    promo = F.when(F.col("list_price") != F.col("_catalogue"), F.col("_lines")).otherwise(0)
+    g = joined.groupBy("store_id", "month").agg(
+        F.sum("_gross").alias("gross"),
+        F.sum("_discount").alias("discount_given"),
+        F.sum("_lines").alias("lines"),
+        F.sum(promo).alias("promo_lines"))
+    share = (F.col("discount_given").cast("decimal(28,4)") /
+             F.nullif(F.col("gross"), F.lit(0)).cast("decimal(26,2)"))
+    return g.select("store_id", "month", F.col("gross").cast(REVENUE).alias("gross"),
+                    F.col("discount_given").cast(REVENUE).alias("discount_given"),
+                    F.round(share, 4).cast(REVENUE).alias("discount_share"),
+                    F.col("lines").cast("bigint").alias("lines"),
+                    F.col("promo_lines").cast("bigint").alias("promo_lines"),
+                    _ratio4("promo_lines", "lines").alias("promo_line_share"))
