@@ -30,6 +30,7 @@ PAIRS = {name: getattr(reference_sql, name.upper())
              "monthly_leaders", "employee_running_total", "employee_monthly_change",
              "staff_hierarchy_revenue", "store_basket_size", "inactive_staff_sales",
              "customer_repeat_interval", "store_discount_share",
+             "product_reorder_rate",
          ]}
 PAIRS["sales_fact"] = reference_sql.SALES_FACT
 

@@ -510,3 +510,15 @@ SELECT store_id, month, gross, discount_given,
          AS promo_line_share
 FROM h
 """
+PRODUCT_REORDER_RATE = _RETAIL + """
+, per_customer AS (SELECT product_id, customer_id, count(DISTINCT order_id) AS orders FROM fact
+                   WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
+                   GROUP BY product_id, customer_id),
+  g AS (SELECT product_id, count(*) AS customers,
+               count(*) FILTER (WHERE orders >= 2) AS repeat_customers
+        FROM per_customer GROUP BY product_id)
+SELECT product_id, customers, repeat_customers,
+       CAST((2 * repeat_customers * 10000 + customers) // (2 * customers) AS DECIMAL(38,0)) * 0.0001
+         AS reorder_rate
+FROM g
+"""

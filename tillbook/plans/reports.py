@@ -392,3 +392,7 @@ def customer_repeat_interval(spark, base):
 def store_discount_share(spark, base):
     r = Retail(spark, base)
     return retail.store_discount_share(r.fact, r.products)
+
+
+def product_reorder_rate(spark, base):
+    return retail.product_reorder_rate(Retail(spark, base).fact)

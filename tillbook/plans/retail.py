@@ -523,3 +523,25 @@ def store_discount_share(fact: DataFrame, products: DataFrame) -> DataFrame:
                     F.col("lines").cast("bigint").alias("lines"),
                     F.col("promo_lines").cast("bigint").alias("promo_lines"),
                     _ratio4("promo_lines", "lines").alias("promo_line_share"))
+
+
+def product_reorder_rate(fact: DataFrame) -> DataFrame:
+    """Per product: customers who bought it in a shipped order, how many bought it
+    again in a later shipped order, and that share.
+
+    Distinct (product, customer, order) triples come first; the fact is
+    hash-partitioned on ``order_id``, so that step adds no shuffle.  Counting
+    orders per (product, customer) shuffles on both keys, which spreads even the
+    best-selling product over many tasks, and the per-product step is combined
+    map-side.
+    """
+    buys = (fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+                .select("order_id", "product_id", "customer_id").distinct())
+    per_customer = buys.groupBy("product_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"))
+    g = per_customer.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum(F.when(F.col("_orders") >= 2, 1).otherwise(0)).cast("bigint")
+        .alias("repeat_customers"))
+    return g.select("product_id", "customers", "repeat_customers",
+                    _ratio4("repeat_customers", "customers").alias("reorder_rate"))
