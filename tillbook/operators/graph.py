@@ -51,25 +51,43 @@ def star_links(members: DataFrame, node: str, key: str) -> DataFrame:
             .select(F.col(node).alias("a"), F.col("_hub").alias("b")))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, node: str = "id",
-                         max_rounds: int = 200) -> DataFrame:
+def component_labels(links: DataFrame) -> DataFrame:
+    """``id`` and ``label`` of every linked node: the smallest node of its component.
+
+    ``links`` has columns ``a`` and ``b`` (undirected).  Each round points the
+    larger neighbours of every node, then the smaller ones, at the smallest node
+    it knows.  That halves the distance to the smallest node about every round,
+    so a chain of ``n`` links needs a number of rounds that grows with ``log n``.
+    A node with very many links is never gathered: its minimum is combined
+    before the shuffle, and the join that hands it out can be split.
+    """
+    edges = (links.where(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
+    mark = F.struct(F.count("*"), F.bit_xor(F.xxhash64("a", "b")),
+                    F.sum(F.xxhash64("b", "a").cast("decimal(20,0)")))
+    before, now = None, edges.select(mark.alias("m")).first()["m"]
+    while now != before:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        near = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        wide = (both.where("b > a").join(near, "a")
+                .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        near = wide.groupBy("a").agg(F.min("b").alias("low"))
+        edges = (wide.join(near, "a").where("b <> low")
+                 .select(F.col("b").alias("a"), F.col("low").alias("b"))
+                 .unionByName(near.select("a", F.col("low").alias("b")))
+                 .distinct().checkpoint())
+        before, now = now, edges.select(mark.alias("m")).first()["m"]
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("label")).unionByName(
+        edges.select(F.col("b").alias("id"), F.col("b").alias("label")).distinct())
+
+
+def connected_components(nodes: DataFrame, links: DataFrame, node: str = "id") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``links`` has columns ``a`` and ``b`` (undirected).  Labels are propagated
-    along links, each node keeping the smallest label it has seen, until no
-    label changes.
+    A node without links is its own component; see :func:`component_labels`.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"),
-                                                           F.col("a").alias("b")))
-    labels = nodes.select(F.col(node).alias("id"), F.col(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels, both["a"] == labels["id"])
-                   .select(F.col("b").alias("id"), F.col("label")))
-        fresh = (labels.unionByName(offered).groupBy("id")
-                 .agg(F.min("label").alias("label"))).checkpoint()
-        changed = (fresh.join(labels.withColumnRenamed("label", "_old"), "id")
-                   .where(F.col("label") != F.col("_old")))
-        labels = fresh
-        if changed.isEmpty():
-            return labels.withColumnRenamed("id", node)
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    found = component_labels(links).withColumnRenamed("id", "_linked")
+    own = nodes.select(F.col(node).alias("_node"))
+    return own.join(found, own["_node"] == found["_linked"], "left").select(
+        F.col("_node").alias(node), F.coalesce("label", "_node").alias("label"))

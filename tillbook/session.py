@@ -6,7 +6,9 @@ parsed ledger times never move across a daylight-saving gap.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session running the library should carry.
 RECOMMENDED_CONF = {
@@ -55,3 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for written tables")
     return root.rstrip("/")
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared checkpoint folder and read back.
+
+    Later steps read the files instead of computing ``df`` again, also after an
+    executor is lost.  Each call writes a folder of its own, which stays until
+    the checkpoint folder is purged.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tillbook-steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
