@@ -107,5 +107,9 @@ def quality(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
 def drop_low_quality(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with all their columns."""
     failed, good = verdict(thresholds)
+    # a column that is not deterministic keeps Spark from moving the filter below the
+    # measures, where it would compute each of them again wherever it is used
     return (measured(docs.select(F.struct("*").alias("row"), "text"))
-            .where(~failed & good).select("row.*"))
+            .select("row", (~failed & good).alias("kept"),
+                    F.monotonically_increasing_id().alias("place"))
+            .where("kept and place >= 0").select("row.*"))
