@@ -1,8 +1,8 @@
 """Severity of toxic text by cumulative-link ordinal regression.
 
-A text has a score ``w . x`` over its words.  The chance that its grade is above
-``j`` is ``sigmoid(w . x - t_j)``: all grades share the weights ``w`` and differ
-only in their thresholds ``t_0 <= t_1 <= ...``.  The sum of these chances is the
+A text has a score ``w . x`` over its words and their beginnings.  The chance that its
+grade is above ``j`` is ``sigmoid(w . x - t_j)``: all grades share the weights ``w`` and
+differ only in their thresholds ``t_0 <= t_1 <= ...``.  The sum of these chances is the
 expected severity.
 """
 
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.words import text_runs, word_hashes
 
+# Beginnings of words of these lengths are features too, as an insult has many endings.
+BEGINNINGS = (4, 5)
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
@@ -40,7 +43,7 @@ class SeverityModel:
 
 def word_features(texts: list[str], words: np.ndarray):
     """Text number, position in ``words`` and log(1 + count) of the known words in the texts."""
-    doc, hashes = word_hashes(texts)
+    doc, hashes = word_hashes(texts, BEGINNINGS)
     at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
     known = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
     pair, count = np.unique(doc[known] * max(len(words), 1) + at[known], return_counts=True)
@@ -48,7 +51,7 @@ def word_features(texts: list[str], words: np.ndarray):
 
 
 def fit_ordinal(doc: np.ndarray, word: np.ndarray, value: np.ndarray, grade: np.ndarray,
-                words: int, penalty: float = 1e-5, steps: int = 500):
+                words: int, penalty: float = 1e-4, steps: int = 500):
     """Weights and thresholds by Adam on the penalised likelihood of the ordered grades.
 
     Weights stay at 0 or above, so no word can excuse another.
@@ -90,7 +93,7 @@ def _word_counts(frames: Iterator[pd.DataFrame]):
     for frame in frames:
         toxic = frame["toxic"].to_numpy(bool)
         for first, texts in text_runs(frame["text"]):
-            doc, word = word_hashes(texts)
+            doc, word = word_hashes(texts, BEGINNINGS)
             order = np.lexsort((doc, word))
             doc, word = doc[order], word[order]
             new = np.append(True, (np.diff(doc) != 0) | (word[1:] != word[:-1]))[:len(doc)]
@@ -102,13 +105,15 @@ def _word_counts(frames: Iterator[pd.DataFrame]):
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = 3, max_labelled: int = 20_000,
-                 max_words: int = 5_000, min_texts: int = 2) -> SeverityModel:
+                 max_words: int = 5_000, min_texts: int = 2,
+                 certainty: float = 3.0, penalty: float = 1e-4) -> SeverityModel:
     """Fit the model on ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``docs``.
 
     At most ``max_labelled`` labelled rows are used, chosen by a hash of their id.
     The words are the ``max_words`` in at least ``min_texts`` of these texts that tell
-    most surely of a toxic text.  Words typical of clean texts are left out, so much
-    clean text around an insult does not excuse it.
+    most surely of a toxic text: their log odds are at least ``certainty`` standard errors
+    above 0.  Words typical of clean texts are left out, so much clean text around an
+    insult does not excuse it.
 
     The labels only say whether a text is toxic.  Toxic texts get a grade from 1
     to ``grades`` by how many of the words that are typical of toxic texts they
@@ -132,12 +137,11 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = 3, max_labell
     told = (texts.mapInPandas(_word_counts, "word long, toxic long, other long")
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
             .where(F.col("toxic") + F.col("other") >= min_texts)
-            .select("word", odds.alias("odds"), (odds / spread).alias("z")).where("odds > 0")
+            .select("word", odds.alias("odds"), (odds / spread).alias("z")).where(F.col("z") >= certainty)
             .orderBy(F.desc("z"), "word").limit(max_words).toPandas())
     told["word"] = told["word"].to_numpy(np.int64).view(np.uint64)
     told = told.sort_values("word")
     words = told["word"].to_numpy()
-    marked = ((told["odds"] > 1) & (told["z"] > 1.5)).to_numpy()
 
     def features(frames):
         for frame in frames:
@@ -154,10 +158,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = 3, max_labell
     word = np.concatenate(rows["word"].tolist()).astype(int)
     value = np.concatenate(rows["value"].tolist()).astype(float)
     is_toxic = rows["toxic"].to_numpy(bool)
-    amount = np.bincount(doc, marked[word] * value, minlength=len(rows))
+    amount = np.bincount(doc, value, minlength=len(rows))
     cuts = np.quantile(amount[is_toxic], np.arange(1, grades) / grades)
     grade = np.where(is_toxic, 1 + np.searchsorted(np.unique(cuts), amount, "left"), 0)
-    weights, thresholds = fit_ordinal(doc, word, value, grade, len(words))
+    weights, thresholds = fit_ordinal(doc, word, value, grade, len(words), penalty)
     return SeverityModel(words, weights, thresholds)
 
 

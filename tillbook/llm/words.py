@@ -81,10 +81,17 @@ def word_bounds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text that each word is in, and the word's 64-bit hash."""
+def word_hashes(texts: list[str],
+                beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the text that each word is in, and the word's 64-bit hash.
+
+    For every length in ``beginnings``, the beginnings of longer words follow as words.
+    """
     codes, ends = code_points(texts)
     start, end = word_bounds(codes)
+    longer = [(start[end - start > n], n) for n in beginnings]
+    end = np.concatenate([end, *[first + n for first, n in longer]])
+    start = np.concatenate([start, *[first for first, _ in longer]])
     size = 1 << max(20, int(len(codes) - 1).bit_length())
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(_code_values()[codes] * _powers(int(_BASE), size)[:len(codes)], out=sums[1:])
