@@ -133,7 +133,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = 3, max_labell
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([50.0]))
     odds = (F.log((F.col("toxic") + 0.5) / (toxic - F.col("toxic") + 0.5))
             - F.log((F.col("other") + 0.5) / (other - F.col("other") + 0.5)))
-    spread = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("other") + 0.5))
+    spread = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (toxic - F.col("toxic") + 0.5)
+                    + 1 / (F.col("other") + 0.5) + 1 / (other - F.col("other") + 0.5))
     told = (texts.mapInPandas(_word_counts, "word long, toxic long, other long")
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
             .where(F.col("toxic") + F.col("other") >= min_texts)
