@@ -137,11 +137,11 @@ class WordBpe(dict):
 
     def __missing__(self, piece: str) -> bytes:
         found, end = b"", 0
-        for added in self.cut.finditer(piece):
+        for added in self.cut.finditer(piece) if any(map(piece.__contains__, self.added)) else ():
             found += self.plain(piece[end:added.start()])
             found += array("I", [self.added[added[0]]]).tobytes()
             end = added.end()
-        found += self.plain(piece[end:])
+        found += self.plain(piece[end:] if end else piece)
         if len(piece) < 100:
             if len(self) >= KEPT:
                 self.clear()
@@ -151,12 +151,11 @@ class WordBpe(dict):
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         pieces = _PIECE.findall(text) if _SEPARATORS.search(text) else text.split()
-        return b"".join([self[piece] for piece in pieces])
+        return b"".join(map(self.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> str:
         """The tokens of ``ids`` joined by blanks, as the library does without a decoder."""
-        token = self.token
-        return " ".join([token[i] for i in memoryview(ids).cast("I")])
+        return " ".join(map(self.token.__getitem__, memoryview(ids).cast("I")))
 
 
 @lru_cache(maxsize=2)
