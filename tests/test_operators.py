@@ -54,3 +54,14 @@ def test_surplus_by_key_numbers_after_ordering(spark):
     df = spark.createDataFrame(rows, "a int, b int, c int")
     got = sorted((tuple(r) for r in surplus_by_key(df, ["a", "b"], ["c"]).collect()), key=str)
     assert got == sorted([(1, 1, 3, 2), (1, 1, 5, 3), (None, 2, 2, 2)], key=str)
+
+
+def test_a_line_end_is_neither_blank_nor_part_of_a_time(spark):
+    from tillbook.functions.dates import parse_month_first
+    from tillbook.operators.constraints import is_blank
+
+    df = spark.createDataFrame([("1/5/2024 9:07",), ("1/5/2024 9:07\n",), ("\n",), ("  ",)],
+                               "t string")
+    rows = df.select(parse_month_first("t").isNotNull(), is_blank("t")).collect()
+    assert [tuple(r) for r in rows] == [(True, False), (False, False), (False, False),
+                                        (False, True)]

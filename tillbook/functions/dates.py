@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Month-first ledger time text: month/day/year hour:minute, one or two digits
 # for month, day and hour, four-digit year, two-digit minutes, one blank between.
-MONTH_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+MONTH_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
 
 def _c(col: str | Column) -> Column:

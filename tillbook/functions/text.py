@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import unicodedata
 
 import pandas as pd
@@ -10,27 +9,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SPACES = re.compile(r"\s+")
-
-
-def fold_name(name: str | None) -> str | None:
-    """Compatibility-decompose, drop combining marks, lower-case, trim, collapse blanks."""
-    if name is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", name)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return _SPACES.sub(" ", bare.lower()).strip()
-
-
-@F.pandas_udf(T.StringType())
-def _fold_names(names: pd.Series) -> pd.Series:
-    return names.map(fold_name, na_action="ignore")
-
 
 def name_key(col: str | Column) -> Column:
     """Folded form of a name, so case, blank and accent variants compare equal.
 
-    Spark has no Unicode normalisation function, so this runs as an
-    Arrow-batched pandas UDF; apply it to distinct names only.
+    Names are decomposed, lose their combining marks and case, are trimmed, and
+    runs of blanks count as one.  Spark has no Unicode normalisation function, so
+    this runs as an Arrow-batched pandas UDF; apply it to distinct names only.
     """
-    return _fold_names(F.col(col) if isinstance(col, str) else col)
+    # defined here so that it travels to the executors by value
+    @F.pandas_udf(T.StringType())
+    def fold(names: pd.Series) -> pd.Series:
+        def one(name: str) -> str:
+            bare = "".join(c for c in unicodedata.normalize("NFKD", name)
+                           if not unicodedata.combining(c))
+            return " ".join(bare.lower().split())
+        return names.map(one, na_action="ignore")
+    return fold(F.col(col) if isinstance(col, str) else col)

@@ -46,7 +46,7 @@ def length_violations(df: DataFrame, col: str, max_len: int = 20) -> DataFrame:
 
 def is_blank(col: str) -> Column:
     """Empty text or text made only of space characters."""
-    return F.col(col).rlike("^ *$")
+    return F.col(col).rlike(r"^ *\z")
 
 
 def missing_values(df: DataFrame, cols: list[str] | None = None,

@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tillbook.operators.dedup import duplicate_rows, latest_version
 from tillbook.plans import audits, cleaning, ledger, retail
 from tillbook.sources.load import staging_copy
 from tillbook.sources.raw import RETAIL_TABLES, read_raw
-from tillbook.sources.store import RANGE_COLUMN, TableStore
+from tillbook.sources.store import TableStore
 
 # Name of the clean and quarantine table written for each raw retail table.
 CLEAN = {name: f"clean_{name}" for name in RETAIL_TABLES}
@@ -69,15 +70,11 @@ def _pivot_counts(parts: list[DataFrame], label: str, metrics: list[str]) -> Dat
 
 # -- retail ------------------------------------------------------------------
 
-def retail_splits(raw: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """(clean, quarantine) for each raw retail table."""
-    out = {}
-    for name in ("brands", "categories", "stores", "staffs", "customers", "stocks"):
-        out[name] = cleaning.keyed_split(raw[name], cleaning.KEYS[name])
-    out["products"] = cleaning.clean_products_split(raw["products"])
-    out["shop_orders"] = cleaning.clean_orders_split(raw["shop_orders"])
-    out["order_items"] = cleaning.clean_order_items_split(raw["order_items"])
-    return out
+def retail_split(name: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean rows and the quarantine of a raw retail table."""
+    splits = {"products": cleaning.clean_products_split, "shop_orders": cleaning.clean_orders_split,
+              "order_items": cleaning.clean_order_items_split}
+    return splits[name](raw) if name in splits else cleaning.keyed_split(raw, cleaning.KEYS[name])
 
 
 def retail_ingest(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
@@ -91,7 +88,8 @@ def retail_ingest(spark: SparkSession, base: str, store: TableStore | None = Non
     raw = {name: read_raw(spark, base, name) for name in RETAIL_TABLES}
     parts = []
     tasks = [lambda: store.write(audits.phone_length_violations(raw), "phone_length_report")]
-    for name, (clean, quarantine) in retail_splits(raw).items():
+    for name in RETAIL_TABLES:
+        clean, quarantine = retail_split(name, raw[name])
         tasks.append(lambda q=quarantine, n=name: store.write(q, QUARANTINE[n]))
         tasks.append(lambda c=clean, n=name: store.write(
             c, CLEAN[n], validate=key_check(cleaning.KEYS[n], n)))
@@ -103,6 +101,42 @@ def retail_ingest(spark: SparkSession, base: str, store: TableStore | None = Non
     return _pivot_counts(parts, "table_name", ["rows_read", "rows_written", "rows_quarantined"])
 
 
+def _write_clean(spark: SparkSession, base: str, name: str, store: TableStore | None) -> DataFrame:
+    """Write the clean rows of one raw table, with a validated key, and its quarantine."""
+    store = store or job_store(spark, f"clean_{name}", base)
+    clean, quarantine = retail_split(name, read_raw(spark, base, name))
+    store.write(quarantine, QUARANTINE[name])
+    return store.write(clean, CLEAN[name], validate=key_check(cleaning.KEYS[name], name))
+
+
+def clean_orders_table(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
+    """Write and return the clean orders: the latest version of each order."""
+    return _write_clean(spark, base, "shop_orders", store)
+
+
+def clean_order_items_table(spark: SparkSession, base: str,
+                            store: TableStore | None = None) -> DataFrame:
+    """Write and return the clean order lines: the latest version of each line."""
+    return _write_clean(spark, base, "order_items", store)
+
+
+def clean_customers_table(spark: SparkSession, base: str,
+                          store: TableStore | None = None) -> DataFrame:
+    """Write and return the clean customers."""
+    return _write_clean(spark, base, "customers", store)
+
+
+def clean_products_table(spark: SparkSession, base: str,
+                         store: TableStore | None = None) -> DataFrame:
+    """Write and return the clean products."""
+    return _write_clean(spark, base, "products", store)
+
+
+def clean_stocks_table(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
+    """Write and return the clean stock levels."""
+    return _write_clean(spark, base, "stocks", store)
+
+
 def clean_retail_tables(store: TableStore) -> dict[str, DataFrame]:
     """The clean retail tables written by :func:`retail_ingest`."""
     return {name: store.read(CLEAN[name]) for name in RETAIL_TABLES}
@@ -119,12 +153,12 @@ def write_fact(store: TableStore, fact: DataFrame, name: str = FACT_TABLE) -> Da
     fact = fact.select(*cleaning.FACT_COLUMNS)
     store.write(fact, name, partition_by=["month"],
                 validate=key_check(["order_id", "item_id"], name))
-    return read_fact(store, fact.schema, name)
+    return read_fact(store, name)
 
 
-def read_fact(store: TableStore, schema, name: str = FACT_TABLE) -> DataFrame:
-    """The written fact with its own column types (``month`` stays ``yyyy-MM`` text)."""
-    return store.read(name, schema=schema).select(*cleaning.FACT_COLUMNS)
+def read_fact(store: TableStore, name: str = FACT_TABLE) -> DataFrame:
+    """The written fact in fact column order."""
+    return store.read(name).select(*cleaning.FACT_COLUMNS)
 
 
 def sales_fact_build(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
@@ -141,20 +175,24 @@ def reload_table(store: TableStore, table: str, fresh: DataFrame, run_id: str,
                  backup: str | None = None, validate=None) -> DataFrame:
     """Back up ``table``, then replace it with ``fresh``.
 
-    The backup is written (and recorded as done for ``run_id``) before anything
-    else happens, and is not rewritten on a restart, so it always holds the
-    contents from before this run.  The replacement is validated and swapped in
-    whole, so the table is never left partly written.
+    The backup is written (and recorded as done) before anything else happens, and is
+    not written again when a stopped run is started again, so it always holds the
+    contents from before this run.  A run that has come to its end is closed: the next
+    one takes a new backup, also with the same ``run_id``.  The replacement is validated
+    and published whole, so the table is never left partly written.
     """
     backup = backup or f"{table}_backup"
-    done = f"reload-{table}-{run_id}-backup"
-    if not store.marker_exists(done):
+    run = next(f"reload-{table}-{run_id}-{n}" for n in count()
+               if not store.marker_exists(f"reload-{table}-{run_id}-{n}-done"))
+    if not store.marker_exists(f"{run}-backup"):
         if store.exists(table):
             store.snapshot(table, backup)
         else:
             store.create_like(fresh.schema, backup)
-        store.set_marker(done)
-    return store.write(fresh, table, validate=validate)
+        store.set_marker(f"{run}-backup")
+    reloaded = store.write(fresh, table, validate=validate)
+    store.set_marker(f"{run}-done")
+    return reloaded
 
 
 def backup_and_reload(store: TableStore, fresh_orders: DataFrame, run_id: str,
@@ -180,52 +218,39 @@ def merge_latest(store: TableStore, table: str, batch: DataFrame, keys: list[str
     newer one changes nothing.
 
     The table is kept in ranges of ``range_key`` (part of ``keys``), each
-    ``range_width`` ids wide.  The first merge rewrites the table into ranges;
-    later merges read only the ranges the batch touches (partition pruning),
-    merge them and replace just those ranges.  The set of touched ranges is at
-    most the number of ranges, which grows with the id span, not the rows.
+    ``range_width`` ids wide.  The first merge rewrites the table into ranges and
+    stores their width with it; later merges read only the ranges the batch
+    touches and replace just those.
     """
     check = key_check(keys, table)
-    current = store.read(table)
+    version = store.version(table)
+    if version.range_key is None:
+        current = store.read(table)
+    else:
+        range_key, range_width = version.range_key, version.range_width
+        current = store.read(table, parts=_ranges(batch, range_key, range_width))
     rows = batch.select(*current.columns)
-    ranged = F.expr(f"`{range_key}` div {int(range_width)}").alias(RANGE_COLUMN)
-    layout = f"layout-{table}-{range_key}-{int(range_width)}"
-    if not store.is_ranged(table):
-        merged = latest_version(current.unionByName(rows), keys, version_col)
-        store.write(merged.select("*", ranged), table, partition_by=[RANGE_COLUMN],
-                    validate=check)
-        store.set_marker(layout)
-        return store.read(table)
-    if not store.marker_exists(layout):
-        raise ValueError(f"{table} is kept in ranges of another width or key than "
-                         f"{range_key} / {range_width}")
-    rows = rows.select("*", ranged)
-    touched = [r[0] for r in rows.select(RANGE_COLUMN).distinct().collect()]
-    if touched:
-        in_range = (store.read(table, with_ranges=True)
-                    .where(F.col(RANGE_COLUMN).isin(touched)))
-        merged = latest_version(in_range.unionByName(rows), keys, version_col)
-        store.replace_ranges(merged.select(*rows.columns), table, touched, validate=check)
+    merged = latest_version(current.unionByName(rows), keys, version_col)
+    store.write_ranges(merged, table, range_key, range_width, validate=check)
     return store.read(table)
 
 
-def read_for_keys(store: TableStore, table: str, keys: DataFrame, range_key: str = "order_id",
-                  range_width: int = ORDER_RANGE_WIDTH) -> DataFrame:
-    """Table ``table`` cut to the ranges that hold the ``range_key`` values of ``keys``.
+def _ranges(rows: DataFrame, key: str, width: int) -> list[int]:
+    """The ranges of ``key`` that ``rows`` touch; no more than the table has ranges."""
+    span = F.expr(f"`{key}` div {int(width)}").alias("r")
+    return [row["r"] for row in rows.select(span).where("r is not null").distinct().collect()]
+
+
+def read_for_keys(store: TableStore, table: str, keys: DataFrame) -> DataFrame:
+    """Table ``table`` cut to the ranges that hold the range key's values in ``keys``.
 
-    On a table kept in ranges by :func:`merge_latest` only those range folders
-    are read; otherwise the whole table is.  The result holds every row of
-    those keys (and others of the same ranges), so callers still join on the
-    keys.  The list of ranges is at most the number of ranges of the table.
+    The result holds every row of those keys (and others of the same ranges), so
+    callers still join on the keys.  A table that is not kept in ranges is read whole.
     """
-    layout = f"layout-{table}-{range_key}-{int(range_width)}"
-    if not (store.is_ranged(table) and store.marker_exists(layout)):
+    version = store.version(table)
+    if version.range_key is None:
         return store.read(table)
-    span = F.expr(f"`{range_key}` div {int(range_width)}").alias("_range")
-    ranges = [r[0] for r in keys.select(span).where(F.col("_range").isNotNull())
-              .distinct().collect()]
-    return (store.read(table, with_ranges=True).where(F.col(RANGE_COLUMN).isin(ranges))
-            .drop(RANGE_COLUMN))
+    return store.read(table, parts=_ranges(keys, version.range_key, version.range_width))
 
 
 def merge_orders(store: TableStore, batch: DataFrame,
@@ -245,10 +270,7 @@ def merge_order_items(store: TableStore, batch: DataFrame, batch_id: str,
     """
     has_key = F.col("order_id").isNotNull() & F.col("item_id").isNotNull()
     rejected = batch.where(~has_key).withColumn("batch_id", F.lit(batch_id))
-    if store.exists(quarantine):
-        kept = store.read(quarantine).where(F.col("batch_id") != batch_id)
-        rejected = kept.unionByName(rejected)
-    store.write(rejected, quarantine)
+    store.write_part(rejected, quarantine, batch_id)
     rows = cleaning.typed_order_lines(batch.where(has_key))
     return merge_latest(store, table, rows, ["order_id", "item_id"])
 
@@ -351,7 +373,7 @@ def retail_report_run(spark: SparkSession, base: str,
     if not store.marker_exists(f"fact-{run_id}"):
         write_fact(store, fact)
         store.set_marker(f"fact-{run_id}")
-    fact = read_fact(store, fact.schema)
+    fact = read_fact(store)
     return _run_reports(store, run_id, retail_reports(tables, fact))
 
 

@@ -226,9 +226,9 @@ def name_variants(raw: DataFrame) -> DataFrame:
                     F.coalesce("ids", F.lit(0)).cast("bigint").alias("ids")))
 
 
-def employee_forecast(ledger: DataFrame, horizon: int = 1, window: int = 12) -> DataFrame:
+def employee_forecast(ledger: DataFrame, horizon: int = 1) -> DataFrame:
     """Linear-trend forecast of each employee's sales for the month(s) after their last."""
     from tillbook.operators.forecast import linear_trend_forecast
 
     return linear_trend_forecast(_monthly_totals(ledger), EMP, "month", "total", horizon,
-                                 window, out="total_forecast")
+                                 out="total_forecast")

@@ -17,11 +17,6 @@ from tillbook.operators.windows import (change_from_previous, leaders_per_group,
 REVENUE = "decimal(38,4)"
 
 
-def _dim(df: DataFrame) -> DataFrame:
-    """Broadcast a fixed-size dimension table (stores, staff, categories, brands)."""
-    return F.broadcast(df)
-
-
 def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Shipped revenue per order month (``yyyy-MM``)."""
     return fact.groupBy("month").agg(F.sum("net").cast(REVENUE).alias("revenue"))
@@ -78,7 +73,7 @@ def store_product_monthly(fact: DataFrame) -> DataFrame:
 
 def staff_revenue_rank(fact: DataFrame, staffs: DataFrame) -> DataFrame:
     """Listed staff members with shipped revenue, ranked (gaps after ties)."""
-    rev = (fact.join(_dim(staffs.select("staff_id")), "staff_id", "left_semi")
+    rev = (fact.join(staffs.select("staff_id"), "staff_id", "left_semi")
                .groupBy("staff_id").agg(F.sum("net").cast(REVENUE).alias("revenue")))
     w = Window.orderBy(F.col("revenue").desc_nulls_last())
     return rev.withColumn("ranking", F.rank().over(w))
@@ -90,7 +85,7 @@ def _shipped_orders(orders: DataFrame) -> DataFrame:
 
 def staff_order_counts(orders: DataFrame, staffs: DataFrame) -> DataFrame:
     """Shipped orders per listed staff member who has any (orders without lines count)."""
-    return (_shipped_orders(orders).join(_dim(staffs.select("staff_id")), "staff_id", "left_semi")
+    return (_shipped_orders(orders).join(staffs.select("staff_id"), "staff_id", "left_semi")
             .groupBy("staff_id").agg(F.count("order_id").alias("order_count")))
 
 
@@ -121,7 +116,7 @@ def low_stock(stocks: DataFrame, stores: DataFrame, products: DataFrame,
               store_id: int = 1, below: int = 10) -> DataFrame:
     """One store's products with stock strictly below ``below``."""
     s = stocks.where((F.col("store_id") == store_id) & (F.col("quantity") < below))
-    return (s.join(_dim(stores.select("store_id", "store_name")), "store_id", "inner")
+    return (s.join(stores.select("store_id", "store_name"), "store_id", "inner")
              .join(products.select("product_id", "product_name"), "product_id", "inner")
              .select("store_id", "store_name", "product_id", "product_name", "quantity"))
 
@@ -129,10 +124,10 @@ def low_stock(stocks: DataFrame, stores: DataFrame, products: DataFrame,
 def stock_catalog(stocks: DataFrame, stores: DataFrame, products: DataFrame,
                   categories: DataFrame) -> DataFrame:
     """Every stock row with store, product and category names (zero stock included)."""
-    return (stocks.join(_dim(stores.select("store_id", "store_name")), "store_id", "inner")
+    return (stocks.join(stores.select("store_id", "store_name"), "store_id", "inner")
             .join(products.select("product_id", "product_name", "category_id"),
                   "product_id", "inner")
-            .join(_dim(categories.select("category_id", "category_name")), "category_id",
+            .join(categories.select("category_id", "category_name"), "category_id",
                   "inner")
             .select("store_id", "store_name", "product_id", "product_name", "quantity",
                     "category_name"))
@@ -162,8 +157,8 @@ def category_brand_revenue(fact: DataFrame, categories: DataFrame,
     g = fact.groupBy("category_id", "brand_id").agg(
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("net").cast(REVENUE).alias("revenue"))
-    return (g.join(_dim(categories.select("category_id", "category_name")), "category_id", "left")
-             .join(_dim(brands.select("brand_id", "brand_name")), "brand_id", "left")
+    return (g.join(categories.select("category_id", "category_name"), "category_id", "left")
+             .join(brands.select("brand_id", "brand_name"), "brand_id", "left")
              .select("category_id", "category_name", "brand_id", "brand_name", "units",
                      "revenue"))
 
@@ -296,7 +291,7 @@ def staff_hierarchy_revenue(fact: DataFrame, staffs: DataFrame) -> DataFrame:
     from tillbook.operators.graph import hierarchy_paths
 
     people = staffs.select("staff_id", "manager_id").dropDuplicates(["staff_id"])
-    own = (fact.join(_dim(people.select("staff_id")), "staff_id", "left_semi")
+    own = (fact.join(people.select("staff_id"), "staff_id", "left_semi")
                .groupBy("staff_id").agg(F.sum("net").alias("_own")))
     paths = hierarchy_paths(people, node="staff_id", parent="manager_id")
     with_own = paths.join(own.withColumnRenamed("staff_id", "node"), "node", "left")
@@ -332,29 +327,16 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
                                               "cluster_size")
 
 
-def approx_distinct_customers(fact: DataFrame, rsd: float = 0.01,
-                              exact_below: int = 10_000) -> DataFrame:
+def approx_distinct_customers(fact: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct buying customers per store and month.
 
-    Every group gets a HyperLogLog++ sketch estimate (a mergeable aggregate, so
-    a huge group is summarised map-side).  Groups whose estimate is below
-    ``exact_below`` are then counted exactly from their distinct customers;
-    those are small by construction, and it removes the sketch's discrete
-    error on small counts.
+    Every group is summarised by a sketch of ``2**precision`` registers, which is
+    combined before the shuffle.  It counts small groups almost exactly; the
+    standard error on large ones is below 1 %.
     """
-    buyers = fact.where(F.col("customer_id").isNotNull()).select(
-        "store_id", "month", "customer_id")
-    est = buyers.groupBy("store_id", "month").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(
-        F.col("store_id").alias("_s"), F.col("month").alias("_m"))
-    on = F.col("store_id").eqNullSafe(F.col("_s")) & F.col("month").eqNullSafe(F.col("_m"))
-    exact = (buyers.join(small, on, "left_semi").distinct()
-             .groupBy("store_id", "month").agg(F.count(F.lit(1)).cast("double")
-                                                .alias("customers_est")))
-    large = est.where(F.col("_est") >= exact_below).select(
-        "store_id", "month", F.col("_est").cast("double").alias("customers_est"))
-    return large.unionByName(exact)
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision))
+    return (fact.where(F.col("customer_id").isNotNull()).groupBy("store_id", "month")
+            .agg(sketch.cast("double").alias("customers_est")))
 
 
 def approx_order_value_quantiles(fact: DataFrame, accuracy: int = 100_000) -> DataFrame:
@@ -384,13 +366,13 @@ def top_products_by_share(fact: DataFrame, min_share: float = 0.01) -> DataFrame
             .select("product_id", "units_est", (F.col("units_est") / total).alias("share_est")))
 
 
-def store_revenue_forecast(fact: DataFrame, horizon: int = 3, window: int = 24) -> DataFrame:
+def store_revenue_forecast(fact: DataFrame, horizon: int = 3) -> DataFrame:
     """Linear-trend forecast of each store's shipped revenue for the next months."""
     from tillbook.operators.forecast import linear_trend_forecast
 
     monthly = (fact.where(F.col("month").isNotNull()).groupBy("store_id", "month")
                .agg(F.sum("net").alias("revenue")))
-    return linear_trend_forecast(monthly, ["store_id"], "month", "revenue", horizon, window,
+    return linear_trend_forecast(monthly, ["store_id"], "month", "revenue", horizon,
                                  out="revenue_forecast")
 
 
@@ -432,7 +414,7 @@ def inactive_staff_sales(fact: DataFrame, staffs: DataFrame) -> DataFrame:
     """
     inactive = staffs.where(F.col("active") == 0).select(
         "staff_id", "first_name", "last_name", F.col("store_id").alias("home_store_id"))
-    lines = fact.join(_dim(inactive.select("staff_id")), "staff_id", "left_semi")
+    lines = fact.join(inactive.select("staff_id"), "staff_id", "left_semi")
     per_order = lines.groupBy("store_id", "staff_id", "order_id").agg(
         F.sum("net").alias("_net"), F.min("order_date").alias("_date"))
     g = per_order.groupBy("store_id", "staff_id").agg(
@@ -440,7 +422,7 @@ def inactive_staff_sales(fact: DataFrame, staffs: DataFrame) -> DataFrame:
         F.sum("_net").cast(REVENUE).alias("revenue"),
         F.min("_date").alias("first_order_date"),
         F.max("_date").alias("last_order_date"))
-    return g.join(_dim(inactive), "staff_id", "inner").select(
+    return g.join(inactive, "staff_id", "inner").select(
         "store_id", "staff_id", "first_name", "last_name", "home_store_id", "orders",
         "revenue", "first_order_date", "last_order_date")
 

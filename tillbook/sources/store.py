@@ -1,47 +1,55 @@
-"""Folder-per-table Parquet store with all-or-nothing replacement.
-
-Parquet folders cannot be updated in place, and a plain overwrite deletes the
-old files before the new ones exist, so a stop in the middle leaves a partial or
-empty table.  :class:`TableStore` instead writes every new version of a table to
-a staging folder and, once Spark has committed it, swaps it in with two renames:
-the old version moves to ``_retired/`` and the staged one takes its place.  A
-reader therefore sees the old version, the new version, or (between the two
-renames) no table; never a partial one.  Replaced versions are kept under
-``_retired/`` so that nothing the library did not create in the same run is
-deleted; purge them with your own retention policy.
-
-Tables live under a root folder on shared storage (HDFS, object store or a
-network file system) that every executor can reach.
+"""Parquet tables whose versions are published by one small manifest file.
+
+Parquet folders cannot be updated in place.  :class:`TableStore` writes new rows to
+a folder of their own and then publishes a manifest that names all folders of the
+table's new version, its schema and its layout.  The manifest appears by one rename,
+so a reader sees the version before or the one after, also if a job stops at any
+moment; a stopped job only leaves a folder that no manifest names.
+
+Nothing is deleted: earlier manifests and their folders stay.  To free space, remove
+the folders that no manifest you want to keep names.
+
+Tables live under a root folder on shared storage (HDFS, object store or a network
+file system) that every executor can reach.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.session import checkpoint_root
 
-SUCCESS_MARK = "_SUCCESS"
-# Partition column of tables kept in key ranges, so a merge rewrites only the ranges it touches.
+# Folder column of tables kept in key ranges, so a merge rewrites only the ranges it touches.
 RANGE_COLUMN = "key_range"
 # Session setting naming the folder under which jobs keep their tables.
 WAREHOUSE_CONF = "tillbook.warehouse"
 
 
+@dataclass(frozen=True)
+class Version:
+    """One version of a table: its schema, its folders by part, and its range layout."""
+
+    schema: dict
+    parts: dict[str, str] = field(default_factory=dict)
+    range_key: str | None = None
+    range_width: int | None = None
+
+
 class TableStore:
     """Named Parquet tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        # range-replacement markers written by this store in this run
-        self._own_markers: set[str] = set()
 
     @classmethod
     def in_checkpoint_dir(cls, spark: SparkSession, namespace: str) -> "TableStore":
@@ -53,137 +61,127 @@ class TableStore:
         root = spark.conf.get(WAREHOUSE_CONF, None) or f"{checkpoint_root(spark)}/tillbook"
         return cls(spark, f"{root.rstrip('/')}/{namespace}")
 
-    # -- paths ---------------------------------------------------------------
+    # -- files ---------------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _hpath(self, path: str):
-        return self._Path(path)
+        return self._jvm.org.apache.hadoop.fs.Path(path)
 
     def _fs(self, path: str):
         return self._hpath(path).getFileSystem(self._conf)
 
-    def _exists_path(self, path: str) -> bool:
-        return bool(self._fs(path).exists(self._hpath(path)))
-
-    def exists(self, name: str) -> bool:
-        """True when a complete (committed) version of ``name`` is present."""
-        return self._exists_path(f"{self.path(name)}/{SUCCESS_MARK}")
+    def _names(self, folder: str) -> list[str]:
+        fs = self._fs(folder)
+        if not fs.exists(self._hpath(folder)):
+            return []
+        return [status.getPath().getName() for status in fs.listStatus(self._hpath(folder))]
 
     def marker_exists(self, name: str) -> bool:
-        return self._exists_path(f"{self.root}/_markers/{name}")
+        path = f"{self.root}/_markers/{name}"
+        return bool(self._fs(path).exists(self._hpath(path)))
 
     def set_marker(self, name: str) -> None:
         """Record that a job step has finished (an empty file under ``_markers/``)."""
         path = f"{self.root}/_markers/{name}"
-        fs = self._fs(path)
-        fs.mkdirs(self._hpath(f"{self.root}/_markers"))
-        fs.create(self._hpath(path), True).close()
+        self._fs(path).create(self._hpath(path), True).close()
+
+    # -- versions ------------------------------------------------------------
+    def _manifests(self, name: str) -> list[str]:
+        return sorted(n for n in self._names(f"{self.path(name)}/_manifests")
+                      if n.endswith(".json") and not n.startswith("."))
+
+    def version(self, name: str) -> Version | None:
+        """The newest published version of table ``name``."""
+        manifests = self._manifests(name)
+        if not manifests:
+            return None
+        path = f"{self.path(name)}/_manifests/{manifests[-1]}"
+        stream = self._fs(path).open(self._hpath(path))
+        try:
+            text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return Version(**json.loads(text))
+
+    def _publish(self, name: str, version: Version) -> None:
+        folder = f"{self.path(name)}/_manifests"
+        number = int(self._manifests(name)[-1].split(".")[0]) + 1 if self._manifests(name) else 1
+        fs = self._fs(folder)
+        written = self._hpath(f"{folder}/.{uuid.uuid4().hex}")
+        stream = fs.create(written, False)
+        stream.write(bytearray(json.dumps(asdict(version)).encode()))
+        stream.close()
+        target = self._hpath(f"{folder}/{number:012d}.json")
+        if fs.exists(target) or not fs.rename(written, target):
+            raise RuntimeError(f"another job has published a version of {name} meanwhile")
+
+    def exists(self, name: str) -> bool:
+        """True when a version of ``name`` has been published."""
+        return bool(self._manifests(name))
 
     # -- reading and writing -------------------------------------------------
-    def read(self, name: str, schema: T.StructType | None = None,
-             with_ranges: bool = False) -> DataFrame:
-        """Current version of table ``name``; ``schema`` fixes column types
-        (for partition columns, whose type Spark would otherwise infer from
-        folder names).
-
-        A table kept in key ranges (see :meth:`replace_ranges`) is read without
-        its ``RANGE_COLUMN`` unless ``with_ranges`` is set, so readers see the
-        same columns in either layout.
-        """
-        self._finish_pending(name)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(self.path(name))
-        if RANGE_COLUMN in df.columns and not with_ranges:
-            df = df.drop(RANGE_COLUMN)
-        return df
-
-    def is_ranged(self, name: str) -> bool:
-        """True when ``name`` is stored in ``RANGE_COLUMN`` folders."""
-        target = self._hpath(self.path(name))
-        fs = self._fs(self.path(name))
-        if not fs.exists(target):
-            return False
-        return any(st.isDirectory() and st.getPath().getName().startswith(f"{RANGE_COLUMN}=")
-                   for st in fs.listStatus(target))
-
-    def replace_ranges(self, df: DataFrame, name: str, ranges: list[int],
-                       validate=None) -> None:
-        """Replace the ``ranges`` of table ``name`` with the rows of ``df``.
-
-        ``df`` holds exactly the new contents of those ranges (with
-        ``RANGE_COLUMN``); the other ranges are left as they are, so a merge
-        rewrites only what its batch touched.  The new ranges are staged and
-        validated first; a marker under ``_pending/`` then names the staging
-        folder, and each range folder is swapped in (the old one moves to
-        ``_retired/``).  If the run stops between swaps, the next read or
-        replacement of the table finishes them from the marker, so a range is
-        never left missing.  Markers from a stopped run are left in place after
-        they are finished.
-        """
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").partitionBy(RANGE_COLUMN).parquet(staging)
+    def read(self, name: str, parts: list | None = None) -> DataFrame:
+        """Current version of table ``name``, or only the given ``parts`` of it."""
+        version = self.version(name)
+        if version is None:
+            raise ValueError(f"{self.path(name)} has no published version")
+        return self._open(version, parts)
+
+    def _open(self, version: Version, parts: list | None = None) -> DataFrame:
+        schema = T.StructType.fromJson(version.schema)
+        wanted = None if parts is None else {str(part) for part in parts}
+        paths = [path for part, path in version.parts.items() if wanted is None or part in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+
+    def _written(self, df: DataFrame, name: str, partition_by: list[str] | None,
+                 validate) -> str:
+        """Write ``df`` to a new folder of table ``name`` that no manifest names yet."""
+        folder = f"{self.path(name)}/data-{uuid.uuid4().hex}"
+        if partition_by:
+            # rows of a folder come together, so that each gets few files
+            df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
+        else:
+            df.write.parquet(folder)
         if validate is not None:
-            validate(self.spark.read.parquet(staging))
-        pending = f"{self._pending_dir(name)}/{staging.rsplit('/', 1)[1]}"
-        fs = self._fs(pending)
-        fs.mkdirs(self._hpath(self._pending_dir(name)))
-        fs.create(self._hpath(pending), True).close()
-        self._own_markers.add(pending)
-        self._finish_pending(name)
-
-    def _pending_dir(self, name: str) -> str:
-        return f"{self.root}/_pending/{name}"
-
-    def _finish_pending(self, name: str) -> None:
-        """Swap in the staged ranges named by markers of unfinished replacements."""
-        pending_dir = self._hpath(self._pending_dir(name))
-        fs = self._fs(self._pending_dir(name))
-        if not fs.exists(pending_dir):
-            return
-        target = self.path(name)
-        for marker in fs.listStatus(pending_dir):
-            staging = self._hpath(f"{self.root}/_staging/{marker.getPath().getName()}")
-            if fs.exists(staging):
-                retired = f"{self.root}/_retired/{marker.getPath().getName()}"
-                for part in fs.listStatus(staging):
-                    folder = part.getPath().getName()
-                    if not (part.isDirectory() and folder.startswith(f"{RANGE_COLUMN}=")):
-                        continue
-                    dst = self._hpath(f"{target}/{folder}")
-                    if fs.exists(dst):
-                        fs.mkdirs(self._hpath(retired))
-                        if not fs.rename(dst, self._hpath(f"{retired}/{folder}")):
-                            raise RuntimeError(f"could not retire {target}/{folder}")
-                    if not fs.rename(part.getPath(), dst):
-                        raise RuntimeError(f"could not publish {part.getPath()} as {dst}")
-            # a marker left by an earlier, stopped run is kept (its staging
-            # folder is now empty of ranges, so it is a no-op from here on)
-            own = f"{self._pending_dir(name)}/{marker.getPath().getName()}"
-            if own in self._own_markers:
-                fs.delete(marker.getPath(), False)
-                self._own_markers.discard(own)
+            validate(self._open(Version(json.loads(df.schema.json()), {"": folder})))
+        return folder
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               validate=None) -> DataFrame:
         """Write ``df`` as the new version of table ``name`` and return it read back.
 
-        ``validate``, if given, is called with the staged table (read back from
-        the staging folder) before it replaces the current version; it should
-        raise to stop the replacement.
+        ``validate``, if given, is called with the written rows before they are
+        published; it should raise to keep the current version.
         """
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        if validate is not None:
-            validate(self.spark.read.parquet(staging))
-        self._publish(staging, name)
+        folder = self._written(df, name, partition_by, validate)
+        self._publish(name, Version(json.loads(df.schema.json()), {"": folder}))
         return self.read(name)
 
+    def write_part(self, df: DataFrame, name: str, part: str) -> None:
+        """Add ``df`` to table ``name`` as ``part``, in place of an earlier part of that name."""
+        version = self.version(name) or Version(json.loads(df.schema.json()))
+        folder = self._written(df.select(*T.StructType.fromJson(version.schema).names), name,
+                               None, None)
+        self._publish(name, Version(**asdict(version) | {"parts": version.parts | {part: folder}}))
+
+    def write_ranges(self, df: DataFrame, name: str, key: str, width: int, validate=None) -> None:
+        """Replace the ranges of ``key``, each ``width`` wide, that ``df`` has rows in.
+
+        ``df`` holds everything that these ranges shall hold.  A table that is not
+        kept in such ranges yet is replaced as a whole.
+        """
+        ranged = df.withColumn(RANGE_COLUMN, F.expr(f"`{key}` div {int(width)}"))
+        folder = self._written(ranged, name, [RANGE_COLUMN], validate)
+        version = self.version(name)
+        same = version is not None and (version.range_key, version.range_width) == (key, width)
+        parts = {n.split("=")[1]: f"{folder}/{n}" for n in self._names(folder)
+                 if n.startswith(f"{RANGE_COLUMN}=")}
+        self._publish(name, Version(json.loads(df.schema.json()),
+                                    (version.parts if same else {}) | parts, key, width))
+
     def fingerprint(self, df: DataFrame) -> str:
         """Short digest of the files ``df`` reads (paths, sizes, modification times).
 
@@ -203,36 +201,24 @@ class TableStore:
         return self.read(name)
 
     def snapshot(self, src: str, dst: str) -> DataFrame:
-        """Copy table ``src`` to ``dst`` (a backup that outlives later changes to ``src``)."""
-        return self.write(self.read(src), dst)
+        """Keep the current version of ``src`` as ``dst``, whatever happens to ``src`` later.
+
+        The folders of a version never change, so the new table names the same ones.
+        """
+        self._publish(dst, self.version(src))
+        return self.read(dst)
 
     def create_like(self, schema: T.StructType, name: str) -> DataFrame:
         """Create (or replace) ``name`` as an empty table with ``schema``."""
-        empty = self.spark.createDataFrame([], schema)
-        return self.write(empty.coalesce(1), name)
+        self._publish(name, Version(json.loads(schema.json())))
+        return self.read(name)
 
     def insert_into(self, name: str, df: DataFrame) -> DataFrame:
-        """Append the rows of ``df`` to ``name``, matching columns by position.
-
-        The appended version is written and swapped in as a whole, so a stop
-        leaves either the table before or after the insert.
-        """
-        current = self.read(name)
-        if len(current.columns) != len(df.columns):
+        """Append the rows of ``df`` to ``name``, matching columns by position."""
+        schema = self.read(name).schema
+        if len(schema) != len(df.columns):
             raise ValueError(f"{name}: insert has {len(df.columns)} columns, "
-                             f"table has {len(current.columns)}")
-        aligned = df.select([df[c].cast(f.dataType).alias(f.name)
-                             for c, f in zip(df.columns, current.schema.fields)])
-        return self.write(current.unionAll(aligned), name)
-
-    def _publish(self, staging: str, name: str) -> None:
-        target = self.path(name)
-        fs = self._fs(target)
-        if fs.exists(self._hpath(target)):
-            retired = f"{self.root}/_retired/{name}-{uuid.uuid4().hex}"
-            fs.mkdirs(self._hpath(f"{self.root}/_retired"))
-            if not fs.rename(self._hpath(target), self._hpath(retired)):
-                raise RuntimeError(f"could not retire {target}")
-        fs.mkdirs(self._hpath(target).getParent())
-        if not fs.rename(self._hpath(staging), self._hpath(target)):
-            raise RuntimeError(f"could not publish {staging} as {target}")
+                             f"table has {len(schema)}")
+        self.write_part(df.select([df[c].cast(f.dataType).alias(f.name)
+                                   for c, f in zip(df.columns, schema)]), name, uuid.uuid4().hex)
+        return self.read(name)
