@@ -15,17 +15,17 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from array import array
 from functools import lru_cache
 
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Results for so many different pieces and words are kept in a Python worker.
-KEPT = 400_000
+# The ids of so many different words are kept in a Python worker.
+KEPT = 700_000
 _NONE = 1 << 62
 # Byte-level vocabularies write a byte as the character of that number; those without
 # a visible one get the numbers from 256 on.
@@ -36,6 +36,27 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _PIECE = re.compile("[^\t-\r \x85\xa0  -     　]+")
 
 
+def is_latin(text: str) -> bool:
+    """Whether all characters are among the first 256, the Latin-1 ones."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
+def latin_pattern(pattern: str) -> str:
+    """A pattern with classes of letters, numbers and white space, for Latin-1 texts only."""
+    classes = {r"\p{L}": "", r"\p{N}": ""}
+    for character in map(chr, range(256)):
+        group = rf"\p{{{unicodedata.category(character)[0]}}}"
+        if group in classes:
+            classes[group] += character
+    for group, characters in classes.items():
+        pattern = pattern.replace(group, characters)
+    return pattern.replace(r"\s", "\t-\r \x85\xa0")
+
+
 def merge_word(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
     """Merge adjacent symbols, always the leftmost pair of the lowest rank, while any is known.
 
@@ -88,7 +109,7 @@ def merge_word(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]
 
 
 class WordBpe(dict):
-    """Encoder and decoder of one tokenizer file; as a dict, the ids of pieces met so far."""
+    """Encoder and decoder of one tokenizer file; as a dict, the ids of words met so far."""
 
     def __init__(self, spec: str):
         super().__init__()
@@ -107,51 +128,49 @@ class WordBpe(dict):
         self.token = {i: t for t, i in (vocabulary | self.added).items()}
         self.cut = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
                               or "(?!)")
-        self.split = regex.compile(cuts[0]["pattern"]["Regex"])
+        self.latin_words = re.compile(latin_pattern(cuts[0]["pattern"]["Regex"]))
         self.library = Tokenizer.from_str(spec)
-        self.words: dict[str, bytes] = {}
-
-    def word(self, word: str) -> bytes:
-        """The ids of a word whose bytes are written as characters."""
-        found = self.words.get(word)
-        if found is None:
-            symbols = [*word[:-1], word[-1] + self.end]
-            ids = [self.vocabulary[s] for s in symbols if s in self.vocabulary]
-            found = array("I", merge_word(ids, self.merges)).tobytes()
-            if len(word) < 100:
-                if len(self.words) >= KEPT:
-                    self.words.clear()
-                self.words[word] = found
-        return found
-
-    def plain(self, text: str) -> bytes:
-        """The ids of a text without white space and added tokens."""
-        if max(text, default="") <= "\xff":
-            # composed letters: only their case and their bytes are left to change
-            return b"".join([self.word(w if w.isascii() and w.isprintable() else
-                                       w.encode().decode("latin-1").translate(BYTE_CHARACTERS))
-                             for w in self.split.findall(text.lower())])
-        text = self.library.normalizer.normalize_str(text)
-        return b"".join([self.word(w) for w, _ in
-                         self.library.pre_tokenizer.pre_tokenize_str(text)])
-
-    def __missing__(self, piece: str) -> bytes:
-        found, end = b"", 0
-        for added in self.cut.finditer(piece) if any(map(piece.__contains__, self.added)) else ():
-            found += self.plain(piece[end:added.start()])
-            found += array("I", [self.added[added[0]]]).tobytes()
-            end = added.end()
-        found += self.plain(piece[end:] if end else piece)
-        if len(piece) < 100:
+        self.pieces: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        """The ids of a word in lower case and normal form."""
+        letters = word if word.isascii() and word.isprintable() else (
+            word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        symbols = [*letters[:-1], letters[-1] + self.end]
+        ids = [self.vocabulary[s] for s in symbols if s in self.vocabulary]
+        found = array("I", merge_word(ids, self.merges)).tobytes()
+        if len(word) < 100:
             if len(self) >= KEPT:
                 self.clear()
-            self[piece] = found
+            self[word] = found
+        return found
+
+    def piece(self, piece: str) -> bytes:
+        """The ids of a text without white space, prepared by the library."""
+        found = self.pieces.get(piece)
+        if found is None:
+            found, end = b"", 0
+            for added in [*self.cut.finditer(piece), None]:
+                text = self.library.normalizer.normalize_str(
+                    piece[end:added.start() if added else None])
+                for _, (first, last) in self.library.pre_tokenizer.pre_tokenize_str(text):
+                    found += self[text[first:last]]
+                if added:
+                    found += array("I", [self.added[added[0]]]).tobytes()
+                    end = added.end()
+            if len(piece) < 100:
+                if len(self.pieces) >= KEPT // 4:
+                    self.pieces.clear()
+                self.pieces[piece] = found
         return found
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if is_latin(text) and not self.cut.search(text):
+            # letters are composed already, so only their case is left to change
+            return b"".join(map(self.__getitem__, self.latin_words.findall(text.lower())))
         pieces = _PIECE.findall(text) if _SEPARATORS.search(text) else text.split()
-        return b"".join(map(self.__getitem__, pieces))
+        return b"".join(map(self.piece, pieces))
 
     def decode(self, ids: bytes) -> str:
         """The tokens of ``ids`` joined by blanks, as the library does without a decoder."""
