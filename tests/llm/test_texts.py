@@ -65,6 +65,20 @@ def test_terms_that_disclose_an_entity(documents):
     assert clean.count() == len(rows)
 
 
+def test_disclosing_terms_are_found_in_every_text(documents):
+    far = "plain words that all of these texts hold " * 20
+    rows = [(i, f"{w} {w[::-1]} Zebulon wrote from zeb@mail.example.com. {far} So said Zebulon")
+            for i, w in enumerate(["alpha", "bravo", "charlie", "delta"])]
+    rows += [(10 + i, f"{far} text {i} wrote from") for i in range(60)]
+    rows += [(90, f"İİ {far} ZEBULON, again"), (91, "ask zebulon@mail.example.com")]
+    docs = documents(rows)
+    found = {r["doc_id"]: r["terms"] for r in personal_data.personal_data(docs).collect()}
+    assert [rows[0][1][t["start"]:t["end"]] for t in found[0]] == ["Zebulon"] * 2
+    assert [rows[-2][1][t["start"]:t["end"]] for t in found[90]] == ["ZEBULON"]
+    assert found[91] == [] and found[10] == []
+    assert not any("zebulon" in r["text"].lower() for r in personal_data.redacted(docs).collect())
+
+
 def test_quality_measures_match_plain_python(documents):
     rng = random.Random(3)
     words = ["the", "of", "cat", "#", "$x", "dog,", "é", "house"]

@@ -5,7 +5,7 @@ them too: if it is met again and again beside one person's address and hardly
 anywhere else, a reader can tell the person from the word alone.  The corpus shows
 how strongly: the pointwise mutual information of word and entity, as a share of the
 information that the entity itself holds.  Words above a first share are replaced by
-their kind, words above a second one are removed.
+their kind, words above a second one are removed, wherever they occur.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.words import text_runs, word_hashes
+from tillbook.llm.words import code_points, text_runs, word_bounds, word_hashes
 from tillbook.session import materialized
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -109,24 +109,73 @@ def _scanned(frames: Iterator[pd.DataFrame]):
                             "spans": spans, "near": near})
 
 
+def _buckets(terms: DataFrame) -> np.ndarray:
+    """Which buckets hold a term, by its upper and by its lower bits.
+
+    The number of buckets is fixed, so this stays small on every corpus.
+    """
+    upper = F.shiftrightunsigned("term", 64 - BUCKET_BITS)
+    lower = F.col("term").bitwiseAND((1 << BUCKET_BITS) - 1) + (1 << BUCKET_BITS)
+    wanted = np.zeros(2 << BUCKET_BITS, bool)
+    found = terms.select(F.explode(F.array(upper, lower)).alias("b")).distinct().toPandas()
+    wanted[found["b"].to_numpy(np.int64)] = True
+    return wanted
+
+
+def _known(word: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which hashes can be wanted terms; a few others share their buckets."""
+    upper, lower = np.split(wanted, 2)
+    return (upper[word >> np.uint64(64 - BUCKET_BITS)]
+            & lower[word & np.uint64((1 << BUCKET_BITS) - 1)])
+
+
 def _term_counts(frames: Iterator[pd.DataFrame], wanted: np.ndarray):
     """In how many texts a term occurs, for terms in the wanted buckets."""
     for frame in frames:
         for _, texts in text_runs(frame["text"]):
             doc, word = word_hashes(texts)
-            known = wanted[word >> np.uint64(64 - BUCKET_BITS)]
+            known = _known(word, wanted)
             pairs = np.unique(np.stack([word[known], doc[known].astype(np.uint64)]), axis=1)
             term, count = np.unique(pairs[0], return_counts=True)
             yield pd.DataFrame({"term": term.view(np.int64), "texts": count})
 
 
+def term_places(texts: list[str], wanted: np.ndarray) -> pd.DataFrame:
+    """Text number, hash, start and end of every word in the wanted buckets."""
+    doc, word = word_hashes(texts)
+    known = np.flatnonzero(_known(word, wanted))
+    codes, ends = code_points(texts)
+    start, end = (edge[known] for edge in word_bounds(codes))
+    doc = doc[known]
+    begin = np.append(0, ends)[doc]
+    found = pd.DataFrame({"doc": doc, "term": word[known].view(np.int64),
+                          "start": start - begin, "end": end - begin})
+    # lower case can be longer than the text itself; its places are then looked up in the text
+    longer = [i for i in np.unique(doc).tolist() if len(texts[i].lower()) != len(texts[i])]
+    parts = [found[~found["doc"].isin(longer)]]
+    for i in longer:
+        spans = [m.span() for m in _WORD.finditer(texts[i])]
+        term = _hash([texts[i][a:b] for a, b in spans])
+        part = pd.DataFrame(spans, columns=["start", "end"]).assign(doc=i, term=term)
+        parts.append(part[_known(term.view(np.uint64), wanted)])
+    return pd.concat(parts, ignore_index=True)
+
+
+def _term_places(frames: Iterator[pd.DataFrame], wanted: np.ndarray):
+    for frame in frames:
+        for first, texts in text_runs(frame["text"]):
+            found = term_places(texts, wanted)
+            found["key"] = frame["key"].to_numpy()[first + found["doc"].to_numpy()]
+            yield found[["key", "term", "start", "end"]]
+
+
 def personal_data(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9,
                   support: int = 3) -> DataFrame:
     """``doc_id``, ``key``, ``spans`` and ``terms`` for every row of ``docs``.
 
-    ``spans`` are personal data by their form (kind, start, end).  ``terms`` are words
-    near them that disclose at least the share ``generalise`` of an entity, with that
-    share.  A word must stand near the same entity in ``support`` different contexts to
+    ``spans`` are personal data by their form (kind, start, end).  ``terms`` are all
+    occurrences, in any text, of words that disclose at least the share ``generalise``
+    of an entity.  A word must stand near the same entity in ``support`` different contexts to
     count, so copies of a text prove nothing.  ``remove`` is the share from which
     :func:`redacted` leaves nothing of a word.
 
@@ -147,10 +196,7 @@ def personal_data(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9,
     pairs = materialized(
         near.select("entity", "term", "context").distinct().groupBy("entity", "term")
         .agg(F.count("*").alias("both")).where(F.col("both") >= support), "entity-terms")
-    # a fixed number of buckets, so this stays small on every corpus
-    buckets = pairs.select(F.shiftrightunsigned("term", 64 - BUCKET_BITS).alias("b")).distinct()
-    wanted = np.zeros(1 << BUCKET_BITS, bool)
-    wanted[buckets.toPandas()["b"].to_numpy(np.int64)] = True
+    wanted = _buckets(pairs)
     terms = (rows.select("text").mapInPandas(lambda frames: _term_counts(frames, wanted),
                                              "term long, texts long")
              .groupBy("term").agg(F.sum("texts").alias("term_texts")))
@@ -160,15 +206,21 @@ def personal_data(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9,
                     / (F.col("entity_texts") * F.greatest("term_texts", "both")))
     told = materialized(
         pairs.join(held, "entity").join(terms, "term")
-        .select("entity", "term", (shared / F.nullif(information, F.lit(0.0))).alias("share"))
-        .where(F.col("share") >= generalise), "disclosing-terms")
-    found = (near.join(told, ["entity", "term"]).groupBy("key", "start", "end")
-             .agg(F.max("share").alias("share")).groupBy("key")
-             .agg(F.sort_array(F.collect_list(F.struct(
+        .select("term", (shared / F.nullif(information, F.lit(0.0))).alias("share"))
+        .where(F.col("share") >= generalise).groupBy("term").agg(F.max("share").alias("share")),
+        "disclosing-terms")
+    disclosing = _buckets(told)
+    places = rows.select("key", "text").mapInPandas(
+        lambda frames: _term_places(frames, disclosing), f"key long, term long, {place}")
+    found = (places.join(told, "term").groupBy("key")
+             .agg(F.sort_array(F.collect_set(F.struct(
                  "start", "end", (F.col("share") >= remove).alias("removed")))).alias("terms")))
     found = materialized(found, "terms-in-texts")
+    # a term within an entity goes with it
+    apart = F.filter("terms", lambda t: ~F.exists(
+        "spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     return (scanned.drop("near").join(found, "key", "left")
-            .withColumn("terms", F.coalesce("terms", F.array().cast(found.schema["terms"].dataType))))
+            .withColumn("terms", F.coalesce(apart, F.array().cast(found.schema["terms"].dataType))))
 
 
 def span_text(spans) -> F.Column:
