@@ -79,6 +79,20 @@ def test_disclosing_terms_are_found_in_every_text(documents):
     assert not any("zebulon" in r["text"].lower() for r in personal_data.redacted(docs).collect())
 
 
+def test_terms_of_rare_and_of_copied_entities(documents):
+    plain = "some plain words that many of the other texts hold as well"
+    rows = [(i, f"{plain} text {i} of these") for i in range(5000)]
+    rows += [(7000, f"{plain} Quillon wrote from quill@mail.example.com"), (7001, f"{plain} Quillon")]
+    rows += [(8000 + i, f"{plain} {'abc'[i % 3] * 5} Zebulon wrote from zeb@mail.example.com {plain}")
+             for i in range(90)]
+    found = {r["doc_id"]: r["terms"] for r in personal_data.personal_data(documents(rows)).collect()}
+    texts = dict(rows)
+    for i, name in ((7000, "Quillon"), (7001, "Quillon"), (8000, "Zebulon"), (8089, "Zebulon")):
+        words = [texts[i][t["start"]:t["end"]] for t in found[i]]
+        assert name in words and not {*words} & {*plain.split()}
+    assert found[0] == []
+
+
 def test_quality_measures_match_plain_python(documents):
     rng = random.Random(3)
     words = ["the", "of", "cat", "#", "$x", "dog,", "é", "house"]

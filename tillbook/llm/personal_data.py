@@ -4,7 +4,8 @@ Addresses, telephone and card numbers are found by their form.  A word can revea
 them too: if it is met again and again beside one person's address and hardly
 anywhere else, a reader can tell the person from the word alone.  The corpus shows
 how strongly: the pointwise mutual information of word and entity, as a share of the
-information that the entity itself holds.  Words above a first share are replaced by
+information that the entity itself holds.  All counts are of different texts, so copies
+of a text prove nothing, and they are smoothed, as most entities are rare.  Words above a first share are replaced by
 their kind, words above a second one are removed, wherever they occur.
 """
 
@@ -100,13 +101,12 @@ def _scanned(frames: Iterator[pd.DataFrame]):
                 around = [p for p in window(text, start, end)
                           if all(p[1] <= a or p[0] >= b for _, a, b in found)]
                 words = [text[a:b] for a, b in around]
-                entity, context, *terms = _hash(
-                    [_SIGNS.sub("", text[start:end]), "".join(words) or "0", *words]).tolist()
-                places += [{"entity": entity, "context": context, "term": term,
-                            "start": a, "end": b} for term, (a, b) in zip(terms, around)]
+                entity, *terms = _hash([_SIGNS.sub("", text[start:end]),
+                                        *(text[a:b] for a, b in around)]).tolist()
+                places += [{"entity": entity, "term": term} for term in set(terms)]
             near.append(places)
         yield pd.DataFrame({"doc_id": frame["doc_id"].array, "key": frame["key"].array,
-                            "spans": spans, "near": near})
+                            "copy": frame["copy"].array, "spans": spans, "near": near})
 
 
 def _buckets(terms: DataFrame) -> np.ndarray:
@@ -129,15 +129,25 @@ def _known(word: np.ndarray, wanted: np.ndarray) -> np.ndarray:
             & lower[word & np.uint64((1 << BUCKET_BITS) - 1)])
 
 
-def _term_counts(frames: Iterator[pd.DataFrame], wanted: np.ndarray):
-    """In how many texts a term occurs, for terms in the wanted buckets."""
+def _term_counts(frames: Iterator[pd.DataFrame], wanted: np.ndarray, repeated: np.ndarray):
+    """In how many texts a term occurs, for terms in the wanted buckets.
+
+    Texts that may have copies are named by ``copy``, so that each can be counted once.
+    """
     for frame in frames:
-        for _, texts in text_runs(frame["text"]):
+        frame = frame.drop_duplicates("copy")
+        for first, texts in text_runs(frame["text"]):
+            copy = frame["copy"].to_numpy(np.int64)[first:first + len(texts)]
             doc, word = word_hashes(texts)
             known = _known(word, wanted)
-            pairs = np.unique(np.stack([word[known], doc[known].astype(np.uint64)]), axis=1)
-            term, count = np.unique(pairs[0], return_counts=True)
-            yield pd.DataFrame({"term": term.view(np.int64), "texts": count})
+            term, doc = np.unique(np.stack([word[known], doc[known].astype(np.uint64)]), axis=1)
+            copy = copy[doc.astype(np.int64)]
+            several = _known(copy.view(np.uint64), repeated)
+            yield pd.DataFrame({"copy": pd.array(copy[several], "Int64"),
+                                "term": term[several].view(np.int64), "texts": 1})
+            term, count = np.unique(term[~several], return_counts=True)
+            yield pd.DataFrame({"copy": pd.array([None] * len(term), "Int64"),
+                                "term": term.view(np.int64), "texts": count})
 
 
 def term_places(texts: list[str], wanted: np.ndarray) -> pd.DataFrame:
@@ -175,8 +185,9 @@ def personal_data(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9,
 
     ``spans`` are personal data by their form (kind, start, end).  ``terms`` are all
     occurrences, in any text, of words that disclose at least the share ``generalise``
-    of an entity.  A word must stand near the same entity in ``support`` different contexts to
-    count, so copies of a text prove nothing.  ``remove`` is the share from which
+    of an entity.  How often the entity is met where a word occurs is smoothed towards
+    how often it is met in all texts; both weigh the same if they stand together in
+    ``support`` texts.  ``remove`` is the share from which
     :func:`redacted` leaves nothing of a word.
 
     ``key`` tells different rows apart; rows that repeat id and text share it.  A missing
@@ -185,28 +196,31 @@ def personal_data(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9,
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     doc_id = F.col("doc_id").cast("long")
     rows = docs.select(doc_id.alias("doc_id"), F.xxhash64(doc_id, text).alias("key"),
-                       text.alias("text"))
+                       F.xxhash64(text).alias("copy"), text.alias("text"))
     place = "start: int, end: int"
     scanned = materialized(rows.mapInPandas(
-        _scanned, f"doc_id long, key long, spans array<struct<kind: string, {place}>>, near "
-                  f"array<struct<entity: long, context: long, term: long, {place}>>"), "entities")
-    near = scanned.where("size(near) > 0").select("key", F.inline("near"))
-    # texts that hold an entity, and different contexts in which a term stands beside it
-    held = near.groupBy("entity").agg(F.countDistinct("key").alias("entity_texts"))
-    pairs = materialized(
-        near.select("entity", "term", "context").distinct().groupBy("entity", "term")
-        .agg(F.count("*").alias("both")).where(F.col("both") >= support), "entity-terms")
+        _scanned, f"doc_id long, key long, copy long, spans array<struct<kind: string, {place}>>, "
+                  "near array<struct<entity: long, term: long>>"), "entities")
+    near = scanned.where("size(near) > 0").select("copy", F.inline("near")).distinct()
+    held = near.select("entity", "copy").distinct().groupBy("entity").agg(
+        F.count("*").alias("entity_texts"))
+    pairs = materialized(near.groupBy("entity", "term").agg(F.count("*").alias("both")),
+                         "entity-terms")
     wanted = _buckets(pairs)
-    terms = (rows.select("text").mapInPandas(lambda frames: _term_counts(frames, wanted),
-                                             "term long, texts long")
-             .groupBy("term").agg(F.sum("texts").alias("term_texts")))
-    total = scanned.count()
-    information = -F.log2(F.col("entity_texts") / total)
-    shared = F.log2(F.col("both") * F.lit(float(total))
-                    / (F.col("entity_texts") * F.greatest("term_texts", "both")))
+    texts = scanned.groupBy("copy").agg(F.count("*").alias("n"))
+    total, = texts.agg(F.count("*")).first()
+    repeated = _buckets(texts.where("n > 1").select(F.col("copy").alias("term")))
+    terms = (rows.select("copy", "text").mapInPandas(
+        lambda frames: _term_counts(frames, wanted, repeated), "copy long, term long, texts long")
+        .groupBy("copy", "term")
+        .agg(F.when(F.col("copy").isNull(), F.sum("texts")).otherwise(1).alias("texts"))
+        .groupBy("term").agg(F.sum("texts").alias("term_texts")))
+    chance = F.col("entity_texts") / total
+    weight = F.col("both") ** 2 / (F.col("both") ** 2 + support ** 2)
+    met = weight * F.col("both") / F.col("term_texts") + (1 - weight) * chance
+    share = F.log2(met / chance) / F.nullif(-F.log2(chance), F.lit(0.0))
     told = materialized(
-        pairs.join(held, "entity").join(terms, "term")
-        .select("term", (shared / F.nullif(information, F.lit(0.0))).alias("share"))
+        pairs.join(held, "entity").join(terms, "term").select("term", share.alias("share"))
         .where(F.col("share") >= generalise).groupBy("term").agg(F.max("share").alias("share")),
         "disclosing-terms")
     disclosing = _buckets(told)
