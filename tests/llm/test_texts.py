@@ -125,6 +125,30 @@ def test_quality_filter_keeps_rows_whole(documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 1]
 
 
+def test_quality_in_other_languages_and_in_capitals(documents):
+    texts = {
+        "ru": "Мы долго шли по берегу реки и говорили о том что видели в городе на прошлой неделе "
+              "но никто не хотел возвращаться домой",
+        "el": "Το παλιό σπίτι της γιαγιάς είναι κοντά στο λιμάνι και κάθε καλοκαίρι τα παιδιά "
+              "παίζουν με την άμμο για ώρες χωρίς να κουραστούν",
+        "ar": "ذهب الأولاد إلى المدرسة في الصباح الباكر مع أصدقائهم ثم عادوا من هناك بعد الظهر "
+              "وجلسوا على العشب الأخضر قرب النهر الكبير",
+        "tr": "Eski ev bir tepenin üzerinde duruyor ve çocuklar her yaz orada oynamak için uzun "
+              "yollardan geliyor bu yüzden köy çok neşeli oluyor",
+        "en": "THE OLD HOUSE STOOD ON A HILL AND THE CHILDREN CAME EVERY SUMMER TO PLAY THERE "
+              "WITH ALL OF THEIR FRIENDS FROM TOWN",
+        "sw": "watoto wengi walikwenda shuleni asubuhi mapema pamoja rafiki zao kisha walirudi "
+              "nyumbani jioni wakacheza mpira uwanjani karibu mto mkubwa sana wakafurahi",
+        "hy": "երեխաները վաղ առավոտյան գնացին դպրոց իրենց ընկերների հետ հետո վերադարձան տուն "
+              "երեկոյան խաղացին գնդակ մեծ գետի մոտ շատ ուրախ էին այդ օրը բոլորը միասին երգեցին",
+    }
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(texts.items())]
+    rows += [(50 + i, text) for i, (lang, text) in enumerate(texts.items()) if lang != "sw"]
+    junk = " ".join(f"zxq{i}v" for i in range(30))
+    found = quality_rules.quality(documents([*rows, (90, junk, "en"), (91, junk)])).collect()
+    assert {r["doc_id"] for r in found if not r["kept"]} == {90, 91}
+
+
 @pytest.mark.parametrize("text,expected", [
     ("Code here. Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
     ("Released under the MIT License.", ["MIT"]),
