@@ -215,6 +215,12 @@ def test_languages_of_held_out_texts(spark, documents):
     assert documents([(1, "x")]).select(languages.languages(F.col("text"), nothing)["lang"]).first()[0] == "und"
 
 
+def test_rare_languages_are_learned(documents):
+    rows = [(i, f"the word {i}", "aa") for i in range(3000)] + [(9000, "eau", "bb"), (9001, "да", "cc")]
+    rows += [(9100 + i, "eau", "bb") for i in range(200)]
+    assert languages.fit_languages(documents(rows), max_texts=20).languages == ["aa", "bb", "cc"]
+
+
 def test_toxicity_of_held_out_texts(spark, documents):
     rng = random.Random(4)
     clean, bad = [f"w{i}" for i in range(50)], ["vile", "scum", "trashy", "trashing"]

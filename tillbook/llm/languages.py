@@ -161,15 +161,23 @@ def fit_languages(docs: DataFrame, max_texts: int = 20_000,
                   min_share: float = 0.01) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows without either are left out.
 
-    At most ``max_texts`` different texts are used, chosen by their hash.  A language
-    is written in the scripts that hold at least ``min_share`` of its letters.
+    About ``max_texts`` different texts of each language are used at most, chosen by their
+    hash, so that rare languages are learned at every size.  A language is written in the
+    scripts that hold at least ``min_share`` of its letters.
     """
     known = docs.where("text is not null and lang is not null").select(
         F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    hashes = known.select(F.xxhash64("text").alias("h")).distinct().orderBy("h").limit(max_texts)
-    last = hashes.agg(F.max("h")).first()[0]
-    sample = known.where(F.xxhash64("text") <= F.lit(last)).distinct()
-    languages = sorted(row["lang"] for row in sample.select("lang").distinct().collect())
+    texts = (known.select("lang", F.xxhash64("text").alias("h")).distinct()
+             .groupBy("lang").agg(F.count("*").alias("n")).collect())
+    languages = sorted(row["lang"] for row in texts)
+    # hashes are spread evenly, so a share of their range holds that share of the texts
+    parts = 1 << 40
+    limits = known.sparkSession.createDataFrame(
+        [(row["lang"], -(-parts * max_texts // max(row["n"], max_texts))) for row in texts],
+        "lang string, below long")
+    sample = (known.join(F.broadcast(limits), "lang")
+              .where(F.pmod(F.xxhash64("text"), F.lit(parts)) < F.col("below"))
+              .select("text", "lang").distinct())
     counts = (sample.mapInPandas(lambda frames: _letter_counts(frames, languages),
                                  "what string, language int, bucket int, n long")
               .groupBy("what", "language", "bucket").agg(F.sum("n").alias("n")).toPandas())
