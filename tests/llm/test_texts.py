@@ -152,6 +152,9 @@ def test_quality_in_other_languages_and_in_capitals(documents):
 @pytest.mark.parametrize("text,expected", [
     ("Code here. Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
     ("Released under the MIT License.", ["MIT"]),
+    ("Licensed under the MIT License - see the LICENSE file for details", ["MIT"]),
+    ("Released under MIT.", ["MIT"]), ("Creative Commons Zero 1.0 Universal", ["CC0-1.0"]),
+    ("The talks were provided under MIT supervision.", []),
     ("A license to print money is no permission.", []),
     ("", []), (None, []),
 ])

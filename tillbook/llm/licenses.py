@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Normalised licence sentences: identifier and pattern.  The first that matches counts.
-# A pattern must cover the whole sentence, or its end if it starts with "...".
+# A pattern must cover the whole sentence, or any whole words of it if it starts with "...".
 SENTENCES = (
-    ("spdx", r"...spdx license identifier (?:[a-z]).*"),
+    ("spdx", r"...spdx license identifier [a-z0-9.]+"),
     ("mit-name", r"...\b(?:released|licensed|distributed|available|provided) under (?:the )?"
-                 r"(?:terms of the )?(?:expat|mit)(?: license)?"),
+                 r"(?:terms of the )?(?:expat|mit)(?: licen[sc]e|(?= see| or| and|$))"),
     ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy "
                   r"of this software and associated documentation files.*"),
     ("mit-notice", r"the above copyright notice and this permission notice.*shall be included in "
@@ -46,14 +46,14 @@ SENTENCES = (
     ("gpl-2", r"...\bgnu general public license(?: as published.*)? version 2"
               r"(?: of the license)?(?: or (?:at your option )?any later version)?"),
     ("mpl-2", r"...\bsubject to the terms of the mozilla public license v(?:ersion)? ?2\.0"),
-    ("cc-by-nc-sa", r"...\blicensed under (?:a )?(?:cc by nc sa|creative commons attribution "
-                    r"noncommercial sharealike)(?: [1-4]\.[05])?(?: .*)?"),
-    ("cc-by-nc", r"...\blicensed under (?:a )?(?:cc by nc|creative commons attribution "
-                 r"noncommercial)(?: [1-4]\.[05])?(?: .*)?"),
-    ("cc-by-sa", r"...\blicensed under (?:a )?(?:cc by sa|creative commons attribution "
-                 r"sharealike)(?: [1-4]\.[05])?(?: .*)?"),
-    ("cc-by", r"...\blicensed under (?:a )?(?:cc by|creative commons attribution)"
-              r"(?: [1-4]\.[05])?(?: .*)?"),
+    ("cc-by-nc-sa", r"...\blicensed under (?:an? |the )?(?:cc by nc sa|creative commons attribution "
+                    r"non ?commercial share ?alike)"),
+    ("cc-by-nc", r"...\blicensed under (?:an? |the )?(?:cc by nc|creative commons attribution "
+                 r"non ?commercial)"),
+    ("cc-by-sa", r"...\blicensed under (?:an? |the )?(?:cc by sa|creative commons attribution "
+                 r"share ?alike)"),
+    ("cc-by", r"...\blicensed under (?:an? |the )?(?:cc by|creative commons attribution)"
+              r"(?! n[cd]| no)"),
     ("cc0", r"...\b(?:cc0|creative commons zero)(?: 1\.0)?(?: universal)?"),
     ("reserved", r"...\ball rights reserved"),
 )
@@ -85,7 +85,8 @@ RULES = (
     ("All-Rights-Reserved", ("reserved",)),
 )
 # Every known sentence holds one of these; sentences without them are not looked at further.
-HINTS = "licen[sc]e|permission|copyright|redistribution|software|liable|endorse|rights|cc0"
+HINTS = (r"licen[sc]e|permission|copyright|redistribution|software|liable|endorse|rights|cc0"
+         r"|creative\s+commons|under\s+(?:the\s+)?(?:terms\s+of\s+the\s+)?(?:expat|mit)\b")
 
 
 def sentences(text: Column) -> Column:
@@ -102,7 +103,7 @@ def sentences(text: Column) -> Column:
 def sentence_id(sentence: Column) -> Column:
     """The identifier of a known licence sentence, or null."""
     squeezed = F.regexp_replace(sentence, " +", " ")
-    cases = [squeezed.rlike("(?:^|^.* )" + p[3:].removeprefix(r"\b") + "$" if p.startswith("...")
+    cases = [squeezed.rlike("(?:^| )" + p[3:].removeprefix(r"\b") + "(?: |$)" if p.startswith("...")
                             else f"^{p}$") for _, p in SENTENCES]
     return F.coalesce(*[F.when(case, F.lit(name))
                         for case, (name, _) in zip(cases, SENTENCES)])
