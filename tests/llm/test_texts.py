@@ -162,6 +162,65 @@ def test_licenses(documents, text, expected):
     assert licenses.licenses(documents([(1, text)])).first()["licenses"] == expected
 
 
+GNU = """This program is free software; you can redistribute it and/or modify it under the terms of
+the GNU {} Public
+License as published by the Free Software Foundation; either
+version {} of the License, or (at your option) any later version."""
+AS_IS = '\n\nTHIS SOFTWARE IS PROVIDED BY THE AUTHORS "AS IS" AND WITHOUT ANY WARRANTY.'
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice."""
+NOTICES = [
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""" + AS_IS),
+    ("BSD-2-Clause", BSD + AS_IS),
+    ("BSD-3-Clause", BSD + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""" + AS_IS),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted.""" + AS_IS),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""),
+    ("AGPL-3.0", GNU.format("Affero General", 3)), ("LGPL-3.0", GNU.format("Lesser General", 3)),
+    ("LGPL-2.1", GNU.format("Lesser General", 2.1)), ("GPL-3.0", GNU.format("General", 3)),
+    ("GPL-2.0", GNU.format("General", 2)),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    *((name, f"This work is licensed under a Creative Commons {title} 4.0 International License.")
+      for name, title in (("CC-BY", "Attribution"), ("CC-BY-SA", "Attribution-ShareAlike"),
+                          ("CC-BY-NC", "Attribution-NonCommercial"),
+                          ("CC-BY-NC-SA", "Attribution-NonCommercial-ShareAlike"))),
+    ("CC0-1.0", "Creative Commons Zero 1.0 Universal"),
+    ("All-Rights-Reserved", "Copyright 2020 Example Ltd. All rights reserved."),
+    ("MIT", "Licensed under the MIT License - see the LICENSE file for details"),
+    ("MIT", "Released under MIT."), ("MIT", "Released under Expat."),
+    ("MIT", "// SPDX-License-Identifier: MIT\nint main;"),
+    ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 */"),
+]
+
+
+def test_notices_of_every_license(documents):
+    rows = licenses.licenses(documents([(i, text) for i, (_, text) in enumerate(NOTICES)])).collect()
+    found = {r["doc_id"]: r["licenses"] for r in rows}
+    assert [found[i] for i in range(len(NOTICES))] == [[name] for name, _ in NOTICES]
+    assert {name for name, _ in licenses.RULES} - {"SPDX"} == {name for name, _ in NOTICES}
+    seen = {i for r in rows for i in r["sentence_ids"]}
+    assert {name for name, _ in licenses.SENTENCES} - seen <= {"no-liability"}
+    tag = licenses.licenses(documents([(1, "SPDX-License-Identifier: (MIT OR Apache-2.0)")]))
+    assert tag.first()["licenses"] == ["MIT", "Apache-2.0"]
+
+
 def test_tokens_match_the_library(documents):
     spec = bpe.tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_str(spec)

@@ -87,14 +87,21 @@ RULES = (
 # Every known sentence holds one of these; sentences without them are not looked at further.
 HINTS = (r"licen[sc]e|permission|copyright|redistribution|software|liable|endorse|rights|cc0"
          r"|creative\s+commons|under\s+(?:the\s+)?(?:terms\s+of\s+the\s+)?(?:expat|mit)\b")
+# Names of licences that go on in the next line with a capital.
+_NAME_GOES_ON = (r"(?:Affero|Apache|Attribution|Commons|Creative|Foundation|Free|General|GNU|Lesser"
+                 r"|Licen[sc]e|MIT|Mozilla|Public|Software|Version)\b")
+_TAG = r"(?i)SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() \t-]+)"
 
 
 def sentences(text: Column) -> Column:
     """The normalised sentences of a text that may belong to a licence."""
     # a sentence ends at a stop before white space and at an empty line; other line
-    # ends within it are blanks if the next line goes on in lower case
-    joined = F.regexp_replace(text, r"[ \t]*\n[ \t/*#;-]*(?=[a-z(\"])", " ")
-    found = F.filter(F.split(joined, r"[.:;!?]+(?=\s|$)|\n"),
+    # ends within it are blanks if the next line goes on in lower case or within a name
+    joined = F.regexp_replace(
+        text, rf"[ \t]*\n[ \t/*#;-]*(?=[a-z(\"]|{_NAME_GOES_ON})", " ")
+    # these stops stand within the notices of licences
+    inside = r"(?<!(?i:License-Identifier|Software Foundation|\bv))"
+    found = F.filter(F.split(joined, inside + r"[.:;!?]+(?=\s|$)|\n"),
                      lambda s: s.rlike(f"(?i){HINTS}"))
     return F.transform(found, lambda s: F.btrim(F.regexp_replace(
         F.lower(s), r"(?<![0-9])\.|\.(?![0-9])|[^\p{L}\p{N}.]+", " "), F.lit(" ")))
@@ -109,11 +116,22 @@ def sentence_id(sentence: Column) -> Column:
                         for case, (name, _) in zip(cases, SENTENCES)])
 
 
+def tagged(text: Column) -> Column:
+    """The licences that SPDX tags name, without exceptions, "only" and "or later"."""
+    names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_TAG), F.lit(1)), lambda x: F.split(
+        F.regexp_replace(x, r"(?i)\s+WITH\s+[^\s()]+|[()]", " "), r"(?i)\s+(?:AND|OR)\s+")))
+    names = F.transform(names, lambda x: F.regexp_extract(x, r"^\s*(\S*)", 1))
+    names = F.transform(names, lambda x: F.regexp_replace(
+        F.regexp_replace(x, r"(?i)(?:-only|-or-later|\+|\.)$", ""),
+        r"^(CC-BY(?:-NC)?(?:-SA)?)-[0-9.]+$", "$1"))
+    return F.filter(names, lambda x: x != "")
+
+
 def licenses(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``sentence_ids`` and ``licenses`` (both arrays) for every row of ``docs``.
 
     ``sentence_ids`` are the known sentences in their order, ``licenses`` the
-    distinct licences by the order of the rules.  A known sentence that no rule
+    distinct licences by the order of the rules; an SPDX tag stands for those it names.  A known sentence that no rule
     uses names no licence.  A missing text has neither.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -122,7 +140,7 @@ def licenses(docs: DataFrame) -> DataFrame:
     known = docs.select("doc_id", F.coalesce(F.filter(F.transform(some, sentence_id),
                                                       lambda x: x.isNotNull()),
                                              F.array().cast("array<string>"))
-                        .alias("sentence_ids"))
+                        .alias("sentence_ids"), text.alias("text"))
     rules = F.array(*[F.struct(F.lit(name).alias("name"),
                                F.lit("".join(f"<{i}>" for i in run)).alias("run"))
                       for name, run in RULES])
@@ -133,5 +151,8 @@ def licenses(docs: DataFrame) -> DataFrame:
         F.struct(F.replace(state["left"], rule["run"], F.lit("|")).alias("left"),
                  F.array_append(state["found"], rule["name"]).alias("found"))).otherwise(state))
     return known.select("doc_id", "sentence_ids", F.when(
-        F.size("sentence_ids") > 0, F.array_distinct(used["found"]))
+        F.size("sentence_ids") > 0, F.array_distinct(F.when(
+            F.array_contains("sentence_ids", "spdx"),
+            F.concat(F.array_remove(used["found"], "SPDX"), tagged(F.col("text"))))
+            .otherwise(used["found"])))
         .otherwise(F.array().cast("array<string>")).alias("licenses"))
