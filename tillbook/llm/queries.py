@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import (bpe, embeddings, languages, licenses, near_duplicates, packing,
-                          personal_data, quality_rules, sharding, toxicity)
+                          personal_data, quality_rules, repetition, sharding, toxicity)
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -89,3 +89,24 @@ def document_tokens(spark: SparkSession, base: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Place of every document's tokens in sequences of 2048."""
     return packing.packed(_documents(spark, base), bpe.tokenizer_file("byte_bpe_50k.json"), 2048)
+
+
+def repetition_in_documents(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods, checksums.
+
+    ``collapsed_sha256`` is of the text that keeps one period of every run.
+    """
+    found = docs.select("doc_id", repetition.periodic_runs(F.col("text")).alias("found"))
+    runs = F.col("found.runs")
+    # exact comparison of length / period; the first of equal ones stays
+    most = F.reduce(runs, runs[0], lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform(runs, lambda run: F.concat(
+        F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (found.select("doc_id", F.size(runs).cast("long").alias("n_runs"),
+                         F.when(F.size(runs) > 0, most).alias("most"),
+                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                         F.sha2("found.collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "most.start", "most.length", "most.period",
+                    F.floor(1000 * F.col("most.length") / F.col("most.period"))
+                    .alias("exponent_milli"), "runs_sha256", "collapsed_sha256"))
