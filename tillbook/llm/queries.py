@@ -1,17 +1,21 @@
 """One ``(spark, base)`` entry point per operator, over whole tables.
 
-``base`` is a folder or store path with ``documents.parquet``, ``labels.parquet`` and
-``embeddings.parquet``.  Texts, spans and ids that an operator returns are reduced to
+``base`` is a folder or store path with the tables as Parquet: ``documents``, ``labels``,
+``embeddings``, ``benchmark`` and ``pages``.  Texts, spans and ids that an operator returns are reduced to
 counts and checksums here, so results are easy to keep and compare.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import (bpe, embeddings, languages, licenses, near_duplicates, packing,
-                          personal_data, quality_rules, repetition, sharding, toxicity)
+                          personal_data, quality_rules, repetition, search, sharding, toxicity,
+                          warc)
+from tillbook.session import checkpoint_root
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -110,3 +114,17 @@ def repetition_in_documents(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_runs", "most.start", "most.length", "most.period",
                     F.floor(1000 * F.col("most.length") / F.col("most.period"))
                     .alias("exponent_milli"), "runs_sha256", "collapsed_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that resemble each benchmark item most, by their terms."""
+    return search.ranked_documents(_documents(spark, base),
+                                   spark.read.parquet(f"{base}/benchmark.parquet"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages into WARC archives in the shared checkpoint folder and read them back."""
+    folder = f"{checkpoint_root(spark)}/tillbook-archives/{uuid.uuid4().hex}"
+    index = warc.write_archives(spark.read.parquet(f"{base}/pages.parquet"), folder)
+    return warc.read_records(index, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
