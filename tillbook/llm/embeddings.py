@@ -75,22 +75,40 @@ def _meetings(frames: Iterator[pd.DataFrame], centres: np.ndarray, blocks: np.nd
               similarity: float):
     """A row for every pair of blocks in which a vector may find a partner."""
     first_block = np.cumsum(blocks) - blocks
+    size = centres.shape[1]
     cell_of_block = np.repeat(np.arange(len(blocks)), blocks)
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-18))
     reach = np.sqrt(2 - 2 * similarity) + 1e-9
     for frame in frames:
         ids = frame["id"].to_numpy(np.int64)
-        near = unit_rows(frame["embedding"], centres.shape[1]) @ centres.T
+        unit = unit_rows(frame["embedding"], size)
+        near = unit @ centres.T
         cell = frame["cell"].to_numpy(np.int64)
         own = first_block[cell] + _block_of(ids, blocks[cell])
         # distance from the border between the own cell and each other one
         border = (near[np.arange(len(ids)), cell][:, None] - near) / apart[cell]
         row, other = np.nonzero((border <= reach)[:, cell_of_block])
+        packed = np.array([vector.tobytes() for vector in unit], object)
         for at in np.array_split(np.arange(len(row)), len(row) // 20_000 + 1):
             yield pd.DataFrame({
                 "i": np.minimum(own[row[at]], other[at]), "j": np.maximum(own[row[at]], other[at]),
                 "own": own[row[at]], "id": ids[row[at]], "copies": frame["copies"].array[row[at]],
-                "embedding": frame["embedding"].array[row[at]]})
+                "unit": packed[row[at]]})
+
+
+def linked_rows(a: np.ndarray, b: np.ndarray,
+                similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of ``a`` and ``b`` whose product is at least ``similarity``, part by part.
+
+    Single precision finds the rows that may have a partner; double precision decides.
+    """
+    rough_a, rough_b = a.astype(np.float32), b.astype(np.float32).T
+    for start in range(0, len(a), 256):
+        rough = rough_a[start:start + 256] @ rough_b
+        rows = start + np.flatnonzero(rough.max(axis=1, initial=-1) >= similarity - 1e-4)
+        if len(rows):
+            row, column = np.nonzero(a[rows] @ b.T >= similarity)
+            yield rows[row], column
 
 
 def _compare(frame: pd.DataFrame, similarity: float, size: int) -> pd.DataFrame:
@@ -101,27 +119,25 @@ def _compare(frame: pd.DataFrame, similarity: float, size: int) -> pd.DataFrame:
     same = frame["i"].iat[0] == frame["j"].iat[0]
     nodes = left if same else pd.concat([left, right])
     ids, copies = nodes["id"].to_numpy(np.int64), nodes["copies"].to_numpy(np.int64)
-    a, b = unit_rows(left["embedding"], size), unit_rows(right["embedding"], size)
-    found_a, found_b = [], []
-    for start in range(0, len(a), 256):
-        row, column = np.nonzero(a[start:start + 256] @ b.T >= similarity)
-        found_a.append((row + start).astype(np.int32))
-        found_b.append((column + (0 if same else len(a))).astype(np.int32))
-    x = np.concatenate(found_a) if found_a else np.zeros(0, np.int32)
-    y = np.concatenate(found_b) if found_b else np.zeros(0, np.int32)
-    x, y = x[x != y], y[x != y]
-    links = np.bincount(x, copies[y], len(ids))
-    if not same:
-        links += np.bincount(y, copies[x], len(ids))
+    a, b = (np.frombuffer(b"".join(side["unit"])).reshape(-1, size) for side in (left, right))
+    links, every = np.zeros(len(ids)), np.arange(len(ids))
+    label = every
+    for x, y in linked_rows(a, b, similarity):
+        y = y if same else y + len(a)
+        x, y = x[x != y], y[x != y]
+        links += np.bincount(x, copies[y], len(ids))
+        if not same:
+            links += np.bincount(y, copies[x], len(ids))
+        # what was connected before stays so through its label; no pairs are kept
+        label = connected_links(np.append(every, x), np.append(label, y), len(ids))
     linked = links > 0
-    label = connected_links(x, y, len(ids))
     return pd.DataFrame({"id": ids[linked], "links": links[linked].astype(np.int64),
                          "other": ids[label[linked]]})
 
 
-def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, cell_size: int = 1024,
+def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, cell_size: int = 8192,
                            max_cells: int = 256, sample: int = 20_000,
-                           block: int = 2048) -> DataFrame:
+                           block: int = 8192) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
     Vectors are linked if their cosine, in double precision, is at least
@@ -160,7 +176,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, cell_siz
     # at most max_cells rows
     held = {r["cell"]: r["count"] for r in celled.groupBy("cell").count().collect()}
     blocks = np.array([-(-held.get(cell, 0) // block) or 1 for cell in range(len(centres))])
-    kind = ("i long, j long, own long, id long, copies long, embedding array<double>")
+    kind = ("i long, j long, own long, id long, copies long, unit binary")
     met = (celled.select("id", "copies", "cell", "embedding")
            .mapInPandas(lambda frames: _meetings(frames, centres, blocks, similarity), kind))
     found = materialized(met.groupBy("i", "j").applyInPandas(
