@@ -33,10 +33,11 @@ END = b"\0\0\0\0"
 Pattern = tuple[tuple[int, ...], int]
 
 
-def fillings(count: list[int], room: int, looked_at: int) -> list[tuple[int, tuple[int, ...]]]:
+def fillings(count: list[int], room: int,
+             looked_at: int | None) -> list[tuple[int, tuple[int, ...]]]:
     """Undominated ways to fill ``room`` with the lengths in stock, with their waste, best first.
 
-    Ends at a filling without waste, or after ``looked_at`` of them.
+    Ends at a filling without waste, or after ``looked_at`` of them (None: after the last).
     """
     stock = [length for length in range(1, min(room, len(count) - 1) + 1) if count[length]]
     if not stock:
@@ -51,7 +52,7 @@ def fillings(count: list[int], room: int, looked_at: int) -> list[tuple[int, tup
     # each level holds the next length to try there
     levels = [below[room]]
     free = room
-    while levels and len(found) < looked_at:
+    while levels and (looked_at is None or len(found) < looked_at):
         length = levels[-1]
         while length and not left[length]:
             length = below[length - 1]
@@ -81,13 +82,17 @@ def fillings(count: list[int], room: int, looked_at: int) -> list[tuple[int, tup
     return sorted(found) or [(room, ())]
 
 
-def complete_bins(count: dict[int, int], size: int, looked_at: int = 200,
-                  steps: int = 20_000) -> list[Pattern]:
+def complete_bins(count: dict[int, int], size: int, looked_at: int | None = 200,
+                  steps: int | None = 20_000) -> list[Pattern]:
     """Patterns that hold ``count`` pieces of each length in as few sequences as found.
 
-    ``steps`` bounds the sequences of patterns that are tried after the first plan;
-    within it, the plan is the best there is among undominated fillings.
+    Two limits keep the search short: ``looked_at`` bounds the fillings that are weighed
+    around one piece, ``steps`` the sequences of patterns that are tried after the first
+    plan.  All pieces are packed in any case, but the plan is only sure to be the best
+    among undominated fillings if both are None, or if it has no more sequences than the
+    tokens need.
     """
+    steps = float("inf") if steps is None else steps
     stock = [count.get(length, 0) for length in range(size + 1)]
     total = sum(length * n for length, n in enumerate(stock))
     fewest = -(-total // size)

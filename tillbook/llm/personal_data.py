@@ -5,8 +5,9 @@ them too: if it is met again and again beside one person's address and hardly
 anywhere else, a reader can tell the person from the word alone.  The corpus shows
 how strongly: the pointwise mutual information of word and entity, as a share of the
 information that the entity itself holds.  All counts are of different texts, so copies
-of a text prove nothing, and they are smoothed, as most entities are rare.  Words above a first share are replaced by
-their kind, words above a second one are removed, wherever they occur.
+of a text prove nothing, and they are smoothed, as most entities are rare.  Words above
+a first share are replaced by their kind, words above a second one are removed, wherever
+they occur.
 """
 
 from __future__ import annotations
@@ -180,15 +181,16 @@ def _term_places(frames: Iterator[pd.DataFrame], wanted: np.ndarray):
 
 
 def personal_data(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9,
-                  support: int = 3) -> DataFrame:
+                  support: int = 3, certain: float = 0.5) -> DataFrame:
     """``doc_id``, ``key``, ``spans`` and ``terms`` for every row of ``docs``.
 
     ``spans`` are personal data by their form (kind, start, end).  ``terms`` are all
     occurrences, in any text, of words that disclose at least the share ``generalise``
     of an entity.  How often the entity is met where a word occurs is smoothed towards
     how often it is met in all texts; both weigh the same if they stand together in
-    ``support`` texts.  ``remove`` is the share from which
-    :func:`redacted` leaves nothing of a word.
+    ``support`` texts.  A word must also leave little to guess: the entity stands beside
+    it in the part ``certain`` of its texts at least, however large the corpus.
+    ``remove`` is the share from which :func:`redacted` leaves nothing of a word.
 
     ``key`` tells different rows apart; rows that repeat id and text share it.  A missing
     text counts as an empty one.
@@ -220,7 +222,9 @@ def personal_data(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9,
     met = weight * F.col("both") / F.col("term_texts") + (1 - weight) * chance
     share = F.log2(met / chance) / F.nullif(-F.log2(chance), F.lit(0.0))
     told = materialized(
-        pairs.join(held, "entity").join(terms, "term").select("term", share.alias("share"))
+        pairs.join(held, "entity").join(terms, "term")
+        .where(F.col("both") >= certain * F.col("term_texts"))
+        .select("term", share.alias("share"))
         .where(F.col("share") >= generalise).groupBy("term").agg(F.max("share").alias("share")),
         "disclosing-terms")
     disclosing = _buckets(told)

@@ -105,14 +105,12 @@ def _word_counts(frames: Iterator[pd.DataFrame]):
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = 3, max_labelled: int = 20_000,
-                 max_words: int = 5_000, min_texts: int = 2,
-                 certainty: float = 3.0, penalty: float = 1e-4) -> SeverityModel:
+                 min_texts: int = 2, certainty: float = 3.0, penalty: float = 1e-4) -> SeverityModel:
     """Fit the model on ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``docs``.
 
     At most ``max_labelled`` labelled rows are used, chosen by a hash of their id.
-    The words are the ``max_words`` in at least ``min_texts`` of these texts that tell
-    most surely of a toxic text: their log odds are at least ``certainty`` standard errors
-    above 0.  Words typical of clean texts are left out, so much clean text around an
+    The words are all those in at least ``min_texts`` of these texts that surely tell of a
+    toxic text: their log odds are at least ``certainty`` standard errors above 0.  Words typical of clean texts are left out, so much clean text around an
     insult does not excuse it.
 
     The labels only say whether a text is toxic.  Toxic texts get a grade from 1
@@ -138,8 +136,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = 3, max_labell
     told = (texts.mapInPandas(_word_counts, "word long, toxic long, other long")
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
             .where(F.col("toxic") + F.col("other") >= min_texts)
-            .select("word", odds.alias("odds"), (odds / spread).alias("z")).where(F.col("z") >= certainty)
-            .orderBy(F.desc("z"), "word").limit(max_words).toPandas())
+            .select("word", odds.alias("odds"), (odds / spread).alias("z"))
+            .where(F.col("z") >= certainty).toPandas())
     told["word"] = told["word"].to_numpy(np.int64).view(np.uint64)
     told = told.sort_values("word")
     words = told["word"].to_numpy()
