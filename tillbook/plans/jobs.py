@@ -146,14 +146,12 @@ FACT_TABLE = "sales_fact"
 
 
 def write_fact(store: TableStore, fact: DataFrame, name: str = FACT_TABLE) -> DataFrame:
-    """Write the shipped-line fact partitioned by order month; returns it in fact column order.
+    """Write the shipped-line fact, its months kept together, and return it.
 
-    Month partitions let time-bounded reports read only the months they need.
+    Reports over a range of time can then skip the files of other months.
     """
-    fact = fact.select(*cleaning.FACT_COLUMNS)
-    store.write(fact, name, partition_by=["month"],
-                validate=key_check(["order_id", "item_id"], name))
-    return read_fact(store, name)
+    return store.write(fact.select(*cleaning.FACT_COLUMNS), name, cluster_by="month",
+                       validate=key_check(["order_id", "item_id"], name))
 
 
 def read_fact(store: TableStore, name: str = FACT_TABLE) -> DataFrame:
@@ -203,54 +201,17 @@ def backup_and_reload(store: TableStore, fresh_orders: DataFrame, run_id: str,
                         validate=key_check(["order_id"], table))
 
 
-# Width of the order-id ranges the merged clean tables are kept in.  Ids grow with
-# time and corrections concern recent orders, so a batch touches few ranges.
-ORDER_RANGE_WIDTH = 1 << 20
-
-
 def merge_latest(store: TableStore, table: str, batch: DataFrame, keys: list[str],
-                 version_col: str = "loaded_at", range_key: str = "order_id",
-                 range_width: int = ORDER_RANGE_WIDTH) -> DataFrame:
+                 version_col: str = "loaded_at") -> DataFrame:
     """Merge ``batch`` into ``table``: per key, the row with the latest version wins.
 
     ``batch`` must already have the table's columns and types.  Replaying the
     same batch gives the same table, and an older version arriving after a
     newer one changes nothing.
-
-    The table is kept in ranges of ``range_key`` (part of ``keys``), each
-    ``range_width`` ids wide.  The first merge rewrites the table into ranges and
-    stores their width with it; later merges read only the ranges the batch
-    touches and replace just those.
-    """
-    check = key_check(keys, table)
-    version = store.version(table)
-    if version.range_key is None:
-        current = store.read(table)
-    else:
-        range_key, range_width = version.range_key, version.range_width
-        current = store.read(table, parts=_ranges(batch, range_key, range_width))
-    rows = batch.select(*current.columns)
-    merged = latest_version(current.unionByName(rows), keys, version_col)
-    store.write_ranges(merged, table, range_key, range_width, validate=check)
-    return store.read(table)
-
-
-def _ranges(rows: DataFrame, key: str, width: int) -> list[int]:
-    """The ranges of ``key`` that ``rows`` touch; no more than the table has ranges."""
-    span = F.expr(f"`{key}` div {int(width)}").alias("r")
-    return [row["r"] for row in rows.select(span).where("r is not null").distinct().collect()]
-
-
-def read_for_keys(store: TableStore, table: str, keys: DataFrame) -> DataFrame:
-    """Table ``table`` cut to the ranges that hold the range key's values in ``keys``.
-
-    The result holds every row of those keys (and others of the same ranges), so
-    callers still join on the keys.  A table that is not kept in ranges is read whole.
     """
-    version = store.version(table)
-    if version.range_key is None:
-        return store.read(table)
-    return store.read(table, parts=_ranges(keys, version.range_key, version.range_width))
+    current = store.read(table)
+    merged = latest_version(current.unionByName(batch.select(*current.columns)), keys, version_col)
+    return store.write(merged, table, validate=key_check(keys, table))
 
 
 def merge_orders(store: TableStore, batch: DataFrame,
@@ -269,8 +230,7 @@ def merge_order_items(store: TableStore, batch: DataFrame, batch_id: str,
     replaying a batch replaces its own quarantine rows instead of adding more.
     """
     has_key = F.col("order_id").isNotNull() & F.col("item_id").isNotNull()
-    rejected = batch.where(~has_key).withColumn("batch_id", F.lit(batch_id))
-    store.write_part(rejected, quarantine, batch_id)
+    store.replace_rows(quarantine, batch.where(~has_key), "batch_id", batch_id)
     rows = cleaning.typed_order_lines(batch.where(has_key))
     return merge_latest(store, table, rows, ["order_id", "item_id"])
 

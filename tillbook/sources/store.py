@@ -1,13 +1,11 @@
-"""Parquet tables whose versions are published by one small manifest file.
+"""Parquet tables that are replaced whole, one folder per version.
 
-Parquet folders cannot be updated in place.  :class:`TableStore` writes new rows to
-a folder of their own and then publishes a manifest that names all folders of the
-table's new version, its schema and its layout.  The manifest appears by one rename,
-so a reader sees the version before or the one after, also if a job stops at any
-moment; a stopped job only leaves a folder that no manifest names.
+A version of a table is an ordinary Parquet folder.  It is written under a temporary
+name, validated if asked for, and gets its number by one rename.  Readers take the
+highest number, so they see the version before or the one after, also if a job stops
+at any moment; a stopped job only leaves a folder under a temporary name.
 
-Nothing is deleted: earlier manifests and their folders stay.  To free space, remove
-the folders that no manifest you want to keep names.
+Nothing is deleted: to free space, remove the folders of earlier versions.
 
 Tables live under a root folder on shared storage (HDFS, object store or a network
 file system) that every executor can reach.
@@ -15,10 +13,7 @@ file system) that every executor can reach.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import uuid
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,22 +21,10 @@ from pyspark.sql import types as T
 
 from tillbook.session import checkpoint_root
 
-# Folder column of tables kept in key ranges, so a merge rewrites only the ranges it touches.
-RANGE_COLUMN = "key_range"
 # Session setting naming the folder under which jobs keep their tables.
 WAREHOUSE_CONF = "tillbook.warehouse"
 
 
-@dataclass(frozen=True)
-class Version:
-    """One version of a table: its schema, its folders by part, and its range layout."""
-
-    schema: dict
-    parts: dict[str, str] = field(default_factory=dict)
-    range_key: str | None = None
-    range_width: int | None = None
-
-
 class TableStore:
     """Named Parquet tables under ``root``."""
 
@@ -71,12 +54,6 @@ class TableStore:
     def _fs(self, path: str):
         return self._hpath(path).getFileSystem(self._conf)
 
-    def _names(self, folder: str) -> list[str]:
-        fs = self._fs(folder)
-        if not fs.exists(self._hpath(folder)):
-            return []
-        return [status.getPath().getName() for status in fs.listStatus(self._hpath(folder))]
-
     def marker_exists(self, name: str) -> bool:
         path = f"{self.root}/_markers/{name}"
         return bool(self._fs(path).exists(self._hpath(path)))
@@ -87,138 +64,93 @@ class TableStore:
         self._fs(path).create(self._hpath(path), True).close()
 
     # -- versions ------------------------------------------------------------
-    def _manifests(self, name: str) -> list[str]:
-        return sorted(n for n in self._names(f"{self.path(name)}/_manifests")
-                      if n.endswith(".json") and not n.startswith("."))
-
-    def version(self, name: str) -> Version | None:
-        """The newest published version of table ``name``."""
-        manifests = self._manifests(name)
-        if not manifests:
-            return None
-        path = f"{self.path(name)}/_manifests/{manifests[-1]}"
-        stream = self._fs(path).open(self._hpath(path))
-        try:
-            text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return Version(**json.loads(text))
-
-    def _publish(self, name: str, version: Version) -> None:
-        folder = f"{self.path(name)}/_manifests"
-        number = int(self._manifests(name)[-1].split(".")[0]) + 1 if self._manifests(name) else 1
-        fs = self._fs(folder)
-        written = self._hpath(f"{folder}/.{uuid.uuid4().hex}")
-        stream = fs.create(written, False)
-        stream.write(bytearray(json.dumps(asdict(version)).encode()))
-        stream.close()
-        target = self._hpath(f"{folder}/{number:012d}.json")
-        if fs.exists(target) or not fs.rename(written, target):
+    def version(self, name: str) -> int:
+        """Number of the current version of table ``name``; 0 if it has none."""
+        folder = self._hpath(self.path(name))
+        fs = self._fs(self.path(name))
+        if not fs.exists(folder):
+            return 0
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return max((int(n) for n in names if n.isdigit()), default=0)
+
+    def _publish(self, name: str, written: str) -> None:
+        """Give the folder ``written`` the next version number of table ``name``."""
+        target = f"{self.path(name)}/{self.version(name) + 1:012d}"
+        fs = self._fs(target)
+        if fs.exists(self._hpath(target)) or not fs.rename(self._hpath(written),
+                                                           self._hpath(target)):
             raise RuntimeError(f"another job has published a version of {name} meanwhile")
 
     def exists(self, name: str) -> bool:
         """True when a version of ``name`` has been published."""
-        return bool(self._manifests(name))
+        return self.version(name) > 0
 
     # -- reading and writing -------------------------------------------------
-    def read(self, name: str, parts: list | None = None) -> DataFrame:
-        """Current version of table ``name``, or only the given ``parts`` of it."""
+    def read(self, name: str) -> DataFrame:
+        """Current version of table ``name``."""
         version = self.version(name)
-        if version is None:
+        if not version:
             raise ValueError(f"{self.path(name)} has no published version")
-        return self._open(version, parts)
-
-    def _open(self, version: Version, parts: list | None = None) -> DataFrame:
-        schema = T.StructType.fromJson(version.schema)
-        wanted = None if parts is None else {str(part) for part in parts}
-        paths = [path for part, path in version.parts.items() if wanted is None or part in wanted]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
-
-    def _written(self, df: DataFrame, name: str, partition_by: list[str] | None,
-                 validate) -> str:
-        """Write ``df`` to a new folder of table ``name`` that no manifest names yet."""
-        folder = f"{self.path(name)}/data-{uuid.uuid4().hex}"
-        if partition_by:
-            # rows of a folder come together, so that each gets few files
-            df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
-        else:
-            df.write.parquet(folder)
-        if validate is not None:
-            validate(self._open(Version(json.loads(df.schema.json()), {"": folder})))
-        return folder
+        return self.spark.read.parquet(f"{self.path(name)}/{version:012d}")
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+    def write(self, df: DataFrame, name: str, cluster_by: str | None = None,
               validate=None) -> DataFrame:
         """Write ``df`` as the new version of table ``name`` and return it read back.
 
-        ``validate``, if given, is called with the written rows before they are
-        published; it should raise to keep the current version.
+        Rows are kept together by ``cluster_by``, if given, so that a filter on it skips
+        most files.  ``validate``, if given, is called with the written rows before they
+        are published; it should raise to keep the current version.
         """
-        folder = self._written(df, name, partition_by, validate)
-        self._publish(name, Version(json.loads(df.schema.json()), {"": folder}))
+        written = f"{self.path(name)}/new-{uuid.uuid4().hex}"
+        if cluster_by:
+            df = df.hint("rebalance", cluster_by).sortWithinPartitions(cluster_by)
+        df.write.parquet(written)
+        if validate is not None:
+            validate(self.spark.read.parquet(written))
+        self._publish(name, written)
         return self.read(name)
 
-    def write_part(self, df: DataFrame, name: str, part: str) -> None:
-        """Add ``df`` to table ``name`` as ``part``, in place of an earlier part of that name."""
-        version = self.version(name) or Version(json.loads(df.schema.json()))
-        folder = self._written(df.select(*T.StructType.fromJson(version.schema).names), name,
-                               None, None)
-        self._publish(name, Version(**asdict(version) | {"parts": version.parts | {part: folder}}))
-
-    def write_ranges(self, df: DataFrame, name: str, key: str, width: int, validate=None) -> None:
-        """Replace the ranges of ``key``, each ``width`` wide, that ``df`` has rows in.
-
-        ``df`` holds everything that these ranges shall hold.  A table that is not
-        kept in such ranges yet is replaced as a whole.
-        """
-        ranged = df.withColumn(RANGE_COLUMN, F.expr(f"`{key}` div {int(width)}"))
-        folder = self._written(ranged, name, [RANGE_COLUMN], validate)
-        version = self.version(name)
-        same = version is not None and (version.range_key, version.range_width) == (key, width)
-        parts = {n.split("=")[1]: f"{folder}/{n}" for n in self._names(folder)
-                 if n.startswith(f"{RANGE_COLUMN}=")}
-        self._publish(name, Version(json.loads(df.schema.json()),
-                                    (version.parts if same else {}) | parts, key, width))
-
-    def fingerprint(self, df: DataFrame) -> str:
-        """Short digest of the files ``df`` reads (paths, sizes, modification times).
-
-        Two runs over unchanged inputs get the same digest, so a job can tell a
-        restart of the same run from a run over new data.
-        """
-        parts = []
-        for f in sorted(df.inputFiles()):
-            status = self._fs(f).getFileStatus(self._hpath(f))
-            parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
-        return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
-
     def write_if_missing(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as ``name`` unless a complete version already exists."""
-        if not self.exists(name):
-            self.write(df, name)
-        return self.read(name)
+        return self.read(name) if self.exists(name) else self.write(df, name)
 
     def snapshot(self, src: str, dst: str) -> DataFrame:
-        """Keep the current version of ``src`` as ``dst``, whatever happens to ``src`` later.
-
-        The folders of a version never change, so the new table names the same ones.
-        """
-        self._publish(dst, self.version(src))
-        return self.read(dst)
+        """Copy the current version of ``src`` to ``dst``."""
+        return self.write(self.read(src), dst)
 
     def create_like(self, schema: T.StructType, name: str) -> DataFrame:
         """Create (or replace) ``name`` as an empty table with ``schema``."""
-        self._publish(name, Version(json.loads(schema.json())))
-        return self.read(name)
+        return self.write(self.spark.createDataFrame([], schema), name)
 
     def insert_into(self, name: str, df: DataFrame) -> DataFrame:
         """Append the rows of ``df`` to ``name``, matching columns by position."""
-        schema = self.read(name).schema
-        if len(schema) != len(df.columns):
+        table = self.read(name)
+        if len(table.columns) != len(df.columns):
             raise ValueError(f"{name}: insert has {len(df.columns)} columns, "
-                             f"table has {len(schema)}")
-        self.write_part(df.select([df[c].cast(f.dataType).alias(f.name)
-                                   for c, f in zip(df.columns, schema)]), name, uuid.uuid4().hex)
-        return self.read(name)
+                             f"table has {len(table.columns)}")
+        return self.write(table.unionByName(df.select(
+            [df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, table.schema)])), name)
+
+    def replace_rows(self, name: str, df: DataFrame, column: str, value: str) -> DataFrame:
+        """Put ``df`` in place of the rows of ``name`` with this ``value`` in ``column``.
+
+        Replaying a batch named by ``value`` therefore adds no row twice.
+        """
+        df = df.withColumn(column, F.lit(value))
+        if self.exists(name):
+            others = self.read(name).where(~F.col(column).eqNullSafe(F.lit(value)))
+            df = others.unionByName(df)
+        return self.write(df, name)
+
+    def fingerprint(self, df: DataFrame) -> str:
+        """Digest of the files ``df`` reads (paths, sizes, modification times).
+
+        Two runs over unchanged inputs get the same digest, so a job can tell a
+        restart of the same run from a run over new data.
+        """
+        files = df.select("_metadata.file_path", "_metadata.file_size",
+                          "_metadata.file_modification_time").distinct()
+        one = F.xxhash64(*files.columns)
+        found = files.agg(F.count("*"), F.coalesce(F.bit_xor(one), F.lit(0)),
+                          F.coalesce(F.sum(F.hash(*files.columns)), F.lit(0))).first()
+        return "-".join(f"{part & (1 << 64) - 1:x}" for part in found)
