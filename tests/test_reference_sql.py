@@ -30,7 +30,7 @@ PAIRS = {name: getattr(reference_sql, name.upper())
              "monthly_leaders", "employee_running_total", "employee_monthly_change",
              "staff_hierarchy_revenue", "store_basket_size", "inactive_staff_sales",
              "customer_repeat_interval", "store_discount_share",
-             "product_reorder_rate",
+             "product_reorder_rate", "sales_pivot", "customer_rfm_scores", "foreign_key_audit",
          ]}
 PAIRS["sales_fact"] = reference_sql.SALES_FACT
 

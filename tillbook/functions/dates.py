@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 MONTH_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
 
+# ISO time text: date, one blank, hours and minutes, and seconds if any.
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d)(?::([0-5]\d))?\z"
+
+
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -45,3 +49,14 @@ def parse_month_first(col: str | Column) -> Column:
         text.rlike(MONTH_FIRST_PATTERN),
         F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
     )
+
+
+def parse_iso(col: str | Column) -> Column:
+    """Parse ``YYYY-MM-DD HH:MM`` or ``YYYY-MM-DD HH:MM:SS`` text to ``timestamp_ntz``.
+
+    Any other text, or a date or time that doesn't exist, gives NULL.
+    """
+    text = _c(col)
+    parts = [F.regexp_extract(text, ISO_PATTERN, i).try_cast("int") for i in range(1, 7)]
+    return F.when(text.rlike(ISO_PATTERN),
+                  F.try_make_timestamp_ntz(*parts[:5], F.coalesce(parts[5], F.lit(0))))

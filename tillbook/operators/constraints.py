@@ -27,6 +27,11 @@ def key_violations(df: DataFrame, keys: list[str], count_col: str = "row_count")
               .where(any_null | (F.col(count_col) > 1)))
 
 
+def breaks_not_null(col: str, as_type: str | None = None) -> Column:
+    """True where ``col`` is NULL, or cannot be converted to ``as_type`` if that is given."""
+    return (F.col(col) if as_type is None else F.col(col).try_cast(as_type)).isNull()
+
+
 def not_null_violations(df: DataFrame, cols: list[str], as_type: str | None = None) -> DataFrame:
     """Rows with a NULL in any of ``cols``.
 
@@ -34,9 +39,7 @@ def not_null_violations(df: DataFrame, cols: list[str], as_type: str | None = No
     that type (unreadable text, out of range) also violates, as it would when
     the column is narrowed to ``as_type NOT NULL``.
     """
-    if as_type is None:
-        return df.where(reduce(or_, [F.col(c).isNull() for c in cols]))
-    return df.where(reduce(or_, [F.col(c).try_cast(as_type).isNull() for c in cols]))
+    return df.where(reduce(or_, [breaks_not_null(c, as_type) for c in cols]))
 
 
 def length_violations(df: DataFrame, col: str, max_len: int = 20) -> DataFrame:

@@ -19,6 +19,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def top_n_per_group(df: DataFrame, group: list[str], value: str, n: int,
@@ -120,3 +121,30 @@ def ranged_cumulative(df: DataFrame, group: list[str], order: str, out: str,
         result = F.when(F.col("_local").isNull(), F.col("_offset")).otherwise(
             F.col("_local") + offset)
     return joined.select(*df.columns, result.alias(out))
+
+
+def count_below(df: DataFrame, value: str, out: str, ranges: int = 256) -> DataFrame:
+    """Add ``out``: the number of rows whose ``value`` is smaller than the row's own.
+
+    It is a rank over all rows without sorting them in one task.  Rows are first counted
+    per value.  Approximate quantiles cut the values into ``ranges``; counts are summed
+    up within each range, and the rows of all lower ranges are added.  The cuts only
+    spread the work: the result is exact wherever they lie.  Rows without a value are
+    left out.
+    """
+    steps = [i / ranges for i in range(1, ranges)]
+    cuts = sorted(set(df.agg(F.percentile_approx(value, steps, 100 * ranges)).first()[0] or []))
+    kind = df.schema[value].dataType
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_n")).withColumn(
+        "_range", F.size(F.filter(F.array(*map(F.lit, cuts)).cast(T.ArrayType(kind)),
+                                  lambda cut: cut < F.col(value))))
+    # at most ``ranges`` rows
+    totals, below = {r["_range"]: r["n"] for r in counts.groupBy("_range").agg(
+        F.sum("_n").alias("n")).collect()}, [0]
+    for i in range(len(cuts)):
+        below.append(below[-1] + totals.get(i, 0))
+    before = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.select(F.col(value).alias("_of"), (
+        F.coalesce(F.sum("_n").over(before), F.lit(0))
+        + F.element_at(F.array(*map(F.lit, below)), F.col("_range") + 1)).cast("long").alias(out))
+    return df.join(ranked, F.col(value) == F.col("_of")).drop("_of")

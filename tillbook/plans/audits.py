@@ -81,3 +81,45 @@ def orphan_order_lines(lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Clean lines whose order_id never occurs among the orders."""
     return (lines.join(shop_orders.select("order_id"), "order_id", "left_anti")
             .select("order_id", "item_id", "product_id", "quantity", "list_price", "discount"))
+
+
+# References between the raw retail tables: child table and column, and the parent table.
+REFERENCES = (
+    ("order_items", "order_id", "shop_orders"), ("order_items", "product_id", "products"),
+    ("stocks", "product_id", "products"), ("stocks", "store_id", "stores"),
+    ("shop_orders", "customer_id", "customers"), ("shop_orders", "store_id", "stores"),
+    ("shop_orders", "staff_id", "staffs"), ("staffs", "store_id", "stores"),
+    ("staffs", "manager_id", "staffs"), ("products", "brand_id", "brands"),
+    ("products", "category_id", "categories"))
+
+
+def foreign_key_audit(raw: dict[str, DataFrame]) -> DataFrame:
+    """Per reference: rows, rows without a value, and rows and values that no parent row has.
+
+    Each child table is read once for all its references.  Their values are counted
+    first, so the join with the parents' ids handles every value once, not every row.
+    """
+    counted, parents = [], []
+    for child in dict.fromkeys(child for child, _, _ in REFERENCES):
+        refs = [F.struct(F.lit(i).alias("ref"), F.lit(parent).alias("parent"),
+                         F.col(column).cast("long").alias("value"))
+                for i, (table, column, parent) in enumerate(REFERENCES) if table == child]
+        counted.append(raw[child].select(F.inline(F.array(*refs)))
+                       .groupBy("ref", "parent", "value").agg(F.count("*").alias("n")))
+    for parent in dict.fromkeys(parent for _, _, parent in REFERENCES):
+        parents.append(raw[parent].select(F.lit(parent).alias("parent"), F.col(
+            SINGLE_KEYS[parent]).cast("long").alias("value")).distinct()
+            .withColumn("known", F.lit(True)))
+    values = reduce(DataFrame.unionByName, counted).join(
+        reduce(DataFrame.unionByName, parents), ["parent", "value"], "left")
+    orphan = F.col("value").isNotNull() & F.col("known").isNull()
+    found = values.groupBy("ref").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_rows"),
+        F.sum(F.when(orphan, F.col("n"))).alias("orphan_rows"), F.count_if(orphan).alias("orphan_values"))
+    every = raw["stores"].sparkSession.createDataFrame(
+        [(i, *reference) for i, reference in enumerate(REFERENCES)],
+        "ref int, child_table string, child_column string, parent_table string")
+    return every.join(found, "ref", "left").select(
+        "child_table", "child_column", "parent_table",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+          for c in ("row_count", "null_rows", "orphan_rows", "orphan_values")])

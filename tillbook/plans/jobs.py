@@ -165,7 +165,7 @@ def sales_fact_build(spark: SparkSession, base: str, store: TableStore | None =
     fact = cleaning.shipped_lines(
         cleaning.clean_orders(read_raw(spark, base, "shop_orders")),
         cleaning.clean_order_items(read_raw(spark, base, "order_items")),
-        cleaning.clean_products(read_raw(spark, base, "products")))
+        cleaning.clean_keyed(read_raw(spark, base, "products"), ["product_id"]))
     return write_fact(store, fact)
 
 
@@ -327,7 +327,9 @@ def retail_report_run(spark: SparkSession, base: str,
     if not store.marker_exists(f"ingest-{run_id}"):
         retail_ingest(spark, base, store)
         store.set_marker(f"ingest-{run_id}")
-    tables = clean_retail_tables(store)
+    # a product counts whatever its price, so names and categories come from all of them
+    tables = clean_retail_tables(store) | {
+        "products": cleaning.clean_keyed(raw["products"], ["product_id"])}
     fact = cleaning.shipped_lines(tables["shop_orders"], tables["order_items"],
                                   tables["products"]).select(*cleaning.FACT_COLUMNS)
     if not store.marker_exists(f"fact-{run_id}"):

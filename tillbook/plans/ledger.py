@@ -14,8 +14,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_of, parse_month_first
+from tillbook.functions.dates import month_of, parse_iso, parse_month_first
 from tillbook.functions.money import money_overflows, try_money
+from tillbook.operators.retype import update_column
 from tillbook.operators.windows import change_from_previous, leaders_per_group, running_sum
 
 EMP = ["emp_id", "emp_name"]
@@ -58,6 +59,25 @@ def clean_ledger(raw: DataFrame) -> DataFrame:
     return clean_ledger_split(raw)[0]
 
 
+def repairs(quarantine: DataFrame) -> DataFrame:
+    """Quarantined ledger rows with the values that can still be read from them.
+
+    ``sale_ts`` also understands ISO text; ``amount`` is NULL where it doesn't fit.  A row
+    is ``repaired`` if it has a sale time and its amount, if any, fits.
+    """
+    return (quarantine
+            .withColumn("sale_ts", F.coalesce(parse_month_first("sale_date"), parse_iso("sale_date")))
+            .withColumn("amount", try_money("sale_amount"))
+            .withColumn("repaired", F.col("sale_ts").isNotNull() & ~money_overflows("sale_amount")))
+
+
+def with_iso_dates(raw: DataFrame) -> DataFrame:
+    """Raw ledger rows whose readable sale dates are ISO text; the others stay as they are."""
+    read = F.coalesce(parse_month_first("sale_date"), parse_iso("sale_date"))
+    return update_column(raw, "sale_date", F.coalesce(
+        F.date_format(read, "yyyy-MM-dd HH:mm:ss"), "sale_date"))
+
+
 def parse_failures(raw: DataFrame) -> DataFrame:
     """Raw rows whose sale time text is present but unreadable."""
     return (_parsed(raw).where(F.col("sale_date").isNotNull() & F.col("_ts").isNull())

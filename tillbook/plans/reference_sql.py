@@ -35,6 +35,9 @@ WITH clean_orders AS (
                        HAVING count(*) = 1
                           AND bool_and(list_price IS NULL
                                        OR TRY_CAST(list_price AS DECIMAL(10,2)) IS NOT NULL))
+), catalogue AS (
+  SELECT * FROM distinct_products WHERE product_id IN (
+    SELECT product_id FROM distinct_products GROUP BY product_id HAVING count(*) = 1)
 ), distinct_stocks AS (SELECT DISTINCT * FROM stocks
 ), clean_stocks AS (
   SELECT * FROM distinct_stocks d
@@ -47,7 +50,7 @@ WITH clean_orders AS (
          o.customer_id, o.store_id, o.staff_id, o.order_date, o.shipped_date,
          strftime(o.order_date, '%Y-%m') AS month, p.category_id, p.brand_id
   FROM clean_items i JOIN clean_orders o ON i.order_id = o.order_id
-  LEFT JOIN clean_products p ON i.product_id = p.product_id
+  LEFT JOIN catalogue p ON i.product_id = p.product_id
   WHERE o.shipped_date IS NOT NULL
 )
 """
@@ -85,7 +88,7 @@ STORE_REVENUE = _RETAIL + "SELECT store_id, sum(net) AS revenue FROM fact GROUP
 STORE_TOP_PRODUCTS = _RETAIL + """
 , units AS (
   SELECT f.store_id, f.product_id, p.product_name, sum(f.quantity) AS units
-  FROM fact f JOIN clean_products p ON f.product_id = p.product_id
+  FROM fact f JOIN catalogue p ON f.product_id = p.product_id
   GROUP BY f.store_id, f.product_id, p.product_name
 )
 SELECT * FROM (
@@ -95,7 +98,7 @@ WHERE ranking <= 3
 PRODUCT_ORDER_SEQUENCE = _RETAIL + """
 SELECT f.store_id, f.order_id, f.product_id, p.product_name, f.quantity,
        dense_rank() OVER (PARTITION BY f.store_id, f.product_id ORDER BY f.order_id) AS order_seq
-FROM fact f JOIN clean_products p ON f.product_id = p.product_id
+FROM fact f JOIN catalogue p ON f.product_id = p.product_id
 """
 ORDER_AMOUNTS = _RETAIL + """
 SELECT order_id, customer_id, order_date, sum(net) AS amount
@@ -136,14 +139,14 @@ _CATALOG = """
 , catalog AS (
   SELECT st.store_id, st.store_name, p.product_id, p.product_name, s.quantity, c.category_name
   FROM clean_stocks s JOIN stores st ON s.store_id = st.store_id
-  JOIN clean_products p ON s.product_id = p.product_id
+  JOIN catalogue p ON s.product_id = p.product_id
   JOIN categories c ON p.category_id = c.category_id
 )
 """
 LOW_STOCK = _RETAIL + """
 SELECT st.store_id, st.store_name, p.product_id, p.product_name, s.quantity
 FROM clean_stocks s JOIN stores st ON s.store_id = st.store_id
-JOIN clean_products p ON s.product_id = p.product_id
+JOIN catalogue p ON s.product_id = p.product_id
 WHERE s.store_id = 1 AND s.quantity < 10
 """
 STOCK_CATALOG = _RETAIL + _CATALOG + "SELECT * FROM catalog"
@@ -522,3 +525,53 @@ SELECT product_id, customers, repeat_customers,
          AS reorder_rate
 FROM g
 """
+
+LEDGER_REPAIRS = _LEDGER + r"""
+, quarantined AS (
+  SELECT emp_id, emp_name, sale_date, sale_amount, coalesce(sale_ts, CASE
+           WHEN regexp_full_match(sale_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?')
+           THEN TRY_CAST(sale_date || CASE WHEN length(sale_date) = 16 THEN ':00' ELSE '' END
+                         AS TIMESTAMP) END) AS sale_ts,
+         TRY_CAST(sale_amount AS DECIMAL(10,2)) AS amount,
+         sale_amount IS NOT NULL AND TRY_CAST(sale_amount AS DECIMAL(10,2)) IS NULL AS overflows,
+         sale_ts IS NULL AS unread
+  FROM parsed)
+SELECT emp_id, emp_name, sale_date, sale_amount, sale_ts, amount,
+       sale_ts IS NOT NULL AND NOT overflows AS repaired
+FROM quarantined WHERE unread OR overflows
+"""
+SALES_PIVOT = _RETAIL + """
+SELECT store_id, category_id, month, grouping(store_id) = 1 AS all_stores,
+       grouping(category_id) = 1 AS all_categories, grouping(month) = 1 AS all_months,
+       count(DISTINCT order_id) AS orders, sum(quantity) AS units, sum(net) AS revenue
+FROM fact GROUP BY CUBE (store_id, category_id, month)
+"""
+CUSTOMER_RFM_SCORES = _RETAIL + """
+, g AS (SELECT customer_id, max(order_date) AS latest, count(DISTINCT order_id) AS orders,
+               sum(net) AS revenue
+        FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id
+        HAVING max(order_date) IS NOT NULL AND sum(net) IS NOT NULL)
+SELECT customer_id, (SELECT max(latest) FROM g) - latest AS recency_days, orders, revenue,
+       1 + 5 * (rank() OVER (ORDER BY latest) - 1) // (SELECT count(*) FROM g) AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // (SELECT count(*) FROM g) AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // (SELECT count(*) FROM g) AS value_score
+FROM g
+"""
+FOREIGN_KEY_AUDIT = "\nUNION ALL\n".join(
+    f"""SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table,
+       count(*) AS row_count, count(*) - count({column}) AS null_rows,
+       count(*) FILTER ({column} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS orphan_rows,
+       count(DISTINCT {column}) FILTER ({column} NOT IN
+         (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS orphan_values
+FROM {child}""" for child, column, parent, key in [
+        ("order_items", "order_id", "shop_orders", "order_id"),
+        ("order_items", "product_id", "products", "product_id"),
+        ("stocks", "product_id", "products", "product_id"),
+        ("stocks", "store_id", "stores", "store_id"),
+        ("shop_orders", "customer_id", "customers", "customer_id"),
+        ("shop_orders", "store_id", "stores", "store_id"),
+        ("shop_orders", "staff_id", "staffs", "staff_id"),
+        ("staffs", "store_id", "stores", "store_id"),
+        ("staffs", "manager_id", "staffs", "staff_id"),
+        ("products", "brand_id", "brands", "brand_id"),
+        ("products", "category_id", "categories", "category_id")])

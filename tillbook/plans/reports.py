@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.dedup import duplicate_rows, surplus_by_key, tag_duplicates
 from tillbook.operators.constraints import missing_values
-from tillbook.plans import audits, cleaning, ledger, retail
+from tillbook.plans import audits, cleaning, customers, ledger, retail
 from tillbook.sources.raw import RETAIL_TABLES, read_raw
 
 
@@ -55,10 +55,13 @@ class Retail:
     @cached_property
     def fact_with_products(self) -> DataFrame:
         """Shipped lines with the product's category and brand."""
-        return cleaning.shipped_lines(self.orders, self.lines, self.products)
+        return cleaning.shipped_lines(self.orders, self.lines, self.dim("products"))
 
     def dim(self, name: str) -> DataFrame:
-        """A dimension table (stores, staffs, categories, brands), one row per id."""
+        """A table with one row per id: stores, staffs, categories, brands or products.
+
+        Products are listed whatever their price; ``products`` has those with a valid one.
+        """
         return cleaning.clean_keyed(self.raw(name), cleaning.KEYS[name])
 
 
@@ -108,12 +111,12 @@ def store_revenue(spark, base):
 
 def store_top_products(spark, base, n: int = 3):
     r = Retail(spark, base)
-    return retail.store_top_products(r.fact, r.products, n)
+    return retail.store_top_products(r.fact, r.dim("products"), n)
 
 
 def product_order_sequence(spark, base):
     r = Retail(spark, base)
-    return retail.product_order_sequence(r.fact, r.products)
+    return retail.product_order_sequence(r.fact, r.dim("products"))
 
 
 def order_amounts(spark, base):
@@ -145,12 +148,12 @@ def staff_running_revenue(spark, base):
 
 def low_stock(spark, base, store_id: int = 1, below: int = 10):
     r = Retail(spark, base)
-    return retail.low_stock(r.stocks, r.dim("stores"), r.products, store_id, below)
+    return retail.low_stock(r.stocks, r.dim("stores"), r.dim("products"), store_id, below)
 
 
 def stock_catalog(spark, base):
     r = Retail(spark, base)
-    return retail.stock_catalog(r.stocks, r.dim("stores"), r.products, r.dim("categories"))
+    return retail.stock_catalog(r.stocks, r.dim("stores"), r.dim("products"), r.dim("categories"))
 
 
 def low_stock_by_category(spark, base, below: int = 5):
@@ -396,3 +399,23 @@ def store_discount_share(spark, base):
 
 def product_reorder_rate(spark, base):
     return retail.product_reorder_rate(Retail(spark, base).fact)
+
+
+def customer_rfm_scores(spark, base):
+    """Scores from 1 to 5 for how recently, how often and for how much customers bought."""
+    return customers.rfm_scores(retail.customer_lifetime_value(Retail(spark, base).fact))
+
+
+def stock_transfer_plan(spark, base, minimum: int = 5):
+    """Stock moves between stores that bring products up to ``minimum``."""
+    return retail.stock_transfers(Retail(spark, base).stocks, minimum)
+
+
+def foreign_key_audit(spark, base):
+    """Ids in the raw retail tables that the table they point to doesn't have."""
+    return audits.foreign_key_audit(Retail(spark, base).raws())
+
+
+def sales_pivot(spark, base):
+    """Shipped sales by store, category and month, with every subtotal."""
+    return retail.sales_pivot(Retail(spark, base).fact_with_products)

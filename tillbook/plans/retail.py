@@ -527,3 +527,53 @@ def product_reorder_rate(fact: DataFrame) -> DataFrame:
         .alias("repeat_customers"))
     return g.select("product_id", "customers", "repeat_customers",
                     _ratio4("repeat_customers", "customers").alias("reorder_rate"))
+
+
+def sales_pivot(fact: DataFrame) -> DataFrame:
+    """Orders, units and revenue by store, category and month, with every subtotal.
+
+    A dimension that a row totals over is NULL and its ``all_`` flag is true.  An order has
+    one store and one month but may have several categories.  So orders are counted once
+    per category and once in all, and all subtotals are sums of these two small tables.
+    """
+    measures = [F.count_distinct("order_id").alias("orders"),
+                F.sum("quantity").alias("units"), F.sum("net").cast(REVENUE).alias("revenue")]
+    by_category = fact.groupBy("store_id", "category_id", "month").agg(*measures)
+    over_all = fact.groupBy("store_id", "month").agg(*measures)
+
+    def cube(df: DataFrame, keys: list[str]) -> DataFrame:
+        sets = [["store_id", "month"], ["store_id"], ["month"], []]
+        total = df.groupingSets(
+            [[*map(F.col, [*kept, *keys])] for kept in sets], *map(F.col, ["store_id", "month", *keys])
+        ).agg(F.grouping("store_id").cast("boolean").alias("all_stores"),
+              F.grouping("month").cast("boolean").alias("all_months"),
+              F.sum("orders").alias("orders"), F.sum("units").alias("units"),
+              F.sum("revenue").cast(REVENUE).alias("revenue"))
+        category = F.col("category_id") if keys else F.lit(None).cast("int")
+        return total.select("store_id", category.alias("category_id"), "month", "all_stores",
+                            F.lit(not keys).alias("all_categories"), "all_months", "orders",
+                            "units", "revenue")
+    return cube(by_category, ["category_id"]).unionByName(cube(over_all, []))
+
+
+def stock_transfers(stocks: DataFrame, minimum: int = 5) -> DataFrame:
+    """Which stores send which products to stores that have fewer than ``minimum``.
+
+    A store gives what it has above ``minimum``.  The units of a product that stores can
+    spare, laid end to end, are matched with the units that others lack, laid end to end:
+    where the stretch of a giver overlaps that of a receiver, so many units move.
+    """
+    change = stocks.where(F.col("quantity") != minimum).select(
+        "product_id", "store_id", (F.col("quantity").cast("long") - minimum).alias("above"))
+    order = Window.partitionBy("product_id", F.col("above") > 0).orderBy("store_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    placed = change.withColumn("end", F.sum(F.abs("above")).over(order)).withColumn(
+        "start", F.col("end") - F.abs("above"))
+    giver = placed.where("above > 0").select(
+        "product_id", F.col("store_id").alias("from_store_id"), F.col("start").alias("a"),
+        F.col("end").alias("b"))
+    receiver = placed.where("above < 0").select(
+        "product_id", F.col("store_id").alias("to_store_id"), "start", "end")
+    return (giver.join(receiver, "product_id").where("a < end and start < b")
+            .select("product_id", "from_store_id", "to_store_id",
+                    (F.least("b", "end") - F.greatest("a", "start")).alias("quantity")))

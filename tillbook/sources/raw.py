@@ -8,6 +8,7 @@ and lets the Parquet reader prune columns and push filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -48,6 +49,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
                           ("sale_amount", T.DoubleType())),
 }
 
+# Delimited text: a quote within quotes is doubled, so commas, quotes, line breaks and blanks
+# around a text survive.  A missing value is \\N or nothing at all, empty text is "".
+TEXT_FORMAT = {"quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": "", "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 # The nine retail imports, in load order (dimensions first).
 RETAIL_TABLES = ("brands", "categories", "stores", "staffs", "customers", "products",
                  "stocks", "shop_orders", "order_items")
@@ -73,6 +79,21 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
     return reader.options(**(options or {})).parquet(table_path(base, name))
 
 
+def read_text(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Raw table ``name`` from delimited text with a header line, every field as text.
+
+    The format is :data:`TEXT_FORMAT`; a backslash within a text is doubled.  ``record``
+    has the whole text of a record that doesn't have the table's number of fields.  Quoted
+    line breaks keep a file from being split, so large tables should come in several files.
+    """
+    names = RAW_SCHEMAS[name].names
+    schema = _struct(*[(n, _S) for n in [*names, "record"]])
+    rows = spark.read.schema(schema).options(
+        **TEXT_FORMAT, header=True, multiLine=True, mode="PERMISSIVE",
+        columnNameOfCorruptRecord="record").csv(f"{base.rstrip('/')}/{name}.csv")
+    return rows.select(*[F.replace(n, F.lit("\\\\"), F.lit("\\")).alias(n) for n in names], "record")
+
+
 def read_tables(spark: SparkSession, base: str, names=RETAIL_TABLES) -> dict[str, DataFrame]:
     """Read several raw tables at once; returns name -> DataFrame (lazy)."""
     return {name: read_raw(spark, base, name) for name in names}

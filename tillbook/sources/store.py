@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.session import checkpoint_root
+from tillbook.sources.raw import TEXT_FORMAT
 
 # Session setting naming the folder under which jobs keep their tables.
 WAREHOUSE_CONF = "tillbook.warehouse"
@@ -86,9 +87,9 @@ class TableStore:
         return self.version(name) > 0
 
     # -- reading and writing -------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """Current version of table ``name``."""
-        version = self.version(name)
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """Table ``name``: its current version, or an earlier one."""
+        version = self.version(name) if version is None else version
         if not version:
             raise ValueError(f"{self.path(name)} has no published version")
         return self.spark.read.parquet(f"{self.path(name)}/{version:012d}")
@@ -110,6 +111,13 @@ class TableStore:
         self._publish(name, written)
         return self.read(name)
 
+    def write_text(self, df: DataFrame, name: str) -> str:
+        """Write ``df`` as delimited text with a header line; returns the new version's folder."""
+        written = f"{self.path(name)}/new-{uuid.uuid4().hex}"
+        df.write.options(**TEXT_FORMAT | {"emptyValue": '""'}, header=True).csv(written)
+        self._publish(name, written)
+        return f"{self.path(name)}/{self.version(name):012d}"
+
     def write_if_missing(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as ``name`` unless a complete version already exists."""
         return self.read(name) if self.exists(name) else self.write(df, name)
