@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.dedup import duplicate_rows, surplus_by_key, tag_duplicates
-from tillbook.operators.windows import ranged_cumulative
+from tillbook.operators.windows import ranged_cumulative, with_ranges
 
 
 def _rows(seed=7, n=400):
@@ -39,6 +39,33 @@ def test_ranged_dense_rank_matches_plain_window(spark):
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
 
 
+def test_ranges_follow_the_rows_and_not_the_values(spark):
+    # one far-off value must not leave all others in one range
+    df = spark.createDataFrame([(1, i) for i in range(1000)] + [(1, 10**12), (2, 5), (None, 3)],
+                               "g int, o long")
+    sizes = {(r["g"], r["_range"]): r["count"] for r in with_ranges(
+        df, ["g"], "o", 100, pieces=10).groupBy("g", "_range").count().collect()}
+    assert len(sizes) == 12 and sizes[2, 0] == sizes[None, 0] == 1
+    assert max(sizes.values()) <= 110
+
+
+def test_large_groups_of_copies_are_written_in_parts(spark):
+    df = spark.createDataFrame([(1,)] * 57 + [(2,)] * 3 + [(None,)] * 10 + [(4,)], "k int")
+    tags = sorted(map(tuple, tag_duplicates(df, block=10).collect()), key=str)
+    assert tags == sorted([(k, i + 1) for k, n in ((1, 57), (2, 3), (None, 10), (4, 1))
+                           for i in range(n)], key=str)
+    assert duplicate_rows(df, block=10).count() == 56 + 2 + 9
+
+
+def test_rows_of_a_large_key_group_are_numbered_in_ranges(spark):
+    rows = [(None, i % 40, i) for i in range(300)] + [(1, 2, 3), (1, 1, 1), (2, None, None)]
+    df = spark.createDataFrame(rows, "k int, a int, b int")
+    got = [tuple(r) for r in surplus_by_key(df, ["k"], ["a", "b"], rows_per_range=50).collect()]
+    order = sorted(rows[:300], key=lambda r: r[1:])
+    assert sorted(got, key=str) == sorted([(*r, i + 1) for i, r in enumerate(order) if i]
+                                          + [(1, 2, 3, 2)], key=str)
+
+
 def test_duplicate_reports(spark):
     rows = [(1, "a"), (1, "a"), (1, "a"), (2, None), (2, None), (3, "b")]
     df = spark.createDataFrame(rows, "k int, s string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_bag, duck_rows, make_tables
 from tillbook.operators.windows import count_below
-from tillbook.plans import cleaning, jobs, reference_sql, reports, retail, upkeep
+from tillbook.plans import cleaning, customers, jobs, reference_sql, reports, retail, upkeep
 from tillbook.sources.raw import RAW_SCHEMAS, RETAIL_TABLES, TEXT_FORMAT, read_raw
 from tillbook.sources.store import TableStore
 
@@ -183,6 +184,32 @@ def test_rows_below_match_plain_counts(spark):
     assert count_below(df.limit(0), "v", "w").collect() == []
 
 
+def test_changes_between_two_tables(spark):
+    old = spark.createDataFrame([(1, 5, None), (2, 6, "a"), (3, 7, "b"), (4, 8, "c")],
+                                "k int, n int, s string")
+    new = spark.createDataFrame([(1, 5, None), (2, 7, None), (3, 7, "b"), (5, 8, "c")], old.schema)
+    got = {tuple(r) for r in retail.table_changes(old, new, "k", ["n", "s"]).collect()}
+    assert got == {(2, "changed", "n", "6", "7"), (2, "changed", "s", "a", None),
+                   (4, "removed", None, None, None), (5, "added", None, None, None)}
+
+
+def test_recommendations_follow_similar_purchases(spark):
+    # made-up purchases: two circles of customers, each with products of its own, and one
+    # product that everybody buys
+    rng = random.Random(2)
+    bought = {c: {1000, *rng.sample(range(c % 2 * 20, c % 2 * 20 + 20), 12)} for c in range(60)}
+    fact = spark.createDataFrame([(10**12 + c, p, c) for c, ps in bought.items() for p in ps]
+                                 + [(None, 1, 1), (1, None, 1)],
+                                 "customer_id long, product_id long, order_id long")
+    rows = customers.recommended_products(fact, n=3, rank=4, often=10).collect()
+    assert len(rows) == 60 * 3
+    assert not any(r["product_id"] in bought[r["customer_id"] - 10**12] for r in rows)
+    same = sum(r["product_id"] // 20 == (r["customer_id"] - 10**12) % 2 for r in rows)
+    # the most bought products would suit half of the customers
+    assert same > 0.95 * len(rows)
+    assert customers.recommended_products(fact.limit(0)).collect() == []
+
+
 def test_transfers_use_spare_stock_only(spark, odd):
     stocks = reports.clean_stocks(spark, odd)
     held = {(r["product_id"], r["store_id"]): r["quantity"] for r in stocks.collect()

@@ -8,9 +8,11 @@ of the table is thus reduced on the map side and never sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.windows import join_groups, with_ranges
+
 
 def latest_version(df: DataFrame, keys: list[str], version_col: str = "loaded_at",
                    cluster_by: list[str] | None = None,
@@ -43,23 +45,39 @@ def _with_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
+def _expanded(df: DataFrame, first: int, tag: str, block: int) -> DataFrame:
+    """Identical rows numbered from ``first`` on in ``tag``.
+
+    A group of more than ``block`` copies is written out by several tasks.
+    """
+    cols, copies = df.columns, F.col("_copies")
+    counted = _with_copies(df).where(copies >= first)
+    small = counted.where(copies <= block).select(
+        *cols, F.explode(F.sequence(F.lit(first).cast("long"), copies)).alias(tag))
+    parts = (counted.where(copies > block)
+             .select(*cols, "_copies", F.explode(F.sequence(
+                 F.lit(first).cast("long"), copies, F.lit(block).cast("long"))).alias("_from"))
+             .repartition(df.sparkSession.sparkContext.defaultParallelism, "_from", *cols))
+    large = parts.select(*cols, F.explode(F.sequence(
+        "_from", F.least(copies, F.col("_from") + block - 1))).alias(tag))
+    return small.unionByName(large).withColumn(tag, F.col(tag).cast("int"))
+
+
+def duplicate_rows(df: DataFrame, block: int = 100_000) -> DataFrame:
     """Second and later copies of identical rows (all columns equal, NULL = NULL).
 
     A group of n identical rows yields n - 1 rows; nothing is removed from
-    the input.
+    the input.  One task writes out at most ``block`` copies of a row.
     """
-    cols = df.columns
-    return (_with_copies(df).where(F.col("_copies") > 1)
-            .select(*cols, F.explode(F.sequence(F.lit(2), F.col("_copies").cast("int"))).alias("_n"))
-            .select(*cols))
+    return _expanded(df, 2, "_n", block).drop("_n")
 
 
-def tag_duplicates(df: DataFrame, tag: str = "row_num") -> DataFrame:
-    """Every row, with the copies of identical rows numbered 1..n in ``tag``."""
-    cols = df.columns
-    return (_with_copies(df)
-            .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias(tag)))
+def tag_duplicates(df: DataFrame, tag: str = "row_num", block: int = 100_000) -> DataFrame:
+    """Every row, with the copies of identical rows numbered 1..n in ``tag``.
+
+    One task writes out at most ``block`` copies of a row.
+    """
+    return _expanded(df, 1, tag, block)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -68,13 +86,24 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def surplus_by_key(df: DataFrame, keys: list[str], order_by: list[str],
-                   tag: str = "row_num") -> DataFrame:
+                   tag: str = "row_num", rows_per_range: int = 2_000_000) -> DataFrame:
     """Rows beyond the first of each key group, numbered within the group.
 
     Rows sharing ``keys`` are ordered by ``order_by`` (ascending, NULLs first)
     and numbered from 1; those numbered 2 or more are returned with the number.
+
+    A group of more than ``rows_per_range`` rows, such as all rows without a key, is
+    sorted in ranges of the first column of ``order_by``, which must be a number.
     """
-    order: list[Column] = [F.col(c).asc_nulls_first() for c in order_by] or \
-        [F.col(c).asc_nulls_first() for c in keys]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(tag, F.row_number().over(w)).where(F.col(tag) >= 2)
+    ranged = with_ranges(df, keys, order_by[0], rows_per_range)
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    local = ranged.withColumn(tag, F.row_number().over(
+        Window.partitionBy(*keys, "_range").orderBy(*order)))
+    # only groups of several ranges have rows in front of a range
+    sizes = ranged.groupBy(*keys, "_range").agg(F.count("*").alias("_size"))
+    earlier = sizes.withColumn("_earlier", F.sum("_size").over(
+        Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    ).where("_earlier is not null").drop("_size")
+    return (join_groups(local, earlier, [*keys, "_range"])
+            .withColumn(tag, (F.col(tag) + F.coalesce("_earlier", F.lit(0))).cast("int"))
+            .select(*df.columns, tag).where(F.col(tag) >= 2))

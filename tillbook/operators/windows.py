@@ -62,6 +62,34 @@ def change_from_previous(df: DataFrame, group: list[str], order: list[Column], v
               .withColumn(change, F.col(value) - F.col(prev)))
 
 
+def join_groups(df: DataFrame, other: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join on equal ``keys``, NULL = NULL, keeping those of ``df``."""
+    other = other.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    on = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return df.join(other, on, how).drop(*[f"_of_{k}" for k in keys])
+
+
+def with_ranges(df: DataFrame, group: list[str], order: str, rows_per_range: int,
+                out: str = "_range", pieces: int = 1000) -> DataFrame:
+    """Number the stretches of ``order`` that each large ``group`` is cut into, from 0.
+
+    A group of up to ``rows_per_range`` rows stays whole.  Others are cut at approximate
+    quantiles, so every stretch has about the same number of rows wherever the values lie.
+    Rows with equal values share a stretch; those without one are in the first.
+
+    The cuts are written once to the shared checkpoint folder.  So a row has the same
+    stretch wherever the result is used, and when a stage runs again.
+    """
+    large = df.groupBy(*group).agg(F.count("*").alias("_rows")).where(
+        F.col("_rows") > rows_per_range)
+    steps = [i / pieces for i in range(1, pieces)]
+    cuts = (join_groups(df, large, group, "left_semi").groupBy(*group)
+            .agg(F.percentile_approx(order, steps, 10 * pieces).alias("_cuts"))).checkpoint()
+    number = F.size(F.filter(F.array_distinct("_cuts"), lambda cut: cut < F.col(order)))
+    return join_groups(df, cuts, group).select(
+        *df.columns, F.when(F.col("_cuts").isNull(), 0).otherwise(number).alias(out))
+
+
 def ranged_cumulative(df: DataFrame, group: list[str], order: str, out: str,
                       value: str | None = None, rows_per_range: int = 2_000_000) -> DataFrame:
     """Cumulative value within ``group`` in numeric ``order``, split over ranges of rows.
@@ -70,12 +98,9 @@ def ranged_cumulative(df: DataFrame, group: list[str], order: str, out: str,
     With ``value`` None: dense rank of ``order`` (1 for the group's smallest).
     NULL group values form a group of their own.
 
-    Each group is cut into about ``count / rows_per_range`` ranges of equal
-    width between its smallest and largest ``order``.  The range of a row is a
-    pure function of its values and the group's statistics, so re-running any
-    stage (for instance after a lost executor) reproduces the same ranges.
+    The ranges are those of :func:`with_ranges`.
 
-    The input is read three times (statistics, ranges, range totals), so it is
+    The input is read several times (sizes, ranges, range totals), so it is
     first checkpointed to the shared checkpoint folder (persisted while the
     checkpoint is written, so it is computed once): its upstream plan runs once
     and the lineage is cut there.
@@ -84,18 +109,7 @@ def ranged_cumulative(df: DataFrame, group: list[str], order: str, out: str,
     cached = df.persist()
     df = cached.checkpoint(eager=True)
     cached.unpersist()
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-    renamed = {k: f"_g{i}" for i, k in enumerate(keys)}
-    stats = stats.select(*[F.col(k).alias(renamed[k]) for k in keys], "_rows", "_lo", "_hi")
-    on = reduce(and_, [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys])
-    pieces = F.ceil(F.col("_rows") / F.lit(rows_per_range))
-    width = F.col("_hi").cast("double") - F.col("_lo").cast("double") + F.lit(1.0)
-    bucket = F.floor((F.col(order).cast("double") - F.col("_lo").cast("double"))
-                     * pieces / width)
-    ranged = (df.join(stats, on, "inner")
-                .withColumn("_range", F.coalesce(bucket, F.lit(-1)).cast("long"))
-                .drop(*renamed.values(), "_rows", "_lo", "_hi"))
+    ranged = with_ranges(df, keys, order, rows_per_range)
     local_w = Window.partitionBy(*keys, "_range").orderBy(order)
     if value is None:
         local = ranged.withColumn("_local", F.dense_rank().over(local_w))
@@ -108,12 +122,8 @@ def ranged_cumulative(df: DataFrame, group: list[str], order: str, out: str,
     totals = local.groupBy(*keys, "_range").agg(summary.alias("_range_total"))
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1)
-    rkeys = [*keys, "_range"]
-    renamed = {k: f"_k{i}" for i, k in enumerate(rkeys)}
-    offsets = totals.select(*[F.col(k).alias(renamed[k]) for k in rkeys],
-                            F.sum("_range_total").over(before).alias("_offset"))
-    on = reduce(and_, [F.col(k).eqNullSafe(F.col(renamed[k])) for k in rkeys])
-    joined = local.join(offsets, on, "inner")
+    offsets = totals.select(*keys, "_range", F.sum("_range_total").over(before).alias("_offset"))
+    joined = join_groups(local, offsets, [*keys, "_range"], "inner")
     offset = F.coalesce(F.col("_offset"), F.lit(0))
     if value is None:
         result = (F.col("_local") + offset).cast("int")
@@ -123,9 +133,12 @@ def ranged_cumulative(df: DataFrame, group: list[str], order: str, out: str,
     return joined.select(*df.columns, result.alias(out))
 
 
-def count_below(df: DataFrame, value: str, out: str, ranges: int = 256) -> DataFrame:
+def count_below(df: DataFrame, value: str, out: str, ranges: int = 256,
+                weight: str | None = None) -> DataFrame:
     """Add ``out``: the number of rows whose ``value`` is smaller than the row's own.
 
+    With ``weight``, a whole number or decimal, ``out`` is the sum of those rows' weights.
+
     It is a rank over all rows without sorting them in one task.  Rows are first counted
     per value.  Approximate quantiles cut the values into ``ranges``; counts are summed
     up within each range, and the rows of all lower ranges are added.  The cuts only
@@ -135,16 +148,18 @@ def count_below(df: DataFrame, value: str, out: str, ranges: int = 256) -> DataF
     steps = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(df.agg(F.percentile_approx(value, steps, 100 * ranges)).first()[0] or []))
     kind = df.schema[value].dataType
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_n")).withColumn(
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(
+        (F.count("*") if weight is None else F.sum(weight)).alias("_n")).withColumn(
         "_range", F.size(F.filter(F.array(*map(F.lit, cuts)).cast(T.ArrayType(kind)),
                                   lambda cut: cut < F.col(value))))
     # at most ``ranges`` rows
     totals, below = {r["_range"]: r["n"] for r in counts.groupBy("_range").agg(
         F.sum("_n").alias("n")).collect()}, [0]
     for i in range(len(cuts)):
-        below.append(below[-1] + totals.get(i, 0))
+        below.append(below[-1] + (totals.get(i) or 0))
     before = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    sums = counts.schema["_n"].dataType
+    lower = F.element_at(F.array(*map(F.lit, below)).cast(T.ArrayType(sums)), F.col("_range") + 1)
     ranked = counts.select(F.col(value).alias("_of"), (
-        F.coalesce(F.sum("_n").over(before), F.lit(0))
-        + F.element_at(F.array(*map(F.lit, below)), F.col("_range") + 1)).cast("long").alias(out))
+        F.coalesce(F.sum("_n").over(before), F.lit(0)) + lower).cast(sums).alias(out))
     return df.join(ranked, F.col(value) == F.col("_of")).drop("_of")

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of, parse_iso, parse_month_first
 from tillbook.functions.money import money_overflows, try_money
 from tillbook.operators.retype import update_column
-from tillbook.operators.windows import change_from_previous, leaders_per_group, running_sum
+from tillbook.operators.windows import (change_from_previous, join_groups, leaders_per_group,
+                                        running_sum)
 
 EMP = ["emp_id", "emp_name"]
 TOTAL = "decimal(20,2)"
@@ -252,3 +253,24 @@ def employee_forecast(ledger: DataFrame, horizon: int = 1) -> DataFrame:
 
     return linear_trend_forecast(_monthly_totals(ledger), EMP, "month", "total", horizon,
                                  out="total_forecast")
+
+
+def sale_outliers(ledger: DataFrame, factor: int = 3) -> DataFrame:
+    """Sales far outside the employee's usual range, with the employee's exact quartiles.
+
+    A sale is listed if it lies more than ``factor`` times the distance between the
+    quartiles beyond one of them.  Sales are first counted per amount, so an employee with
+    very many sales is never sorted row by row.
+    """
+    sales = ledger.where("amount is not null")
+    upto = Window.partitionBy(*EMP).orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
+    counts = sales.groupBy(*EMP, "amount").agg(F.count("*").alias("_n"))
+    counts = counts.withColumn("_upto", F.sum("_n").over(upto)).withColumn(
+        "_all", F.sum("_n").over(Window.partitionBy(*EMP)))
+    quartiles = counts.groupBy(*EMP).agg(*[
+        F.min(F.when(4 * F.col("_upto") >= part * F.col("_all"), F.col("amount"))).alias(name)
+        for part, name in ((1, "q1"), (3, "q3"))])
+    beyond = factor * (F.col("q3") - F.col("q1"))
+    return join_groups(sales, quartiles, EMP).where(
+        (F.col("amount") < F.col("q1") - beyond) | (F.col("amount") > F.col("q3") + beyond)
+    ).select(*EMP, "sale_ts", "amount", "q1", "q3")

@@ -575,3 +575,33 @@ FROM {child}""" for child, column, parent, key in [
         ("staffs", "manager_id", "staffs", "staff_id"),
         ("products", "brand_id", "brands", "brand_id"),
         ("products", "category_id", "categories", "category_id")])
+CUSTOMER_BASKET_AFFINITY = _RETAIL + """
+, g AS (SELECT customer_id, category_id, sum(net) AS spend FROM fact
+        WHERE customer_id IS NOT NULL AND net IS NOT NULL GROUP BY ALL)
+SELECT customer_id, category_id, category_name, spend,
+       CASE WHEN total <> 0 THEN CAST(spend AS DOUBLE) / CAST(total AS DOUBLE) END AS share
+FROM (SELECT *, sum(spend) OVER (PARTITION BY customer_id) AS total, row_number() OVER (
+        PARTITION BY customer_id ORDER BY spend DESC, category_id NULLS LAST) AS place FROM g)
+LEFT JOIN categories USING (category_id) WHERE place = 1
+"""
+PRODUCT_ABC_CLASSES = _RETAIL + """
+, g AS (SELECT product_id, coalesce((SELECT sum(net) FROM fact f WHERE f.product_id = p.product_id), 0)
+                 AS revenue, TRY_CAST(list_price AS DECIMAL(10,2)) AS price,
+               coalesce((SELECT sum(quantity) FROM clean_stocks s WHERE s.product_id = p.product_id), 0)
+                 AS stock_units
+        FROM catalogue p),
+h AS (SELECT *, coalesce(sum(revenue) OVER (ORDER BY revenue DESC RANGE BETWEEN UNBOUNDED PRECEDING
+                AND CURRENT ROW EXCLUDE GROUP), 0) AS ahead, sum(revenue) OVER () AS total FROM g)
+SELECT product_id, revenue, CASE WHEN total <> 0 THEN CAST(ahead AS DOUBLE) / CAST(total AS DOUBLE) END
+         AS ahead_share,
+       CASE WHEN 100 * ahead < 80 * total THEN 'A' WHEN 100 * ahead < 95 * total THEN 'B' ELSE 'C' END
+         AS abc_class, stock_units, stock_units * price AS stock_value
+FROM h
+"""
+LEDGER_SALE_OUTLIERS = _LEDGER + """
+, q AS (SELECT emp_id, emp_name, quantile_disc(amount, 0.25) AS q1, quantile_disc(amount, 0.75) AS q3
+        FROM ledger WHERE amount IS NOT NULL GROUP BY ALL)
+SELECT l.emp_id, l.emp_name, sale_ts, amount, q1, q3
+FROM ledger l JOIN q ON l.emp_id IS NOT DISTINCT FROM q.emp_id AND l.emp_name IS NOT DISTINCT FROM q.emp_name
+WHERE amount < q1 - 3 * (q3 - q1) OR amount > q3 + 3 * (q3 - q1)
+"""

@@ -419,3 +419,25 @@ def foreign_key_audit(spark, base):
 def sales_pivot(spark, base):
     """Shipped sales by store, category and month, with every subtotal."""
     return retail.sales_pivot(Retail(spark, base).fact_with_products)
+
+
+def customer_basket_affinity(spark, base):
+    """The category each customer spends most on."""
+    r = Retail(spark, base)
+    return customers.basket_affinity(r.fact_with_products, r.dim("categories"))
+
+
+def product_recommendations(spark, base, n: int = 5):
+    """Products that each customer has not bought yet, best first."""
+    return customers.recommended_products(Retail(spark, base).fact, n)
+
+
+def product_abc_classes(spark, base):
+    """Products classed by their part in shipped revenue, with the stock held."""
+    r = Retail(spark, base)
+    return retail.product_classes(r.fact, r.dim("products"), r.stocks)
+
+
+def ledger_sale_outliers(spark, base, factor: int = 3):
+    """Ledger sales far outside the employee's usual range."""
+    return ledger.sale_outliers(_ledger(spark, base), factor)

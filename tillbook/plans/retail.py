@@ -8,10 +8,13 @@ a few dozen staff), which are broadcast to the fact-side tasks.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.windows import (change_from_previous, leaders_per_group,
+from tillbook.functions.money import try_money
+from tillbook.operators.windows import (change_from_previous, count_below, leaders_per_group,
                                         ranged_cumulative, top_n_per_group)
 
 REVENUE = "decimal(38,4)"
@@ -577,3 +580,49 @@ def stock_transfers(stocks: DataFrame, minimum: int = 5) -> DataFrame:
     return (giver.join(receiver, "product_id").where("a < end and start < b")
             .select("product_id", "from_store_id", "to_store_id",
                     (F.least("b", "end") - F.greatest("a", "start")).alias("quantity")))
+
+
+def product_classes(fact: DataFrame, products: DataFrame, stocks: DataFrame, a: str = "0.80",
+                    b: str = "0.95") -> DataFrame:
+    """Class products A, B or C by the revenue of the products that earn more.
+
+    A product is in class A while these have less than the part ``a`` of all revenue, in B
+    up to the part ``b``.  ``stock_value`` is the stock held at the catalogue price.
+    """
+    earned = fact.groupBy("product_id").agg(F.sum("net").cast(REVENUE).alias("revenue"))
+    held = stocks.groupBy("product_id").agg(F.sum("quantity").alias("stock_units"))
+    rows = (products.select("product_id", "list_price").join(earned, "product_id", "left")
+            .join(held, "product_id", "left")
+            .withColumn("revenue", F.coalesce("revenue", F.lit(0).cast(REVENUE)))
+            .withColumn("stock_units", F.coalesce("stock_units", F.lit(0))))
+    total = rows.agg(F.sum("revenue")).first()[0] or 0
+    ranked = count_below(rows.withColumn("_less", -F.col("revenue")), "_less", "_ahead", weight="revenue")
+    part = [F.col("_ahead") < F.lit(Decimal(share) * total) for share in (a, b)]
+    return ranked.select(
+        "product_id", "revenue",
+        F.try_divide(F.col("_ahead").cast("double"), F.lit(float(total))).alias("ahead_share"),
+        F.when(part[0], "A").when(part[1], "B").otherwise("C").alias("abc_class"), "stock_units",
+        (F.col("stock_units") * try_money("list_price")).cast("decimal(38,2)").alias("stock_value"))
+
+
+def table_changes(old: DataFrame, new: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """What differs between two tables with one row per ``key``, column by column.
+
+    ``change`` is ``added`` or ``removed`` for a row that only one table has, else
+    ``changed`` with the column's name and both values as text.  NULL equals NULL.
+    """
+    sides = [df.select(key, F.struct(*[F.col(c).cast("string").alias(c) for c in columns])
+                       .alias(side)) for df, side in ((old, "old"), (new, "new"))]
+    both = sides[0].join(sides[1], key, "full")
+
+    def row(change: str, column: str | None = None):
+        values = [(F.col(side)[column] if column else F.lit(None)).cast("string").alias(
+            f"{side}_value") for side in ("old", "new")]
+        return F.struct(F.lit(change).alias("change"),
+                        F.lit(column).cast("string").alias("column_name"), *values)
+
+    changed = F.filter(F.array(*[row("changed", c) for c in columns]),
+                       lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
+    return both.select(key, F.inline(F.when(F.col("old").isNull(), F.array(row("added")))
+                                     .when(F.col("new").isNull(), F.array(row("removed")))
+                                     .otherwise(changed)))

@@ -50,7 +50,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Delimited text: a quote within quotes is doubled, so commas, quotes, line breaks and blanks
-# around a text survive.  A missing value is \\N or nothing at all, empty text is "".
+# around a text survive.  A missing value is \N or nothing at all, empty text is "".
 TEXT_FORMAT = {"quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": "", "lineSep": "\n",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
