@@ -156,6 +156,8 @@ def test_quality_in_other_languages_and_in_capitals(documents):
     ("Released under MIT.", ["MIT"]), ("Creative Commons Zero 1.0 Universal", ["CC0-1.0"]),
     ("The talks were provided under MIT supervision.", []),
     ("A license to print money is no permission.", []),
+    ("This is not licensed under the MIT license.", []), ("No longer under the GPLv3.", []),
+    ("She studied at MIT and flew an Apache 2 in 1990.", []), ("Half of it is new.", []),
     ("", []), (None, []),
 ])
 def test_licenses(documents, text, expected):
@@ -205,6 +207,16 @@ file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
     ("All-Rights-Reserved", "Copyright 2020 Example Ltd. All rights reserved."),
     ("MIT", "Licensed under the MIT License - see the LICENSE file for details"),
     ("MIT", "Released under MIT."), ("MIT", "Released under Expat."),
+    ("MIT", "MIT License"), ("MIT", "License: MIT"), ("Apache-2.0", "Licensed under Apache 2.0"),
+    ("Apache-2.0", "Licensed under the Apache-2.0 license."), ("GPL-3.0", "licensed under the GPLv3"),
+    ("GPL-3.0", "GNU GPL v3"), ("GPL-2.0", "GPL-2.0"), ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD-2-Clause", "Released under the Simplified BSD license, see below."),
+    ("ISC", "License: ISC"), ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("AGPL-3.0", "GNU Affero General Public License v3.0"), ("LGPL-3.0", "LGPLv3"),
+    ("LGPL-2.1", "Parts are under LGPL 2.1."), ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("EPL-1.0", "Available under the EPL 1.0"), ("Unlicense", "This is free: see the Unlicense."),
+    *((name, f"Pictures: {name} 4.0") for name in ("CC-BY", "CC-BY-SA", "CC-BY-ND", "CC-BY-NC",
+                                                   "CC-BY-NC-SA", "CC-BY-NC-ND")),
     ("MIT", "// SPDX-License-Identifier: MIT\nint main;"),
     ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 */"),
 ]

@@ -57,6 +57,36 @@ SENTENCES = (
     ("cc0", r"...\b(?:cc0|creative commons zero)(?: 1\.0)?(?: universal)?"),
     ("reserved", r"...\ball rights reserved"),
 )
+# Short names of licences, as sentences give them in passing.
+NAMES = (
+    ("MIT", r"(?:expat|mit)"),
+    ("Apache-2.0", r"apache(?: licen[sc]e)?(?: version)? ?v?2(?:\.0)?"),
+    ("BSD-3-Clause", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
+    ("BSD-2-Clause", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("ISC", r"isc"),
+    ("AGPL-3.0", r"(?:agpl|affero general public licen[sc]e)(?: version)? ?v?3(?:\.0)?"),
+    ("LGPL-3.0", r"(?:lgpl|lesser general public licen[sc]e)(?: version)? ?v?3(?:\.0)?"),
+    ("LGPL-2.1", r"(?:lgpl|lesser general public licen[sc]e)(?: version)? ?v?2\.1"),
+    ("GPL-3.0", r"(?:gpl|general public licen[sc]e)(?: version)? ?v?3(?:\.0)?"),
+    ("GPL-2.0", r"(?:gpl|general public licen[sc]e)(?: version)? ?v?2(?:\.0)?"),
+    ("MPL-2.0", r"(?:mpl|mozilla public licen[sc]e)(?: version)? ?v?2(?:\.0)?"),
+    ("EPL-2.0", r"(?:epl|eclipse public licen[sc]e)(?: version)? ?v? ?2(?:\.0)?"),
+    ("EPL-1.0", r"(?:epl|eclipse public licen[sc]e)(?: version)? ?v? ?1(?:\.0)?"),
+    ("Unlicense", r"unlicense"),
+    ("CC-BY-NC-SA", r"cc by nc sa [1-4]\.[05]"), ("CC-BY-NC-ND", r"cc by nc nd [1-4]\.[05]"),
+    ("CC-BY-NC", r"cc by nc [1-4]\.[05]"), ("CC-BY-ND", r"cc by nd [1-4]\.[05]"),
+    ("CC-BY-SA", r"cc by sa [1-4]\.[05]"), ("CC-BY", r"cc by [1-4]\.[05]"),
+)
+# These names also mean something else, so the sentence must speak of a licence.
+_COMMON_NAMES = ("MIT", "Apache-2.0", "BSD-3-Clause", "BSD-2-Clause", "ISC")
+_ENDS = r"(?= see| or| and|$)"
+SENTENCES += tuple((f"{name} name", (
+    rf"...(?:under (?:the )?(?:terms of (?:the )?)?{pattern}(?: licen[sc]e|{_ENDS})|"
+    rf"licen[sc]e {pattern}{_ENDS}|{pattern} licen[sc]e)" if name in _COMMON_NAMES
+    else f"...{pattern}")) for name, pattern in NAMES)
+# A sentence that denies a licence names none.
+_DENIED = (r"\b(?:not|never|no longer)(?: be| been)?"
+           r"(?: (?:licen[sc]ed|released|distributed|available|provided))? under\b")
 # Licence, and the run of sentence identifiers that shows it.  Earlier rules are more specific.
 RULES = (
     ("MIT", ("mit-grant", "mit-notice", "as-is", "no-liability")),
@@ -81,12 +111,15 @@ RULES = (
     ("CC-BY-SA", ("cc-by-sa",)),
     ("CC-BY", ("cc-by",)),
     ("CC0-1.0", ("cc0",)),
+    *((name, (f"{name} name",)) for name, _ in NAMES),
     ("SPDX", ("spdx",)),
     ("All-Rights-Reserved", ("reserved",)),
 )
 # Every known sentence holds one of these; sentences without them are not looked at further.
 HINTS = (r"licen[sc]e|permission|copyright|redistribution|software|liable|endorse|rights|cc0"
-         r"|creative\s+commons|under\s+(?:the\s+)?(?:terms\s+of\s+the\s+)?(?:expat|mit)\b")
+         r"|creative\s+commons|gpl|\b[me]pl\b|\bcc[\s-]+by\b"
+         r"|under\s+(?:the\s+)?(?:terms\s+of\s+(?:the\s+)?)?"
+         r"(?:expat|mit|apache|isc|bsd|new|modified|simplified|[23])\b")
 # Names of licences that go on in the next line with a capital.
 _NAME_GOES_ON = (r"(?:Affero|Apache|Attribution|Commons|Creative|Foundation|Free|General|GNU|Lesser"
                  r"|Licen[sc]e|MIT|Mozilla|Public|Software|Version)\b")
@@ -100,7 +133,8 @@ def sentences(text: Column) -> Column:
     joined = F.regexp_replace(
         text, rf"[ \t]*\n[ \t/*#;-]*(?=[a-z(\"]|{_NAME_GOES_ON})", " ")
     # these stops stand within the notices of licences
-    inside = r"(?<!(?i:License-Identifier|Software Foundation|\bv))"
+    inside = (r"(?<!(?i:License-Identifier|Software Foundation|\bv))"
+              r"(?<!(?:^|\n)[ \t/*#-]{0,9}(?i:licen[sc]e))")
     found = F.filter(F.split(joined, inside + r"[.:;!?]+(?=\s|$)|\n"),
                      lambda s: s.rlike(f"(?i){HINTS}"))
     return F.transform(found, lambda s: F.btrim(F.regexp_replace(
@@ -112,8 +146,8 @@ def sentence_id(sentence: Column) -> Column:
     squeezed = F.regexp_replace(sentence, " +", " ")
     cases = [squeezed.rlike("(?:^| )" + p[3:].removeprefix(r"\b") + "(?: |$)" if p.startswith("...")
                             else f"^{p}$") for _, p in SENTENCES]
-    return F.coalesce(*[F.when(case, F.lit(name))
-                        for case, (name, _) in zip(cases, SENTENCES)])
+    return F.when(~squeezed.rlike(_DENIED), F.coalesce(*[
+        F.when(case, F.lit(name)) for case, (name, _) in zip(cases, SENTENCES)]))
 
 
 def tagged(text: Column) -> Column:
@@ -131,8 +165,9 @@ def licenses(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``sentence_ids`` and ``licenses`` (both arrays) for every row of ``docs``.
 
     ``sentence_ids`` are the known sentences in their order, ``licenses`` the
-    distinct licences by the order of the rules; an SPDX tag stands for those it names.  A known sentence that no rule
-    uses names no licence.  A missing text has neither.
+    distinct licences by the order of the rules; an SPDX tag stands for those it names.  A
+    known sentence that no rule uses names no licence, nor does one that denies a licence.
+    A missing text has neither.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # the hint is looked for once in the whole text, as most texts hold none
