@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import try_money
 from tillbook.operators.windows import (change_from_previous, count_below, leaders_per_group,
                                         ranged_cumulative, top_n_per_group)
+from tillbook.session import materialized
 
 REVENUE = "decimal(38,4)"
 
@@ -595,6 +596,7 @@ def product_classes(fact: DataFrame, products: DataFrame, stocks: DataFrame, a:
             .join(held, "product_id", "left")
             .withColumn("revenue", F.coalesce("revenue", F.lit(0).cast(REVENUE)))
             .withColumn("stock_units", F.coalesce("stock_units", F.lit(0))))
+    rows = materialized(rows, "product-revenue")
     total = rows.agg(F.sum("revenue")).first()[0] or 0
     ranked = count_below(rows.withColumn("_less", -F.col("revenue")), "_less", "_ahead", weight="revenue")
     part = [F.col("_ahead") < F.lit(Decimal(share) * total) for share in (a, b)]
