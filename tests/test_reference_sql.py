@@ -32,6 +32,7 @@ PAIRS = {name: getattr(reference_sql, name.upper())
              "customer_repeat_interval", "store_discount_share",
              "product_reorder_rate", "sales_pivot", "customer_rfm_scores", "foreign_key_audit",
              "customer_basket_affinity", "product_abc_classes", "ledger_sale_outliers",
+             "revenue_history",
          ]}
 PAIRS["sales_fact"] = reference_sql.SALES_FACT
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 import random
 import tempfile
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import as_bag, duck_rows, make_tables
 from tillbook.operators.windows import count_below
-from tillbook.plans import cleaning, customers, jobs, reference_sql, reports, retail, upkeep
+from tillbook.plans import cleaning, customers, jobs, ledger, reference_sql, reports, retail, upkeep
 from tillbook.sources.raw import RAW_SCHEMAS, RETAIL_TABLES, TEXT_FORMAT, read_raw
 from tillbook.sources.store import TableStore
 
@@ -114,6 +114,43 @@ def test_quarantine_repair_moves_each_row_once(spark, odd, monkeypatch, stop):
         upkeep.repair_quarantine(store)
 
 
+def test_employees_are_standardised(spark, odd):
+    store = _store(spark)
+    got = upkeep.ledger_employee_standardise(spark, odd, store)
+    rows = [tuple(r) for r in store.read("ledger_clean").collect()]
+    key = {r["emp_name"]: r["name_key"] for r in reports.ledger_name_variants(spark, odd).collect()}
+    ids, spellings = defaultdict(Counter), defaultdict(Counter)
+    for emp, name, *_ in rows:
+        if emp is not None and key.get(name):
+            ids[key[name]][emp] += 1
+            spellings[emp][name] += 1
+
+    def standard(emp, name):
+        if emp is None and key.get(name) in ids:
+            owner, most = ids[key[name]].most_common(1)[0]
+            emp = owner if 10 * most > 9 * ids[key[name]].total() else None
+        if emp is None:
+            return None, name
+        return emp, min(spellings[emp], key=lambda n: (-spellings[emp][n], n), default=None)
+
+    expected = as_bag((*standard(*r[:2]), *r[2:]) for r in rows)
+    assert as_bag(got.collect()) == expected != as_bag(rows)
+    unknown = store.read("ledger_unknown_employees").count()
+    assert unknown == sum(n for r, n in expected.items() if r[0] is None)
+
+
+def test_names_fill_in_ids_only_where_clear(spark):
+    # made-up sales: "ann lee" stands for 1 in 10 of 11 rows, "bo" for 2 in 9 of 10
+    rows = ([(1, "Ann Lee")] * 6 + [(1, "ann  lee")] * 4 + [(3, "ANN LEE"), (None, "Ánn Lee")]
+            + [(2, "Bo")] * 9 + [(4, "bo"), (None, "BO"), (None, " "), (None, None), (2, ""), (5, None)])
+    sales = spark.createDataFrame([(*r, None, None) for r in rows], "emp_id int, emp_name string, "
+                                  "sale_ts timestamp_ntz, amount decimal(10,2)")
+    got = Counter((r["emp_id"], r["emp_name"]) for r in ledger.standardised(sales).collect())
+    assert got == Counter({(1, "Ann Lee"): 11, (2, "Bo"): 10, (3, "ANN LEE"): 1, (4, "bo"): 1,
+                           (None, "BO"): 1, (None, " "): 1, (None, None): 1, (5, None): 1})
+    assert ledger.standardised(sales.limit(0)).collect() == []
+
+
 # -- refresh -------------------------------------------------------------------------
 
 @pytest.mark.parametrize("stop", [None, 4, 5, 6])
@@ -210,6 +247,32 @@ def test_recommendations_follow_similar_purchases(spark):
     assert customers.recommended_products(fact.limit(0)).collect() == []
 
 
+def test_lapse_risk_beats_the_overall_share(spark, sf001):
+    fact = reports.Retail(spark, sf001).fact
+    got = {r[0]: tuple(r)[1:] for r in customers.lapse_risk(fact).collect()}
+    days = defaultdict(set)
+    for customer, day in fact.select("customer_id", "order_date").distinct().collect():
+        if customer is not None and day is not None:
+            days[customer].add(day)
+    start, end = date(2025, 7, 1), date(2025, 9, 29)
+    assert {c: lapsed for c, (_, lapsed) in got.items()} == {
+        c: not any(start <= d < end for d in ds) for c, ds in days.items() if min(ds) < start}
+    share = sum(lapsed for _, lapsed in got.values()) / len(got)
+    error = sum((p - lapsed) ** 2 for p, lapsed in got.values()) / len(got)
+    assert all(0 <= p <= 1 for p, _ in got.values()) and error < 0.98 * share * (1 - share)
+    # what comes later doesn't change the estimate
+    early = customers.lapse_risk(fact.where("order_date < '2025-07-01'")).collect()
+    assert {r[0]: r[1] for r in early} == {c: p for c, (p, _) in got.items()}
+    assert all(r["lapsed"] for r in early)
+
+
+def test_lapse_risk_of_a_few_or_no_customers(spark):
+    fact = spark.createDataFrame([(1, 1, date(2025, 6, 30)), (2, 2, date(2025, 7, 1)), (None, 3, None)],
+                                 "customer_id long, order_id long, order_date date")
+    assert [tuple(r) for r in customers.lapse_risk(fact).collect()] == [(1, 0.5, True)]
+    assert customers.lapse_risk(fact.limit(0)).collect() == []
+
+
 def test_transfers_use_spare_stock_only(spark, odd):
     stocks = reports.clean_stocks(spark, odd)
     held = {(r["product_id"], r["store_id"]): r["quantity"] for r in stocks.collect()
@@ -243,3 +306,27 @@ def test_a_product_counts_whatever_its_price(spark, tmp_path):
         assert report(spark, base).count() == 1, report.__name__
     assert reports.sales_fact(spark, base).first()["category_id"] == 1
     assert reports.clean_products(spark, base).count() == 0
+
+
+# -- history -------------------------------------------------------------------------
+
+def test_revenue_history_follows_corrections(spark, tmp_path):
+    jan, feb, mar, may = (datetime(2024, m, 5) for m in (1, 2, 3, 5))
+    base = make_tables(spark, str(tmp_path), {
+        # order 1 moves from January to February in May; order 2 ships in March
+        "shop_orders": [(1, 1, 4, jan, jan, jan, 1, 1, jan), (1, 1, 4, feb, jan, feb, 1, 1, may),
+                        (2, 1, 3, jan, jan, None, 1, 1, jan), (2, 1, 4, jan, jan, mar, 1, 1, mar)],
+        # the first line is corrected twice in February
+        "order_items": [(1, 1, 1, 1, 10.0, 0.0, jan), (1, 1, 1, 2, 10.0, 0.0, feb),
+                        (1, 1, 1, 3, 10.0, 0.0, datetime(2024, 2, 6)), (2, 1, 1, 1, 5.0, None, feb)]})
+    got = upkeep.revenue_restatement_history(spark, base, _store(spark)).collect()
+    assert {tuple(r) for r in got} == {
+        ("2024-01", "2024-01", 1, 10), ("2024-01", "2024-02", 1, 30), ("2024-01", "2024-03", 2, 30),
+        ("2024-01", "2024-05", 1, None), ("2024-02", "2024-05", 1, 30)}
+
+
+def test_latest_history_is_the_present_revenue(spark, odd):
+    history = reports.revenue_history(spark, odd)
+    last = history.agg(F.max("known_month")).first()[0]
+    now = history.where(F.col("known_month") == last).select("month", "revenue")
+    assert as_bag(now.collect()) == as_bag(reports.monthly_revenue(spark, odd).collect())

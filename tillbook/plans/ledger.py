@@ -247,6 +247,34 @@ def name_variants(raw: DataFrame) -> DataFrame:
                     F.coalesce("ids", F.lit(0)).cast("bigint").alias("ids")))
 
 
+def standardised(ledger: DataFrame) -> DataFrame:
+    """The clean ledger with missing employee ids filled in and one spelling per id.
+
+    A name stands for an id if more than 90% of the rows that have both carry that id, with
+    case, blank and accent variants of the name taken together.  An id's spelling is its most
+    frequent one, the smallest on a tie.  Rows whose id stays unknown keep their name.
+    """
+    from tillbook.functions.text import name_key
+
+    keys = (ledger.where("emp_name is not null").select("emp_name").distinct()
+            .withColumn("name_key", name_key("emp_name")).where("name_key <> ''"))
+    spelled = (ledger.where("emp_id is not null and emp_name is not null")
+               .groupBy("emp_id", "emp_name").agg(F.count("*").alias("n")).join(keys, "emp_name"))
+    owners = (spelled.groupBy("name_key", "emp_id").agg(F.sum("n").alias("n"))
+              .groupBy("name_key").agg(F.max_by("emp_id", "n").alias("owner"),
+                                       F.max("n").alias("most"), F.sum("n").alias("total"))
+              .where("10 * most > 9 * total"))
+    found = ledger.where("emp_id is null").join(
+        keys.join(owners, "name_key").select("emp_name", "owner"), "emp_name", "left").select(
+        F.col("owner").alias("emp_id"), "emp_name", "sale_ts", "amount")
+    spelling = spelled.groupBy("emp_id").agg(
+        F.min_by("emp_name", F.struct(-F.col("n"), "emp_name")).alias("spelling"))
+    rows = ledger.where("emp_id is not null").unionByName(found)
+    name = F.when(F.col("emp_id").isNull(), F.col("emp_name")).otherwise(F.col("spelling"))
+    return rows.join(spelling, "emp_id", "left").select(
+        "emp_id", name.alias("emp_name"), "sale_ts", "amount")
+
+
 def employee_forecast(ledger: DataFrame, horizon: int = 1) -> DataFrame:
     """Linear-trend forecast of each employee's sales for the month(s) after their last."""
     from tillbook.operators.forecast import linear_trend_forecast

@@ -605,3 +605,34 @@ SELECT l.emp_id, l.emp_name, sale_ts, amount, q1, q3
 FROM ledger l JOIN q ON l.emp_id IS NOT DISTINCT FROM q.emp_id AND l.emp_name IS NOT DISTINCT FROM q.emp_name
 WHERE amount < q1 - 3 * (q3 - q1) OR amount > q3 + 3 * (q3 - q1)
 """
+REVENUE_HISTORY = """
+WITH known AS (
+  SELECT DISTINCT date_trunc('month', loaded_at) AS start
+  FROM (SELECT loaded_at FROM shop_orders UNION ALL SELECT loaded_at FROM order_items)
+), orders AS (
+  SELECT start, order_id, order_date, shipped_date, row_number() OVER (
+           PARTITION BY start, order_id ORDER BY loaded_at DESC, customer_id DESC NULLS LAST,
+           order_status DESC NULLS LAST, order_date DESC NULLS LAST, required_date DESC NULLS LAST,
+           shipped_date DESC NULLS LAST, store_id DESC NULLS LAST, staff_id DESC NULLS LAST) AS rn
+  FROM known JOIN shop_orders ON loaded_at < start + INTERVAL 1 MONTH WHERE order_id IS NOT NULL
+), lines AS (
+  SELECT start, order_id, quantity * CAST(list_price AS DECIMAL(10,2))
+           * (1 - CAST(discount AS DECIMAL(10,2))) AS net, row_number() OVER (
+           PARTITION BY start, order_id, item_id ORDER BY loaded_at DESC, product_id DESC NULLS LAST,
+           quantity DESC NULLS LAST, list_price DESC NULLS LAST, discount DESC NULLS LAST) AS rn
+  FROM known JOIN order_items ON loaded_at < start + INTERVAL 1 MONTH
+  WHERE order_id IS NOT NULL AND item_id IS NOT NULL
+)
+SELECT strftime(order_date, '%Y-%m') AS month, strftime(start, '%Y-%m') AS known_month,
+       count(*) AS lines, sum(net) AS revenue
+FROM orders o JOIN lines l USING (start, order_id)
+WHERE o.rn = 1 AND l.rn = 1 AND shipped_date IS NOT NULL
+GROUP BY ALL
+"""
+STOCK_LEVELS = _RETAIL + """
+, taken AS (SELECT store_id, product_id, sum(quantity) AS units FROM fact
+            WHERE shipped_date >= DATE '2025-07-01' GROUP BY ALL)
+SELECT store_id, product_id, quantity AS counted, coalesce(units, 0) AS shipped,
+       quantity - coalesce(units, 0) AS on_hand, quantity - coalesce(units, 0) < 5 AS low
+FROM clean_stocks LEFT JOIN taken USING (store_id, product_id) WHERE quantity IS NOT NULL
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.dedup import duplicate_rows, surplus_by_key, tag_duplicates
 from tillbook.operators.constraints import missing_values
-from tillbook.plans import audits, cleaning, customers, ledger, retail
+from tillbook.plans import audits, cleaning, customers, history, ledger, retail
 from tillbook.sources.raw import RETAIL_TABLES, read_raw
 
 
@@ -441,3 +441,14 @@ def product_abc_classes(spark, base):
 def ledger_sale_outliers(spark, base, factor: int = 3):
     """Ledger sales far outside the employee's usual range."""
     return ledger.sale_outliers(_ledger(spark, base), factor)
+
+
+def revenue_history(spark, base):
+    """Each month's shipped revenue as it was known at the end of every later month."""
+    r = Retail(spark, base)
+    return history.revenue_history(r.raw("shop_orders"), r.raw("order_items"))
+
+
+def customer_lapse_risk(spark, base, as_of: str = "2025-07-01", days: int = 90):
+    """How likely each customer is to buy nothing in the ``days`` days from ``as_of`` on."""
+    return customers.lapse_risk(Retail(spark, base).fact, as_of, days)

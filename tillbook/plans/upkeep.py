@@ -105,6 +105,19 @@ def ledger_quarantine_repair(spark: SparkSession, base: str,
     return repair_quarantine(store)
 
 
+def ledger_employee_standardise(spark: SparkSession, base: str,
+                                store: TableStore | None = None) -> DataFrame:
+    """Run the ledger job, then write its clean rows with standardised employees.
+
+    Sales whose employee stays unknown are also written to ``ledger_unknown_employees``.
+    """
+    store = store or jobs.job_store(spark, "ledger_standardise", base)
+    rows = store.write(ledger.standardised(jobs.ledger_ingest(spark, base, store)),
+                       "ledger_standardised")
+    store.write(rows.where("emp_id is null"), "ledger_unknown_employees")
+    return rows
+
+
 # -- sales tables ------------------------------------------------------------------
 
 MONTH_TOTALS = "month_totals"
@@ -170,6 +183,13 @@ def refresh_sales(store: TableStore, orders: DataFrame, lines: DataFrame, produc
         *[F.sum(c).cast(retail.REVENUE).alias(c) for c in ("revenue_before", "revenue_after")])
 
 
+def revenue_restatement_history(spark: SparkSession, base: str,
+                                store: TableStore | None = None) -> DataFrame:
+    """Write each month's revenue as it was known at the end of every later month."""
+    store = store or jobs.job_store(spark, "revenue_history", base)
+    return store.write(reports.revenue_history(spark, base), "revenue_history")
+
+
 # -- exports and master data -------------------------------------------------------
 
 def sales_pivot_export(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
