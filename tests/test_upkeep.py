@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_bag, duck_rows, make_tables
 from tillbook.operators.windows import count_below
-from tillbook.plans import cleaning, customers, jobs, ledger, reference_sql, reports, retail, upkeep
+from tillbook.plans import cleaning, customers, history, jobs, ledger, reference_sql, reports, retail, upkeep
 from tillbook.sources.raw import RAW_SCHEMAS, RETAIL_TABLES, TEXT_FORMAT, read_raw
 from tillbook.sources.store import TableStore
 
@@ -326,7 +326,23 @@ def test_revenue_history_follows_corrections(spark, tmp_path):
 
 
 def test_latest_history_is_the_present_revenue(spark, odd):
-    history = reports.revenue_history(spark, odd)
-    last = history.agg(F.max("known_month")).first()[0]
-    now = history.where(F.col("known_month") == last).select("month", "revenue")
+    found = reports.revenue_history(spark, odd)
+    last = found.agg(F.max("known_month")).first()[0]
+    now = found.where(F.col("known_month") == last).select("month", "revenue")
     assert as_bag(now.collect()) == as_bag(reports.monthly_revenue(spark, odd).collect())
+
+
+def test_a_day_is_final_after_its_limit(spark, tmp_path):
+    day, in_time, late = datetime(2024, 1, 1, 9), datetime(2024, 1, 31, 23), datetime(2024, 2, 1)
+    moved = datetime(2024, 1, 20)
+    base = make_tables(spark, str(tmp_path), {
+        # order 1 moves to another day too late; order 2 ships too late; order 3 moves in time
+        "shop_orders": [(1, 1, 4, day, day, day, 1, 1, day), (1, 1, 4, moved, day, day, 1, 1, late),
+                        (2, 1, 3, day, day, None, 1, 1, day), (2, 1, 4, day, day, day, 1, 1, late),
+                        (3, 1, 4, day, day, day, 2, 1, day), (3, 1, 4, moved, day, day, None, 1, in_time)],
+        "order_items": [(1, 1, 1, 1, 10.0, 0.0, in_time), (1, 1, 1, 2, 10.0, 0.0, late),
+                        (1, 2, 1, 5, 10.0, 0.0, late), (2, 1, 1, 1, 5.0, 0.0, day),
+                        (3, 1, 1, 1, 7.0, None, day)]})
+    tables = (read_raw(spark, base, name) for name in ("shop_orders", "order_items"))
+    assert {tuple(r) for r in history.daily_revenue(*tables, 30).collect()} == {
+        (1, date(2024, 1, 1), 10, 1), (1, date(2024, 1, 20), 70, 2), (None, date(2024, 1, 20), None, 1)}

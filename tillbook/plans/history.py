@@ -1,4 +1,4 @@
-"""What earlier reports said: results as they were known at the end of each month."""
+"""Results as they were known at an earlier time, from all loaded versions of orders and lines."""
 
 from __future__ import annotations
 
@@ -64,3 +64,34 @@ def revenue_history(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame
             .join(loads, "known", "left_semi")
             .select("month", month_of("known").alias("known_month"), "lines",
                     F.when(F.col("valued") > 0, F.col("revenue")).cast(REVENUE).alias("revenue")))
+
+
+def _versions(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Every version of each key, with when it was loaded and when the next one was."""
+    known = " and ".join(f"{column} is not null" for column in [*keys, "loaded_at"])
+    once = latest_version(rows.where(known), [*keys, "loaded_at"], cluster_by=["order_id"])
+    return once.withColumns({f"{name}_from": F.col("loaded_at"), f"{name}_until": F.lead(
+        "loaded_at").over(Window.partitionBy(*keys).orderBy("loaded_at"))})
+
+
+def daily_revenue(shop_orders: DataFrame, order_items: DataFrame, lateness_days: int) -> DataFrame:
+    """Shipped revenue and lines per store and order day, as known ``lateness_days`` after the day.
+
+    What is loaded later changes nothing: new orders and lines are left out, and of corrected
+    ones the earlier version counts.  An order that moves to another day after its first day
+    became final can therefore count on both.
+    """
+    limit = F.date_add("order_date", 1 + lateness_days).cast("timestamp_ntz")
+
+    def held(name: str):
+        until = F.col(f"{name}_until")
+        return (F.col(f"{name}_from") < limit) & (until.isNull() | (until >= limit))
+
+    orders = _versions(shop_orders, ["order_id"], "order").select(
+        "order_id", "store_id", drop_time("order_date").alias("order_date"), "shipped_date",
+        "order_from", "order_until").where(held("order") & F.col("shipped_date").isNotNull())
+    lines = _versions(order_items, ["order_id", "item_id"], "line").withColumns(
+        {c: to_money(c) for c in ("list_price", "discount")}).select(
+        "order_id", "line_from", "line_until", line_net().alias("net"))
+    return (orders.join(lines, "order_id").where(held("line")).groupBy("store_id", "order_date")
+            .agg(F.sum("net").cast(REVENUE).alias("revenue"), F.count("*").alias("lines")))

@@ -420,12 +420,28 @@ SELECT c.table_name, c.rows_read, c.rows_written, q.n AS rows_quarantined
 FROM counts c JOIN quarantined q USING (table_name)
 """
 
-STORE_DAILY_REVENUE = _RETAIL + """
-SELECT f.store_id, f.order_date, sum(f.net) AS revenue, count(*) AS lines
-FROM fact f JOIN clean_items i ON f.order_id = i.order_id AND f.item_id = i.item_id
-WHERE f.order_date IS NOT NULL
-  AND i.loaded_at < CAST(f.order_date + INTERVAL 31 DAY AS TIMESTAMP)
-GROUP BY f.store_id, f.order_date
+STORE_DAILY_REVENUE = """
+WITH days AS (
+  SELECT DISTINCT order_id, CAST(order_date AS DATE) AS day FROM shop_orders
+  WHERE order_id IS NOT NULL AND order_date IS NOT NULL
+), orders AS (
+  SELECT order_id, day, store_id, order_date, shipped_date, row_number() OVER (
+           PARTITION BY order_id, day ORDER BY loaded_at DESC, customer_id DESC NULLS LAST,
+           order_status DESC NULLS LAST, order_date DESC NULLS LAST, required_date DESC NULLS LAST,
+           shipped_date DESC NULLS LAST, store_id DESC NULLS LAST, staff_id DESC NULLS LAST) AS rn
+  FROM days JOIN shop_orders USING (order_id) WHERE loaded_at < day + INTERVAL 31 DAY
+), lines AS (
+  SELECT order_id, day, quantity * CAST(list_price AS DECIMAL(10,2))
+           * (1 - CAST(discount AS DECIMAL(10,2))) AS net, row_number() OVER (
+           PARTITION BY order_id, day, item_id ORDER BY loaded_at DESC, product_id DESC NULLS LAST,
+           quantity DESC NULLS LAST, list_price DESC NULLS LAST, discount DESC NULLS LAST) AS rn
+  FROM days JOIN order_items USING (order_id)
+  WHERE item_id IS NOT NULL AND loaded_at < day + INTERVAL 31 DAY
+)
+SELECT store_id, day AS order_date, sum(net) AS revenue, count(*) AS lines
+FROM orders o JOIN lines l USING (order_id, day)
+WHERE o.rn = 1 AND l.rn = 1 AND shipped_date IS NOT NULL AND CAST(order_date AS DATE) = day
+GROUP BY ALL
 """
 LEDGER_QUARANTINE = _LEDGER + """
 SELECT emp_id, emp_name, sale_date, sale_amount FROM parsed
