@@ -149,7 +149,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each class; options as in the classes' function."""
+    """``docs`` with one document of each class; options as in the classes' function.
+
+    Ids must be unique: rows that share a ``doc_id`` go together if the text of one of them is a
+    copy.  Rows without an id stay.
+    """
     classes = near_duplicate_classes(docs, **options)
     gone = classes.where("not kept").select("doc_id").distinct()
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
