@@ -7,6 +7,8 @@ import tempfile
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,6 +249,26 @@ def test_recommendations_follow_similar_purchases(spark):
     assert customers.recommended_products(fact.limit(0)).collect() == []
 
 
+def test_only_the_best_new_products_of_a_block_are_passed_on():
+    # made-up factors: user 7 likes high numbers and has items 3 and 8, user 9 likes low ones
+    pair = pd.DataFrame([{"users": np.array([7, 9]), "tastes": np.array([1.0, -1.0]),
+                          "counts": np.array([2, 0]), "held": np.array([3, 8]),
+                          "items": np.arange(4), "traits": np.array([0.0, 1.0, 1.0, 2.0])}])
+    got = pd.concat(customers._best_fresh([pair], 2)).sort_values(["user", "rating"])
+    assert [tuple(r) for r in got.itertuples(index=False)] == [
+        (7, 1, 1.0), (7, 2, 1.0), (9, 1, -1.0), (9, 0, 0.0)]
+
+
+def test_recommendations_are_the_same_in_any_blocks(spark):
+    # made-up purchases
+    rng = random.Random(3)
+    fact = spark.createDataFrame([(c, p, c) for c in range(30) for p in rng.sample(range(25), 1 + c % 24)],
+                                 "customer_id long, product_id long, order_id long")
+    whole, parts = ({(r[0], r[1], r["rank"]) for r in customers.recommended_products(
+        fact, rank=4, often=12, block=block).collect()} for block in (4096, 7))
+    assert whole == parts and len(whole) == sum(min(5, 24 - c % 24) for c in range(30))
+
+
 def test_lapse_risk_beats_the_overall_share(spark, sf001):
     fact = reports.Retail(spark, sf001).fact
     got = {r[0]: tuple(r)[1:] for r in customers.lapse_risk(fact).collect()}
