@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.dedup import duplicate_rows, surplus_by_key, tag_duplicates
+from tillbook.operators.dedup import duplicate_rows, split_by_keys, surplus_by_key, tag_duplicates
 from tillbook.operators.windows import ranged_cumulative, with_ranges
 
 
@@ -92,3 +92,20 @@ def test_a_line_end_is_neither_blank_nor_part_of_a_time(spark):
     rows = df.select(parse_month_first("t").isNotNull(), is_blank("t")).collect()
     assert [tuple(r) for r in rows] == [(True, False), (False, False), (False, False),
                                         (False, True)]
+
+
+def test_only_rows_that_may_have_a_key_are_set_apart(spark):
+    keys = spark.createDataFrame([(7 * i,) for i in range(3000)], "k long")
+    df = spark.range(200_000).select(F.when(F.col("id") > 0, F.col("id")).alias("id"))
+    may, surely_not = split_by_keys(df, keys.where("k > 0"), "id")
+    assert may.join(keys, F.col("id") == F.col("k")).count() == 2999
+    assert may.count() + surely_not.count() == 200_000 and may.count() < 30_000
+    may, surely_not = split_by_keys(df, keys.limit(0), "id")
+    assert (may.count(), surely_not.count()) == (0, 200_000)
+
+
+def test_running_values_need_no_shuffled_joins(spark):
+    df = spark.range(1000).selectExpr("id % 3 as g", "id as o")
+    found = ranged_cumulative(df, ["g"], "o", "seq")
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("seq != 1 + floor(o / 3)").isEmpty()

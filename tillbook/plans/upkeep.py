@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.operators.constraints import breaks_not_null, enforce, not_null_violations
+from tillbook.operators.dedup import split_by_keys
 from tillbook.operators.retype import retype_datetime
 from tillbook.plans import cleaning, customers, jobs, ledger, reports, retail
 from tillbook.session import materialized
@@ -159,12 +160,14 @@ def refresh_sales(store: TableStore, orders: DataFrame, lines: DataFrame, produc
     start, done = begin_run(store, f"refresh-{batch_id}", [jobs.FACT_TABLE, MONTH_TOTALS])
     touched = materialized(orders.select("order_id").union(lines.select("order_id"))
                            .where("order_id is not null").distinct(), "touched-orders")
-    orders = jobs.merge_orders(store, orders).join(touched, "order_id", "left_semi")
-    lines = jobs.merge_order_items(store, lines, batch_id).join(touched, "order_id", "left_semi")
-    fact = store.read(jobs.FACT_TABLE, start[jobs.FACT_TABLE])
+    orders, lines = (split_by_keys(df, touched, "order_id")[0].join(touched, "order_id", "left_semi")
+                     for df in (jobs.merge_orders(store, orders),
+                                jobs.merge_order_items(store, lines, batch_id)))
+    fact, same = split_by_keys(store.read(jobs.FACT_TABLE, start[jobs.FACT_TABLE]), touched, "order_id")
     fresh = materialized(cleaning.shipped_lines(
         orders, lines, cleaning.clean_keyed(products, ["product_id"])), "fresh-lines")
-    jobs.write_fact(store, fact.join(touched, "order_id", "left_anti").unionByName(fresh))
+    jobs.write_fact(store, same.unionByName(fact.join(touched, "order_id", "left_anti"))
+                    .unionByName(fresh))
     gone = month_totals(fact.join(touched, "order_id", "left_semi"))
     gone = gone.select("month", *[(-F.col(c)).alias(c) for c in gone.columns[1:]])
     before = store.read(MONTH_TOTALS, start[MONTH_TOTALS])
