@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.conftest import as_bag, duck_rows, make_tables
 from tillbook.operators.windows import count_below
 from tillbook.plans import cleaning, customers, history, jobs, ledger, reference_sql, reports, retail, upkeep
+from tillbook.sources import raw
 from tillbook.sources.raw import RAW_SCHEMAS, RETAIL_TABLES, TEXT_FORMAT, read_raw
 from tillbook.sources.store import TableStore
 
@@ -94,6 +95,28 @@ def test_exported_tables_come_back(spark, odd, tmp_path):
             read_raw(spark, odd, name).where(has_key).collect()), name
 
 
+def test_large_text_files_are_split_between_whole_records(spark, tmp_path, monkeypatch):
+    # made-up records, some of them damaged on purpose
+    lines = ['{},"a ""b"", c"', '{},', '{},""', '{},x,y', '{}', '', '"{}",\\N', '{},é\\\\', '{}," "'] * 40
+    last = {"whole": '{},end', "break": '{},"two\n\nlines"', "stray": '{},5" pipe', "blank": ' ',
+            "open": '{},"never closed'}
+    (tmp_path / "brands.csv").mkdir()
+    for name, line in last.items():
+        body = "\n".join(text.format(f"{name}{n}") for n, text in enumerate([*lines, line, *lines]))
+        (tmp_path / f"brands.csv/{name}.csv").write_text(f"brand_id,brand_name\n{body}\n")
+    expected = as_bag(raw.read_text(spark, str(tmp_path), "brands").collect())
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.setattr(raw, "LARGE_FILE", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = raw.read_text(spark, str(tmp_path), "brands").select("*", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+    assert as_bag(row[:-1] for row in rows) == expected
+    tasks = {name: len({row[-1] for row in rows if (row[0] or "").startswith(name)}) for name in last}
+    assert tasks.pop("whole") > 3 and set(tasks.values()) == {1}
+
+
 # -- ledger quarantine ---------------------------------------------------------------
 
 @pytest.mark.parametrize("stop", [None, 2, 3, 4])
